@@ -1,0 +1,69 @@
+"""Equi-joins that stay balanced when one key holds a large share of one side.
+
+A few accounts send a large share of all clicks, so a plain shuffle join
+would send all of a hot user's clicks to one task.  ``salted_join`` finds the
+hot keys of the large side with one partially-aggregated count, spreads each
+hot key's large-side rows over ``salt_buckets`` sub-keys by a deterministic
+hash of the row (stable under task retries), and copies only the hot keys'
+small-side rows to every sub-key.  Cold keys join as usual.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 100_000
+DEFAULT_SALT_BUCKETS = 32
+# The hot-key set is broadcast; hot keys hold at least DEFAULT_HOT_ROWS rows
+# each, so this many of them already mean billions of rows.
+MAX_HOT_KEYS = 50_000
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows of ``df``."""
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(min_rows))
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    salt_of: Sequence[Column],
+    how: str = "inner",
+    min_rows: int = DEFAULT_HOT_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """``big.join(small, keys, how)`` with hot keys of ``big`` split into sub-keys.
+
+    ``salt_of`` are columns of ``big`` that identify a row (for topics,
+    ``src_part`` and ``seq``); they spread a hot key's rows deterministically.
+    Keys with a null part never match, as in an ordinary equi-join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    keys = list(keys)
+    hot = hot_keys(big, keys, min_rows)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return big.join(small, keys, how)
+    if n_hot > MAX_HOT_KEYS:
+        # Too many hot keys to broadcast: leave splitting to adaptive skew handling.
+        return big.join(small, keys, how)
+    hot_b = F.broadcast(hot)
+    salt = F.pmod(F.xxhash64(*salt_of), F.lit(salt_buckets)).cast("int")
+    big_s = (
+        big.join(hot_b, keys, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small.join(hot_b, keys, "left").withColumn("_salt", F.explode(fan)).drop("_hot")
+    return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")
