@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import floor_ms, from_ms
-from clickflow.operators.event_time import arrival_batch, batch_watermark_base, stamp_event_time
+from clickflow.operators.event_time import WatermarkSeed, arrival_batch, batch_watermark_base, stamp_event_time
 from clickflow.operators.filters import DEFAULT_RAW_TERMS, contains_all
 from clickflow.schemas import RAW_COLUMNS
 
@@ -40,7 +40,7 @@ def counted_clicks(stamped: DataFrame, terms: Sequence[str] = DEFAULT_RAW_TERMS)
 
 
 def with_lateness(
-    stamped: DataFrame, window_ms: int = WINDOW_MS, batch_ms: int = BATCH_MS, prior_max_ms: int | None = None
+    stamped: DataFrame, window_ms: int = WINDOW_MS, batch_ms: int = BATCH_MS, seed: WatermarkSeed | None = None
 ) -> DataFrame:
     """Counted rows with ``window_start_ms``, ``_batch`` and ``slack_ms``.
 
@@ -48,14 +48,14 @@ def with_lateness(
     the row is late under delay ``d`` exactly when ``slack_ms >= d``.  It is
     null when no earlier batch exists.
     """
-    base = batch_watermark_base(stamped, batch_ms, prior_max_ms=prior_max_ms)
+    base = batch_watermark_base(stamped, batch_ms, seed=seed)
     rows = counted_clicks(stamped).withColumn("window_start_ms", floor_ms(F.col("event_ms"), window_ms))
     rows = rows.withColumn("_batch", arrival_batch(batch_ms))
     joined = rows.join(base, "_batch", "left")
     return joined.withColumn("slack_ms", F.col("wm_base") - (F.col("window_start_ms") + F.lit(window_ms)))
 
 
-def _is_late(delay_ms: int):
+def is_late(delay_ms: int):
     return F.coalesce(F.col("slack_ms") >= F.lit(delay_ms), F.lit(False))
 
 
@@ -79,7 +79,7 @@ def event_time_counts(
     """Clicks per user per event-time window, without rows that arrived after
     their window closed."""
     rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
-    return count_windows(rows.where(~_is_late(delay_ms)), window_ms)
+    return count_windows(rows.where(~is_late(delay_ms)), window_ms)
 
 
 def late_rows(
@@ -87,7 +87,7 @@ def late_rows(
 ) -> DataFrame:
     """The counted rows that ``event_time_counts`` drops as late."""
     rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
-    return rows.where(_is_late(delay_ms)).select(
+    return rows.where(is_late(delay_ms)).select(
         *RAW_COLUMNS, "event_ms", "user_id", from_ms(F.col("window_start_ms")).alias("window_start")
     )
 
@@ -98,7 +98,7 @@ def late_rows_per_batch(
     """Number of late rows per arrival batch: ``batch_start, late_rows``."""
     rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
     return (
-        rows.where(_is_late(delay_ms))
+        rows.where(is_late(delay_ms))
         .groupBy("_batch")
         .agg(F.count(F.lit(1)).alias("late_rows"))
         .select(from_ms(F.col("_batch") * F.lit(batch_ms)).alias("batch_start"), "late_rows")
@@ -111,7 +111,7 @@ def loss_by_delay(
     """For each candidate delay: counted rows, rows dropped as late, and the share."""
     rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
     aggs = [F.count(F.lit(1)).alias("counted")] + [
-        F.count(F.when(_is_late(d), F.lit(1))).alias(f"d{i}") for i, d in enumerate(delays_ms)
+        F.count(F.when(is_late(d), F.lit(1))).alias(f"d{i}") for i, d in enumerate(delays_ms)
     ]
     totals = rows.agg(*aggs)
     per_delay = F.array(

@@ -1,0 +1,89 @@
+"""A keyed store kept as one Parquet snapshot per micro-batch.
+
+Version ``v`` is written as ``<root>/v=<v>`` and is visible once its write
+committed.  Applying batch ``b`` reads the newest committed version below
+``b``, merges the batch's mutations and writes version ``b``; replaying ``b``
+therefore rebuilds the same version, which is what makes at-least-once
+micro-batch delivery exact.  Versions older than the newest few are left in
+place for readers still on them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from clickflow.sinks import files
+
+BASE_VERSION = -1
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}" if version >= 0 else f"{self.root}/base"
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in files.child_names(self.spark, self.root):
+            if name.startswith("v="):
+                v = int(name[2:])
+                if files.committed(self.spark, self._path(v)):
+                    out.append(v)
+        return sorted(out)
+
+    def initialized(self) -> bool:
+        return files.committed(self.spark, self._path(BASE_VERSION))
+
+    def initialize(self, rows: DataFrame | None) -> None:
+        """Write the store's starting content once (empty when ``rows`` is None)."""
+        if self.initialized():
+            return
+        if rows is None:
+            rows = self.spark.createDataFrame([], self.schema)
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(BASE_VERSION))
+
+    def read_before(self, version: int) -> DataFrame:
+        older = [v for v in self.versions() if v < version]
+        path = self._path(older[-1]) if older else self._path(BASE_VERSION)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def current(self) -> DataFrame:
+        vs = self.versions()
+        path = self._path(vs[-1]) if vs else self._path(BASE_VERSION)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def apply(self, version: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write version ``version`` as ``merge(previous version)``."""
+        merged = merge(self.read_before(version))
+        merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(version))
+
+
+class AppendLog:
+    """An append-only table: one folder per micro-batch, rewritten on replay."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+
+    def read(self) -> DataFrame:
+        names = [n for n in files.child_names(self.spark, self.root) if n.startswith("batch=")]
+        if not names:
+            if self.schema is None:
+                raise ValueError(f"nothing written under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        paths = [f"{self.root}/{n}" for n in sorted(names) if files.committed(self.spark, f"{self.root}/{n}")]
+        return reader.parquet(*paths)

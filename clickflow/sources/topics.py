@@ -35,12 +35,17 @@ def stream_topic_files(
     ``base_dir`` holds the topic as ``<topic>.parquet`` (one file or a folder of
     segment files).  Offsets are the file log kept in the query's checkpoint.
     """
-    reader = spark.readStream.schema(RAW_TOPIC).option("basePath", base_dir)
+    from clickflow.sinks.files import is_dir
+
+    reader = spark.readStream.schema(RAW_TOPIC)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, topic)
-    # A glob lets the file source watch a single file as well as a folder.
-    return reader.parquet(path + "*" if not path.endswith("/") else path)
+    if is_dir(spark, path):
+        # A folder of segment files, possibly nested one level per segment.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    # A single file: a glob lets the file source watch it.
+    return reader.option("basePath", base_dir).parquet(path + "*")
 
 
 def stream_topic_kafka(
@@ -73,22 +78,28 @@ def stream_topic_kafka(
     )
 
 
-def stage_segments(topic_df: DataFrame, out_dir: str, topic: str, segment_ms: int) -> list[str]:
-    """Copy a topic backlog into arrival-ordered segment files.
+def segment_ids(topic_dfs: list[DataFrame], segment_ms: int) -> list[int]:
+    """The arrival-time segments holding rows of any of the topics, in order.
+
+    One row per segment comes back to the driver: the count is the time span
+    divided by ``segment_ms``, whatever the data volume.
+    """
+    ids: set[int] = set()
+    for df in topic_dfs:
+        seg = F.floor(F.unix_millis("arrival_ts") / F.lit(segment_ms)).cast("long").alias("_segment")
+        ids.update(r["_segment"] for r in df.select(seg).distinct().collect())
+    return sorted(ids)
+
+
+def stage_segment(topic_df: DataFrame, out_dir: str, topic: str, segment_ms: int, segment: int) -> str:
+    """Append one arrival-time segment of a topic backlog as a new folder of files.
 
     Segment ``k`` holds the rows whose arrival time falls in
-    ``[k*segment_ms, (k+1)*segment_ms)``.  Segments are written one after
-    another, so a file stream with ``maxFilesPerTrigger=1`` replays the topic
-    in arrival order, one segment per micro-batch, the way a broker would
-    deliver it.  Returns the written segment folders in order.
+    ``[k*segment_ms, (k+1)*segment_ms)``.  Appending segments one by one and
+    letting a file stream pick each up replays the topic in arrival order, the
+    way a broker delivers it.
     """
     seg = F.floor(F.unix_millis("arrival_ts") / F.lit(segment_ms)).cast("long")
-    keyed = topic_df.withColumn("_segment", seg)
-    segments = [r["_segment"] for r in keyed.select("_segment").distinct().orderBy("_segment").collect()]
-    folder = table_path(out_dir, topic)
-    written = []
-    for k in segments:
-        target = f"{folder}/segment={k:012d}"
-        keyed.where(F.col("_segment") == k).drop("_segment").write.mode("overwrite").parquet(target)
-        written.append(target)
-    return written
+    target = f"{table_path(out_dir, topic)}/seg-{segment:012d}"
+    topic_df.where(seg == F.lit(segment)).write.mode("overwrite").parquet(target)
+    return target
