@@ -92,6 +92,9 @@ e0 AS (
   SELECT * FROM experiments WHERE domain_name = '内容推荐'
 )"""
 
+ACTION_TOPIC_ROWS = """
+SELECT value, src_part, seq, arrival_ts FROM action_log"""
+
 PARSED_ACTIONS = "WITH" + _ACTIONS + """
 SELECT user_id, article_id, action, src_part, seq, arrival_ts FROM accepted"""
 
@@ -274,6 +277,9 @@ HOURLY_CLICKERS = "WITH" + _ACTIONS + """
 SELECT epoch_ms((arrival_ms // 3600000) * 3600000) AS hour, count(*) AS clicks, count(DISTINCT user_id) AS users
 FROM clicks GROUP BY arrival_ms // 3600000"""
 
+LATE_CLICKS_PER_BATCH = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
+SELECT epoch_ms(batch * 200) AS batch_start, count(*) AS late_rows FROM judged WHERE late GROUP BY batch"""
+
 TOP_CLICKERS = "WITH" + _ACTIONS + """
 , per_user AS (SELECT user_id, count(*) AS clicks FROM clicks GROUP BY user_id),
 total AS (SELECT count(*) AS n FROM clicks)
