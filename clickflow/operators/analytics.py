@@ -64,8 +64,10 @@ def distinct_clickers_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def top_clickers(clicks: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with most clicks, with their share of all clicks."""
-    total = clicks.select(F.count(F.lit(1))).scalar()
     per_user = running_counts(clicks).withColumnRenamed("cnt", "clicks")
+    # The total comes from the per-user counts, so both branches share one
+    # aggregation exchange and the clicks are read once.
+    total = per_user.select(F.sum("clicks")).scalar()
     top = per_user.orderBy(F.col("clicks").desc(), F.col("user_id").asc()).limit(k)
     rank = Window.orderBy(F.col("clicks").desc(), F.col("user_id").asc())
     return top.select(

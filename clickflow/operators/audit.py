@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import utc_hour
-from clickflow.operators.event_time import bad_time_rejects
+from clickflow.operators.parsing import BAD_TIME
 from clickflow.schemas import RAW_COLUMNS
 
 
@@ -59,16 +59,17 @@ def duplicate_audit(raw: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def reject_summary(action_rejects: DataFrame, stamped_actions: DataFrame, experiment_rejects: DataFrame) -> DataFrame:
+def reject_summary(timed_actions: DataFrame, experiment_rejects: DataFrame) -> DataFrame:
     """Rejected messages per topic, reason and UTC hour of arrival.
 
-    A message rejected by parsing counts only under its parsing reason, not
-    again as ``bad_time``.
+    ``timed_actions`` are parsed action rows with ``reject_reason`` and the
+    ``bad_time`` flag (one parse gives both).  A message rejected by parsing
+    counts only under its parsing reason, not again as ``bad_time``.
     """
-    bad_time = bad_time_rejects(stamped_actions.where(F.col("reject_reason").isNull()))
+    action_reason = F.coalesce(F.col("reject_reason"), F.when(F.col("bad_time"), F.lit(BAD_TIME)))
     rejected = (
-        action_rejects.select(F.lit("action_log").alias("topic"), "reject_reason", "arrival_ts")
-        .unionByName(bad_time.select(F.lit("action_log").alias("topic"), "reject_reason", "arrival_ts"))
+        timed_actions.select(F.lit("action_log").alias("topic"), action_reason.alias("reject_reason"), "arrival_ts")
+        .where(F.col("reject_reason").isNotNull())
         .unionByName(experiment_rejects.select(F.lit("abtest_log").alias("topic"), "reject_reason", "arrival_ts"))
     )
     return rejected.groupBy("topic", "reject_reason", utc_hour(F.col("arrival_ts")).alias("hour")).agg(

@@ -25,6 +25,7 @@ Arrival batches and the watermark
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.filters import PROJECT
 from clickflow.operators.parsing import BAD_TIME, annotate_actions
 from clickflow.schemas import RAW_COLUMNS
+from clickflow.storage import run_dir
 
 _INTEGER = r"^[+-]?[0-9]+$"
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -50,17 +52,38 @@ def with_own_time(annotated: DataFrame) -> DataFrame:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as Parquet under the shared checkpoint folder.
+
+    Used where one parsed input feeds several branches of a plan: each branch
+    reads the written rows instead of parsing the messages again, reading
+    only the columns it needs, and the written table cuts the lineage, so a
+    lost executor costs a re-read, not a re-parse of the topic.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "stamped")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fill_event_time(
-    timed: DataFrame, initial: DataFrame | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
+    timed: DataFrame,
+    initial: DataFrame | None = None,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    reuse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``event_ms``: own time, else the last own time earlier in the partition.
 
     ``timed`` must carry ``src_part``, ``seq``, ``own_ms`` and ``bad_time``.
     ``initial`` optionally gives ``src_part, carry_ms``: the last own time seen
     before these rows (used when a stream continues from an earlier batch).
+    ``timed`` feeds two branches (the block tails and the fill itself); pass
+    it persisted, or give ``reuse`` to materialize it here.
     """
     blk = F.floor(F.col("seq") / F.lit(block_rows)).cast("long")
     rows = timed.withColumn("_blk", blk)
+    if reuse is not None:
+        rows = reuse(rows)
     # Last own time of each block (the own-timed row with the largest seq).
     tails = rows.groupBy("src_part", "_blk").agg(
         F.max_by(F.col("own_ms"), F.when(F.col("own_ms").isNotNull(), F.col("seq"))).alias("_tail")
@@ -86,8 +109,13 @@ def stamp_event_time(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Da
     ``action``, ``reject_reason``) alongside ``own_ms``, ``bad_time`` and
     ``event_ms``.  Runs before any filter, so filtered-out messages still
     pass their time on.
+
+    The result is checkpointed: the watermark, the counts and the late rows
+    all read it, and none of them parses or fills again.  Writing the result
+    costs one pass; the fill's block tails parse the messages a second time,
+    which measured cheaper than caching the parsed rows.
     """
-    return fill_event_time(with_own_time(annotate_actions(raw)), block_rows=block_rows)
+    return checkpointed(fill_event_time(with_own_time(annotate_actions(raw)), block_rows=block_rows))
 
 
 def inherited_event_time(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -167,13 +195,8 @@ def batch_watermark_base(
     ``seed`` carries the progress of earlier micro-batches of a stream.
     ``wm_base`` is null for a batch with nothing before it.
     """
-    per_batch = (
-        stamped.where(F.col("event_ms").isNotNull())
-        .groupBy(arrival_batch(batch_ms).alias("_batch"))
-        .agg(F.max("event_ms").alias("_bmax"))
-    )
-    all_batches = stamped.select(arrival_batch(batch_ms).alias("_batch")).distinct()
-    per_batch = all_batches.join(per_batch, "_batch", "left")
+    # Every arrival batch, with the largest event time among its rows (null if none).
+    per_batch = stamped.groupBy(arrival_batch(batch_ms).alias("_batch")).agg(F.max("event_ms").alias("_bmax"))
     per_batch = per_batch.withColumn("_bblk", F.floor(F.col("_batch") / F.lit(batch_block)).cast("long"))
     blocks = per_batch.groupBy("_bblk").agg(F.max("_bmax").alias("_blkmax"))
     # The block table has one row per block of batches (time span / block

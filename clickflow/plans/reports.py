@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import analytics, audit, experiments, parsing
-from clickflow.operators.event_time import stamp_event_time
+from clickflow.operators.event_time import with_own_time
 from clickflow.plans import inputs
 from clickflow.plans.tables import table_location
 from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC
@@ -88,9 +88,5 @@ def duplicate_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per topic, reason and hour of arrival."""
-    raw = inputs.actions_raw(spark, base_dir)
-    return audit.reject_summary(
-        parsing.reject_actions(raw),
-        stamp_event_time(raw),
-        parsing.reject_experiments(inputs.experiments_raw(spark, base_dir)),
-    )
+    timed = with_own_time(parsing.annotate_actions(inputs.actions_raw(spark, base_dir)))
+    return audit.reject_summary(timed, parsing.reject_experiments(inputs.experiments_raw(spark, base_dir)))

@@ -22,9 +22,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
-    """The whole backlog of one topic as a batch DataFrame with the raw schema."""
-    return spark.read.schema(RAW_TOPIC).parquet(table_path(base_dir, topic))
+def read_topic(spark: SparkSession, base_dir: str, topic: str, min_partitions: int | None = None) -> DataFrame:
+    """The whole backlog of one topic as a batch DataFrame with the raw schema.
+
+    Parsing JSON is the costly step, and a scan yields one partition per file
+    split.  When the backlog is so small that the scan yields fewer partitions
+    than the cluster can run at once (``min_partitions``, by default the
+    default parallelism), the rows are spread round-robin first; over a large
+    backlog the scan is already wide and nothing is added.
+    """
+    df = spark.read.schema(RAW_TOPIC).parquet(table_path(base_dir, topic))
+    return widen(spark, df, min_partitions)
+
+
+def widen(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` partitions when it has fewer."""
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_topic_files(
@@ -68,6 +84,8 @@ def stream_topic_kafka(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("groupIdPrefix", prefix)
+        # Split large partitions' offset ranges so parsing uses every core.
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .load()
     )
     return raw.select(

@@ -41,6 +41,7 @@ from clickflow.sinks.serving import (
     newest_window_per_user,
 )
 from clickflow.sinks.versioned import AppendLog, VersionedTable
+from clickflow.sources.topics import widen
 from clickflow.streaming.runner import Trigger, run, start
 from clickflow.streaming.sources import TopicStream
 
@@ -131,10 +132,11 @@ class ClickCountJob:
         return None if row is None else WatermarkSeed(row["last_batch"], row["before_last"], row["at_last"])
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = widen(self.spark, df).persist()
         carry = self.carry.read_before(batch_id)
         seed = self._seed_before(batch_id)
-        stamped = fill_event_time(with_own_time(parsing.annotate_actions(df)), initial=carry).persist()
+        timed = with_own_time(parsing.annotate_actions(df)).persist()
+        stamped = fill_event_time(timed, initial=carry, reuse=None).persist()
         rejects = stamped.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
         rejects = rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull())))
         self.rejects.write(batch_id, rejects)
@@ -155,7 +157,7 @@ class ClickCountJob:
         nxt = advance_seed(stamped, self.batch_ms, seed)
         seed_rows = [] if nxt is None else [(nxt.last_batch, nxt.before_last, nxt.at_last)]
         self.seed.apply(batch_id, lambda prev: self.spark.createDataFrame(seed_rows, SEED))
-        for d in (counts, stamped, df):
+        for d in (counts, stamped, timed, df):
             d.unpersist()
 
     def result(self) -> DataFrame:
@@ -178,7 +180,8 @@ class ClickCacheJob:
         self.store.initialize(None)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
-        annotated = parsing.annotate_actions(df.persist()).persist()
+        df = widen(self.spark, df)
+        annotated = parsing.annotate_actions(df).persist()
         self.rejects.write(
             batch_id, annotated.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
         )
@@ -190,7 +193,7 @@ class ClickCacheJob:
         self.store.apply(batch_id, lambda prev: merge_newest_window(prev, newest, additive=True))
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        for d in (counts, annotated, df):
+        for d in (counts, annotated):
             d.unpersist()
 
     def result(self) -> DataFrame:
@@ -232,7 +235,7 @@ class LastActionJob:
         self.store.initialize(base)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
-        matched = filters.raw_contains(df, self.terms)
+        matched = filters.raw_contains(widen(self.spark, df), self.terms)
         annotated = parsing.annotate_actions(matched).persist()
         accepted = parsing.accepted_actions(annotated)
         empty_key = F.col("user_id").isNull() | (F.col("user_id") == "")
