@@ -52,3 +52,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def count_files(spark: SparkSession, path: str, stop_at: int) -> int:
+    """Data files under ``path`` (recursively), counting no further than ``stop_at``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    if not fs.getFileStatus(p).isDirectory():
+        return 1
+    it = fs.listFiles(p, True)
+    n = 0
+    while n < stop_at and it.hasNext():
+        name = it.next().getPath().getName()
+        if not name.startswith("_") and not name.startswith("."):
+            n += 1
+    return n

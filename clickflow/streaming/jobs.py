@@ -132,11 +132,14 @@ class ClickCountJob:
         return None if row is None else WatermarkSeed(row["last_batch"], row["before_last"], row["at_last"])
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
-        df = widen(self.spark, df).persist()
+        df = widen(self.spark, df)
         carry = self.carry.read_before(batch_id)
         seed = self._seed_before(batch_id)
-        timed = with_own_time(parsing.annotate_actions(df)).persist()
-        stamped = fill_event_time(timed, initial=carry, reuse=None).persist()
+        # The stamped rows feed rejects, lateness, counts and the carried
+        # state; they are cached once.  Parsing twice inside the fill costs
+        # less than caching the parsed rows as well.
+        timed = with_own_time(parsing.annotate_actions(df))
+        stamped = fill_event_time(timed, initial=carry).persist()
         rejects = stamped.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
         rejects = rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull())))
         self.rejects.write(batch_id, rejects)
@@ -157,7 +160,7 @@ class ClickCountJob:
         nxt = advance_seed(stamped, self.batch_ms, seed)
         seed_rows = [] if nxt is None else [(nxt.last_batch, nxt.before_last, nxt.at_last)]
         self.seed.apply(batch_id, lambda prev: self.spark.createDataFrame(seed_rows, SEED))
-        for d in (counts, stamped, timed, df):
+        for d in (counts, stamped):
             d.unpersist()
 
     def result(self) -> DataFrame:
@@ -350,6 +353,10 @@ class FactInsertJob:
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         candidates = conform(df.select(*JOIN_COLUMNS), self.target).persist()
+        if candidates.isEmpty():
+            # A batch that only advanced the watermark inserts nothing.
+            candidates.unpersist()
+            return
         fresh, refused = split_keyed_inserts(candidates, self._stored_before(batch_id), self.keys)
         self.rejects.write(batch_id, refused)
         if self.stop:
@@ -375,6 +382,9 @@ class ChangelogJob:
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         changes = df.persist()
+        if changes.isEmpty():
+            changes.unpersist()
+            return
         self.log.write(batch_id, changes)
         record = join_result_text(F.col("userid"), F.col("article_id"), F.col("action"), F.col("exp_name"))
         _console(changes.select(changelog_text(F.col("is_add"), record).alias("text")), self.console_rows)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.sources.topics import stream_topic_files, stream_topic_kafka
+from clickflow.sinks.files import count_files
+from clickflow.sources.topics import stream_topic_files, stream_topic_kafka, table_path
 
 
 @dataclass(frozen=True)
@@ -29,4 +30,10 @@ class TopicStream:
             return stream_topic_kafka(spark, self.brokers, self.topic, self.group_id)
         if not self.base_dir:
             raise ValueError("a topic stream needs brokers or a base folder")
-        return stream_topic_files(spark, self.base_dir, self.topic, self.max_files_per_trigger)
+        stream = stream_topic_files(spark, self.base_dir, self.topic, self.max_files_per_trigger)
+        # A backlog of fewer files than cores would be parsed by few tasks;
+        # spread its rows first.  Backlogs of many files are left as they are.
+        cores = spark.sparkContext.defaultParallelism
+        if count_files(spark, table_path(self.base_dir, self.topic), cores) < cores:
+            stream = stream.repartition(cores)
+        return stream
