@@ -14,9 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from clickflow.plans import jobs, records, reports, streams, windows
+from clickflow.session import builder
 from clickflow.streaming.runner import Trigger
 
 MODULES = (jobs, records, reports, streams, windows)
@@ -45,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write a query's result as Parquet here")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"clickflow-{args.name}").getOrCreate()
+    spark = builder(f"clickflow-{args.name}").getOrCreate()
     fn = catalog[args.name]
     accepted = inspect.signature(fn).parameters
     kwargs = {}

@@ -1,0 +1,124 @@
+"""Deliver per-micro-batch mutations to live stores through their clients.
+
+The mutation DataFrames (one row per key, already reduced by an explicit
+order) are written with ``foreachPartition``: each task opens one connection
+from a factory, sends its rows in batches, and closes it.  Nothing passes
+through the driver.  Each writer is idempotent under replay:
+
+* relational count table: ``INSERT ... ON DUPLICATE KEY UPDATE`` guarded by
+  the stored window, so an older window never overwrites a newer one;
+* key-value cache: ``SET key value`` in a pipeline (replays set equal values);
+* wide-column store: puts stamped with the action's arrival time as the cell
+  version, so the store itself keeps the newest action.
+
+The client libraries are optional; a writer raises a clear error when its
+library is missing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from typing import Any
+
+from pyspark.sql import DataFrame, Row
+
+DEFAULT_BATCH_ROWS = 500
+
+
+def deliver(
+    mutations: DataFrame,
+    connect: Callable[[], Any],
+    write_batch: Callable[[Any, list[Row]], None],
+    close: Callable[[Any], None] = lambda conn: conn.close(),
+    batch_rows: int = DEFAULT_BATCH_ROWS,
+) -> None:
+    """Write ``mutations`` partition by partition, one connection per task."""
+
+    def run(rows: Iterable[Row]) -> None:
+        conn = None
+        buf: list[Row] = []
+        try:
+            for row in rows:
+                if conn is None:
+                    conn = connect()
+                buf.append(row)
+                if len(buf) >= batch_rows:
+                    write_batch(conn, buf)
+                    buf = []
+            if buf:
+                write_batch(conn, buf)
+        finally:
+            if conn is not None:
+                close(conn)
+
+    mutations.foreachPartition(run)
+
+
+# MySQL-compatible upsert of per-user window counts; the stored window guards order.
+COUNT_UPSERT_SQL = (
+    "INSERT INTO click_pv (userid, cnt, window_ms) VALUES (%s, %s, %s) "
+    "ON DUPLICATE KEY UPDATE cnt = IF(VALUES(window_ms) >= window_ms, VALUES(cnt), cnt), "
+    "window_ms = GREATEST(window_ms, VALUES(window_ms))"
+)
+
+
+def relational_counts(host: str, user: str, password: str, database: str, port: int = 3306):
+    """``(connect, write_batch)`` for the per-user count table over a MySQL client."""
+
+    def connect():
+        try:
+            import pymysql
+        except ImportError as err:
+            raise RuntimeError("the relational writer needs the 'pymysql' package") from err
+        return pymysql.connect(host=host, user=user, password=password, database=database, port=port, autocommit=False)
+
+    def write_batch(conn, rows: list[Row]) -> None:
+        with conn.cursor() as cur:
+            cur.executemany(COUNT_UPSERT_SQL, [(r["userid"], r["cnt"], r["window_ms"]) for r in rows])
+        conn.commit()
+
+    return connect, write_batch
+
+
+def key_value(host: str, port: int = 6379, db: int = 0):
+    """``(connect, write_batch)`` setting ``key -> value`` text in a Redis-compatible cache."""
+
+    def connect():
+        try:
+            import redis
+        except ImportError as err:
+            raise RuntimeError("the key-value writer needs the 'redis' package") from err
+        return redis.Redis(host=host, port=port, db=db)
+
+    def write_batch(conn, rows: list[Row]) -> None:
+        pipe = conn.pipeline(transaction=False)
+        for r in rows:
+            pipe.set(r["key"], r["value"])
+        pipe.execute()
+
+    return connect, write_batch
+
+
+def wide_column(host: str, table: str = "user_action", port: int = 9090):
+    """``(connect, write_batch)`` putting cells into an HBase table via its Thrift client.
+
+    Each put carries the action's arrival time as the cell version, so a
+    replayed older action can never become the visible one.
+    """
+
+    def connect():
+        try:
+            import happybase
+        except ImportError as err:
+            raise RuntimeError("the wide-column writer needs the 'happybase' package") from err
+        return happybase.Connection(host=host, port=port)
+
+    def write_batch(conn, rows: list[Row]) -> None:
+        t = conn.table(table)
+        with t.batch() as b:
+            for r in rows:
+                version = int(r["order_ts"].timestamp() * 1000)
+                column = f"{r['family']}:{r['qualifier']}".encode()
+                b.put(r["row_key"].encode(), {column: r["value"].encode()}, timestamp=version)
+
+    return connect, write_batch

@@ -1,0 +1,41 @@
+"""Partition-wise delivery through a client: every mutation once, in batches."""
+
+import json
+import os
+import tempfile
+
+from clickflow.sinks.clients import deliver
+
+
+class FolderClient:
+    """A made-up client that appends each batch it receives to its own file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+        self.name = None
+        self.batches = 0
+
+    def write(self, rows):
+        import uuid
+
+        path = os.path.join(self.folder, f"{uuid.uuid4().hex}.json")
+        with open(path, "w") as fh:
+            json.dump([r.asDict() for r in rows], fh)
+        self.batches += 1
+
+    def close(self):
+        pass
+
+
+def test_every_row_delivered_once(spark):
+    folder = tempfile.mkdtemp(prefix="client-")
+    rows = [(f"u{i}", str(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "key string, value string").repartition(4)
+    deliver(df, lambda: FolderClient(folder), lambda conn, batch: conn.write(batch), batch_rows=100)
+    got = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as fh:
+            batch = json.load(fh)
+            assert len(batch) <= 100
+            got.extend((r["key"], r["value"]) for r in batch)
+    assert sorted(got) == sorted(rows)
