@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import CHINA_ZONE, DAY_MS
-from clickflow.operators import filters
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
 from clickflow.plans.tables import table_location
@@ -351,5 +350,4 @@ __all__ = [
     "job_attribution_sql",
     "render_join_results",
     "job_roster_copy",
-    "filters",
 ]

@@ -42,8 +42,6 @@ from clickflow.sinks.serving import (
 )
 from clickflow.sinks.versioned import AppendLog, VersionedTable
 from clickflow.sources.topics import widen
-from clickflow.streaming.runner import Trigger, run, start
-from clickflow.streaming.sources import TopicStream
 
 REJECTS = T.StructType(RAW_TOPIC.fields + [T.StructField("reject_reason", T.StringType())])
 CARRY = T.StructType([T.StructField("src_part", T.IntegerType()), T.StructField("carry_ms", T.LongType())])
@@ -403,13 +401,8 @@ __all__ = [
     "JobDirs",
     "PlannedStop",
     "StopRequested",
-    "TopicStream",
-    "Trigger",
     "click_stream",
     "assignment_stream",
     "windowed_pairs",
     "daily_folder_rows",
-    "start",
-    "run",
-    "from_ms",
 ]

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from clickflow.operators import filters, parsing
 from clickflow.schemas import RAW_TOPIC
 
@@ -137,4 +135,3 @@ def test_experiments(spark):
 def test_where_expression(spark):
     df = spark.createDataFrame([("Cris", "男", 22), ("cris", "男", 22), (" Cris", "男", 22)], "name string, sex string, age int")
     assert filters.where_expression(df, "name = 'Cris'").count() == 1
-    assert F is not None
