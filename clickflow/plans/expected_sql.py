@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the queries return.
+"""Expected results, stated as SQL for DuckDB.
 
 Each constant is a complete query over views named after the tables
 (``action_log``, ``abtest_log``, ``click_pv``, ...).  They are written
@@ -72,7 +72,7 @@ _LATENESS = """
 ), batch_base AS (
   SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm_base
   FROM batch_max
-), judged AS (
+), classified AS (
   SELECT c.*, b.wm_base, coalesce(c.ws_ms + 1000 <= b.wm_base - 1000, false) AS late
   FROM counted c JOIN batch_base b USING (batch)
 )"""
@@ -126,11 +126,11 @@ SELECT value, src_part, seq, arrival_ts, event_ms FROM timed"""
 
 EVENT_TIME_COUNTS = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 SELECT epoch_ms(ws_ms) AS window_start, epoch_ms(ws_ms + 1000) AS window_end, user_id, count(*) AS cnt
-FROM judged WHERE NOT late GROUP BY ws_ms, user_id"""
+FROM classified WHERE NOT late GROUP BY ws_ms, user_id"""
 
 LATE_CLICKS = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 SELECT value, src_part, seq, arrival_ts, event_ms, user_id, epoch_ms(ws_ms) AS window_start
-FROM judged WHERE late"""
+FROM classified WHERE late"""
 
 LOSS_BY_DELAY = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 , delays AS (SELECT unnest([0, 1000, 10000, 60000, 600000])::BIGINT AS delay_ms)
@@ -138,7 +138,7 @@ SELECT d.delay_ms, count(j.seq) AS counted,
        count(j.seq) FILTER (WHERE j.ws_ms + 1000 <= j.wm_base - d.delay_ms) AS dropped,
        CASE WHEN count(j.seq) = 0 THEN 0.0 ELSE
          (count(j.seq) FILTER (WHERE j.ws_ms + 1000 <= j.wm_base - d.delay_ms))::DOUBLE / count(j.seq) END AS dropped_share
-FROM delays d CROSS JOIN judged j GROUP BY d.delay_ms"""
+FROM delays d CROSS JOIN classified j GROUP BY d.delay_ms"""
 
 BACKFILL_CLICK_WINDOWS = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 SELECT epoch_ms(ws_ms) AS window_start, epoch_ms(ws_ms + 1000) AS window_end, user_id, count(*) AS cnt
@@ -147,7 +147,7 @@ FROM counted GROUP BY ws_ms, user_id"""
 ACTION_STAT_TEXT = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 SELECT epoch_ms(ws_ms) AS window_start, user_id,
        'ActionStat{userId=''' || user_id || ''', count=' || count(*) || '}' AS text
-FROM judged WHERE NOT late GROUP BY ws_ms, user_id"""
+FROM classified WHERE NOT late GROUP BY ws_ms, user_id"""
 
 ARRIVAL_TIME_COUNTS = "WITH" + _ACTIONS + """
 SELECT epoch_ms((arrival_ms // 5000) * 5000) AS window_start, epoch_ms((arrival_ms // 5000) * 5000 + 5000) AS window_end,
@@ -278,7 +278,7 @@ SELECT epoch_ms((arrival_ms // 3600000) * 3600000) AS hour, count(*) AS clicks,
 FROM clicks GROUP BY arrival_ms // 3600000"""
 
 LATE_CLICKS_PER_BATCH = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
-SELECT epoch_ms(batch * 200) AS batch_start, count(*) AS late_rows FROM judged WHERE late GROUP BY batch"""
+SELECT epoch_ms(batch * 200) AS batch_start, count(*) AS late_rows FROM classified WHERE late GROUP BY batch"""
 
 TOP_CLICKERS = "WITH" + _ACTIONS + """
 , per_user AS (SELECT user_id, count(*) AS clicks FROM clicks GROUP BY user_id),
@@ -288,7 +288,7 @@ SELECT CAST(row_number() OVER (ORDER BY clicks DESC, user_id) AS INTEGER) AS ran
 FROM per_user ORDER BY clicks DESC, user_id LIMIT 20"""
 
 CLICK_PV_AFTER_JOB = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
-, windows AS (SELECT ws_ms, user_id, count(*) AS cnt FROM judged WHERE NOT late GROUP BY ws_ms, user_id),
+, windows AS (SELECT ws_ms, user_id, count(*) AS cnt FROM classified WHERE NOT late GROUP BY ws_ms, user_id),
 latest AS (SELECT user_id, arg_max(cnt, ws_ms) AS cnt FROM windows GROUP BY user_id)
 SELECT p.userid, CASE WHEN l.user_id IS NOT NULL THEN l.cnt ELSE p.cnt END AS cnt
 FROM click_pv p LEFT JOIN latest l ON p.userid = l.user_id

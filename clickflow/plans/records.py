@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from clickflow.functions import records
 from clickflow.operators import filters, parsing
 from clickflow.operators.conform import conform, target_definition
-from clickflow.operators.event_time import inherited_event_time as _inherited
+from clickflow.operators.event_time import bad_time_rejects, stamp_event_time
 from clickflow.operators.joins import window_join as _window_join
 from clickflow.operators.windows import arrival_time_counts as _arrival_counts
 from clickflow.operators.windows import event_time_counts as _event_counts
 from clickflow.plans import inputs
+from clickflow.plans.tables import table_location
 from clickflow.sources.tables import read_table
 
 
@@ -58,9 +59,16 @@ def experiment_domain(spark: SparkSession, base_dir: str, domain: str = filters.
     return inputs.assignments(spark, base_dir, domain)
 
 
-def inherited_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every action message with its own or inherited event time."""
-    return _inherited(inputs.actions_raw(spark, base_dir))
+def inherited_event_time(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Every action message with its own or inherited event time.
+
+    Messages whose time is present but not an integer (``bad_time``) get no
+    event time and are also written to a reject table (replaced on rerun).
+    """
+    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir))
+    path = rejects_path or table_location(spark, "event_time_rejects", base_dir)
+    bad_time_rejects(stamped).write.mode("overwrite").parquet(path)
+    return stamped.select("value", "src_part", "seq", "arrival_ts", "event_ms")
 
 
 def render_user_actions(spark: SparkSession, base_dir: str) -> DataFrame:

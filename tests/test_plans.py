@@ -32,3 +32,25 @@ def test_json_is_parsed_once_per_level(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     plan = plan_text(records.valid_clicks(spark, base))
     assert plan.count("from_json") == 3
+
+
+def test_daily_report_reads_only_its_dates(spark, data_root):
+    from clickflow.plans import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    df = jobs.daily_attribution_report(spark, base, first_dt="2026-03-05", last_dt="2026-03-06")
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(dt" in plan
+    dates = {r.dt.isoformat() for r in df.collect()}
+    assert dates <= {"2026-03-05", "2026-03-06"}
+
+
+def test_bad_time_rows_reach_the_reject_table(spark, data_root):
+    import tempfile
+
+    base = os.path.join(data_root, "sf0.01")
+    path = tempfile.mkdtemp(prefix="rejects-", dir=spark.conf.get("spark.checkpoint.dir").replace("file:", "")) + "/t"
+    stamped = records.inherited_event_time(spark, base, rejects_path=path)
+    rejects = spark.read.parquet(path)
+    assert rejects.count() == stamped.where("event_ms IS NULL").count() > 0
+    assert {r.reject_reason for r in rejects.select("reject_reason").distinct().collect()} == {"bad_time"}

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly its rows."""
+"""Every query with an expected-result SQL statement returns exactly its rows."""
 
 import os
 
