@@ -8,6 +8,7 @@ from clickflow.operators.windows import event_time_counts, late_rows, loss_by_de
 from clickflow.schemas import RAW_TOPIC
 
 
+# Messages here are made up for the tests; "soon" and "{bad" are deliberately broken.
 def msg(project="newsearn", time=None, user="a", event="AppClick", with_time=True):
     content = {"event": event, "properties": {"userId": user, "article_id": "x"}}
     if with_time:

@@ -12,6 +12,7 @@ from clickflow.operators.joins import history_join, window_join
 from clickflow.sinks.serving import COUNT_STORE, latest_actions, merge_cells, merge_newest_window, CELL_STORE
 
 
+# Users, articles and experiments here are made up for the tests.
 def ts(ms):
     return dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc)
 

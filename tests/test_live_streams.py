@@ -15,6 +15,7 @@ from clickflow.schemas import RAW_TOPIC
 from clickflow.streaming.stateful import event_time_counts_live, running_count_changes
 
 
+# Messages fed to the streams are made up for the tests.
 def msg(user, event_ms, event="AppClick"):
     content = {"event": event, "time": event_ms, "properties": {"userId": user, "article_id": "x"}}
     return json.dumps({"project": "newsearn", "content": content})

@@ -6,6 +6,7 @@ import json
 from clickflow.operators import filters, parsing
 from clickflow.schemas import RAW_TOPIC
 
+# All messages below are made up for these tests, including the broken JSON.
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
