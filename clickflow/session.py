@@ -21,6 +21,8 @@ RECOMMENDED = {
     ),
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs report through their event log; no web server is started.
+    "spark.ui.enabled": "false",
 }
 
 
