@@ -25,6 +25,9 @@ class Trigger:
         return Trigger(False, interval)
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -33,8 +36,19 @@ def start(
     output_mode: str = "append",
     query_name: str | None = None,
     sink: Callable | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` into ``handler`` (``foreachBatch``) or a configured ``sink``."""
+    """Start ``stream`` into ``handler`` (``foreachBatch``) or a configured ``sink``.
+
+    Stateful operators keep one state store per shuffle partition, the
+    number is fixed by the checkpoint at the first run, and adaptive
+    execution does not resize streaming shuffles.  A new query therefore
+    starts with ``state_partitions`` shuffle partitions (by default one per
+    core of the cluster) instead of the session's batch-oriented setting; a
+    restarted query keeps the number its checkpoint recorded.
+    """
+    spark = stream.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -46,7 +60,12 @@ def start(
         writer = writer.foreachBatch(handler)
     if sink is not None:
         writer = sink(writer)
-    return writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def run(query: StreamingQuery, trigger: Trigger) -> StreamingQuery:
