@@ -40,7 +40,7 @@ from clickflow.streaming.jobs import (
 from clickflow.streaming.runner import Trigger, run, start
 from clickflow.streaming.sources import TopicStream
 
-RESUME_SEGMENT_MS = 4 * DAY_MS
+RESUME_SEGMENT_MS = 6 * DAY_MS
 
 
 def _drain(spark, stream: DataFrame, dirs: JobDirs, handler, trigger: Trigger, output_mode: str = "append"):
