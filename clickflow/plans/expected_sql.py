@@ -280,6 +280,30 @@ FROM clicks GROUP BY arrival_ms // 3600000"""
 LATE_CLICKS_PER_BATCH = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
 SELECT epoch_ms(batch * 200) AS batch_start, count(*) AS late_rows FROM classified WHERE late GROUP BY batch"""
 
+# Window-join rows shaped to the 'exp_exposure' definition: integers from
+# trimmed decimal text, absent columns null.
+_TRIMMED = "trim({0}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+_AS_INT = "CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN try_cast({t} AS {ty}) END"
+EXPOSURE_ROWS = "WITH" + _ACTIONS + "," + _EXPERIMENTS + """
+, pairs AS (
+  SELECT c.user_id AS userid, c.article_id, c.action, a.experiment_name AS exp_name
+  FROM clicks c JOIN assignments a
+    ON c.user_id = a.user_id AND c.arrival_ms // 10000 = a.arrival_ms // 10000
+)
+SELECT """ + _AS_INT.format(t=_TRIMMED.format("userid"), ty="BIGINT") + """ AS userid, exp_name,
+       """ + _AS_INT.format(t=_TRIMMED.format("article_id"), ty="INTEGER") + """ AS article_id, action,
+       NULL::BOOLEAN AS is_click, NULL::DOUBLE AS weight, NULL::SMALLINT AS slot, NULL::BLOB AS payload
+FROM pairs"""
+
+TOP_ARTICLES_PER_CHINA_DAY = "WITH" + _ACTIONS + """
+, per AS (
+  SELECT CAST(epoch_ms(arrival_ms + 28800000) AS DATE) AS dt, article_id, count(*) AS clicks_approx
+  FROM clicks GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY clicks_approx DESC, article_id) AS rank FROM per
+)
+SELECT dt, CAST(rank AS INTEGER) AS rank, article_id, clicks_approx FROM ranked WHERE rank <= 10"""
+
 TOP_CLICKERS = "WITH" + _ACTIONS + """
 , per_user AS (SELECT user_id, count(*) AS clicks FROM clicks GROUP BY user_id),
 total AS (SELECT count(*) AS n FROM clicks)

@@ -24,6 +24,8 @@ CASES = [
     (records.render_experiments, sql.EXPERIMENT_TEXT),
     (records.render_action_stats, sql.ACTION_STAT_TEXT),
     (records.key_value_pairs, sql.KEY_VALUE_PAIRS),
+    (records.conform_to_target, sql.EXPOSURE_ROWS),
+    (reports.top_articles_approx, sql.TOP_ARTICLES_PER_CHINA_DAY),
     (windows.event_time_counts, sql.EVENT_TIME_COUNTS),
     (windows.late_rows_dropped, sql.LATE_CLICKS),
     (windows.late_rows_per_batch, sql.LATE_CLICKS_PER_BATCH),
