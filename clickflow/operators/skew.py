@@ -32,6 +32,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     )
 
 
+def checked_broadcast(keys: DataFrame, limit: int) -> DataFrame:
+    """``keys`` marked for broadcast after checking it holds at most ``limit`` rows."""
+    n = keys.count()
+    if n > limit:
+        raise ValueError(f"{n} hot keys exceed the broadcast limit of {limit}; raise the hot-row threshold")
+    return F.broadcast(keys)
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from clickflow.functions.clock import CHINA_ZONE, DAY_MS
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
+from clickflow.operators.filters import valid_clicks
+from clickflow.operators.parsing import parse_actions
+from clickflow.operators.skew import DEFAULT_HOT_ROWS, MAX_HOT_KEYS, checked_broadcast, hot_keys
 from clickflow.plans.tables import table_location
 from clickflow.sources.tables import read_table, tuple_table
 from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC, read_topic, segment_ids, stage_segment
@@ -280,17 +283,42 @@ def daily_attribution_report(
     )
 
 
-def job_attribution_sql(spark: SparkSession, base_dir: str, console_rows: int = 20, trigger: Trigger | None = None) -> DataFrame:
+def job_attribution_sql(
+    spark: SparkSession,
+    base_dir: str,
+    console_rows: int = 20,
+    trigger: Trigger | None = None,
+    hot_users: DataFrame | None = None,
+    salt_buckets: int = 16,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Clicks attributed to experiments over all history in SQL, as a changelog.
 
     Both streams are registered as views (``useraction``, ``experiment``); the
     join keeps both inputs in state without expiry, and only ever adds rows.
+
+    A user who sends a large share of all clicks would put all of them under
+    one state key.  Hot users (``hot_users``, or those with at least
+    ``hot_rows`` clicks in the backlog) have their clicks spread over
+    ``salt_buckets`` sub-keys and their few assignments copied to each; the
+    SQL joins on user and sub-key, so every pair still meets exactly once.
     """
     dirs = JobDirs(run_dir(spark, "job_attribution_sql"))
+    if hot_users is None:
+        backlog = valid_clicks(parse_actions(read_topic(spark, base_dir, ACTION_TOPIC)))
+        hot_users = hot_keys(backlog, ["user_id"], hot_rows)
+    hot = checked_broadcast(hot_users.select("user_id").distinct().withColumn("_hot", F.lit(True)), MAX_HOT_KEYS)
     actions = TopicStream(ACTION_TOPIC, base_dir=base_dir).open(spark)
     experiments = TopicStream(EXPERIMENT_TOPIC, base_dir=base_dir).open(spark)
-    click_stream(actions).createOrReplaceTempView("useraction")
-    assignment_stream(experiments).createOrReplaceTempView("experiment")
+    clicks = click_stream(actions).join(hot, "user_id", "left")
+    salt = F.pmod(F.xxhash64("src_part", "seq"), F.lit(salt_buckets)).cast("int")
+    clicks.withColumn("salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot").createOrReplaceTempView(
+        "useraction"
+    )
+    fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    assignment_stream(experiments).join(hot, "user_id", "left").withColumn("salt", F.explode(fan)).drop(
+        "_hot"
+    ).createOrReplaceTempView("experiment")
     joined = spark.sql(ATTRIBUTION_SQL)
     job = ChangelogJob(spark, dirs, console_rows)
     _drain(spark, as_additions(joined), dirs, job.handle, trigger or Trigger.backlog())
@@ -299,7 +327,7 @@ def job_attribution_sql(spark: SparkSession, base_dir: str, console_rows: int =
 
 ATTRIBUTION_SQL = """
 SELECT u.user_id AS userid, u.article_id, u.action, e.experiment_name AS exp_name
-FROM experiment e JOIN useraction u ON e.user_id = u.user_id
+FROM experiment e JOIN useraction u ON e.user_id = u.user_id AND e.salt = u.salt
 """
 
 
