@@ -70,16 +70,22 @@ def stream_topic_kafka(
     topic: str,
     group_id: str | None = None,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """One broker topic read as a stream, projected to the raw frame.
 
     Every query gets its own consumer identity (``groupIdPrefix``); offsets live
     in the query's checkpoint, not in the broker's group.  The broker's append
     time is the arrival time, which holds on ``LogAppendTime`` topics.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a long backlog is
+    drained in batches whose state and shuffles fit the cluster.
     """
     prefix = group_id or f"clickflow-{uuid.uuid4().hex[:8]}"
+    reader = spark.readStream.format("kafka")
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     raw = (
-        spark.readStream.format("kafka")
+        reader
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)

@@ -24,10 +24,13 @@ class TopicStream:
     brokers: str | None = None
     group_id: str | None = None
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
 
     def open(self, spark: SparkSession) -> DataFrame:
         if self.brokers:
-            return stream_topic_kafka(spark, self.brokers, self.topic, self.group_id)
+            return stream_topic_kafka(
+                spark, self.brokers, self.topic, self.group_id, max_offsets_per_trigger=self.max_offsets_per_trigger
+            )
         if not self.base_dir:
             raise ValueError("a topic stream needs brokers or a base folder")
         stream = stream_topic_files(spark, self.base_dir, self.topic, self.max_files_per_trigger)
