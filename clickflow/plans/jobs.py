@@ -44,6 +44,7 @@ from clickflow.streaming.runner import Trigger, run, start
 from clickflow.streaming.sources import TopicStream
 
 RESUME_SEGMENT_MS = 6 * DAY_MS
+LAST_ACTION_INTERVAL = "5 seconds"
 
 
 def _drain(spark, stream: DataFrame, dirs: JobDirs, handler, trigger: Trigger, output_mode: str = "append"):
@@ -144,13 +145,15 @@ def job_last_action(
 ) -> DataFrame:
     """Each user's newest click-like action as a cell of the wide-column store.
 
-    Live runs checkpoint every 5 seconds (``Trigger.every("5 seconds")``); a
-    backlog run drains and stops.
+    Consuming from a broker, it runs a checkpointed micro-batch every 5
+    seconds unless another trigger is given; a backlog run drains and stops.
     """
     dirs = JobDirs(run_dir(spark, "job_last_action"))
     job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console_rows=console_rows)
     stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
-    _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
+    if trigger is None:
+        trigger = Trigger.every(LAST_ACTION_INTERVAL) if brokers else Trigger.backlog()
+    _drain(spark, stream, dirs, job.handle, trigger)
     return job.result()
 
 
