@@ -32,7 +32,8 @@ def _catalog() -> dict:
     return out
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Parse ``argv`` and run; ``spark`` reuses an existing session as is."""
     catalog = _catalog()
     parser = argparse.ArgumentParser(prog="clickflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("name", choices=sorted(catalog))
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write a query's result as Parquet here")
     args = parser.parse_args(argv)
 
-    spark = builder(f"clickflow-{args.name}").getOrCreate()
+    spark = spark or builder(f"clickflow-{args.name}").getOrCreate()
     fn = catalog[args.name]
     accepted = inspect.signature(fn).parameters
     kwargs = {}
