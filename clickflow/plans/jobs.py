@@ -61,17 +61,22 @@ def _replay_in_segments(
     is then simply started again, as an operator would after a failure.
     """
     staged = dirs.store("staged")
-    raws = {t: read_topic(spark, base_dir, t) for t in topics}
-    for seg in segment_ids(list(raws.values()), segment_ms):
-        for t, raw in raws.items():
-            stage_segment(raw, staged, t, segment_ms, seg)
-        for _attempt in range(3):
-            try:
-                run_once(staged)
-                break
-            except StreamingQueryException as err:
-                if "planned stop" not in str(err):
-                    raise
+    # Each topic is read once and kept while its segments are cut from it.
+    raws = {t: read_topic(spark, base_dir, t).persist() for t in topics}
+    try:
+        for seg in segment_ids(list(raws.values()), segment_ms):
+            for t, raw in raws.items():
+                stage_segment(raw, staged, t, segment_ms, seg)
+            for _attempt in range(3):
+                try:
+                    run_once(staged)
+                    break
+                except StreamingQueryException as err:
+                    if "planned stop" not in str(err):
+                        raise
+    finally:
+        for raw in raws.values():
+            raw.unpersist()
 
 
 # ---------------------------------------------------------------- counts
