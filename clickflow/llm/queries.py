@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import jaccard, line_rules, mixing, packing
+from clickflow.llm import articles, jaccard, line_rules, mixing, neighbours, packing, toxicity
 from clickflow.llm.tables import read, stored
 
 
@@ -37,6 +37,25 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.packed(stored(narrow, "piece_lengths"))
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of the labels is held out of training."""
+    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    labels = read(spark, base_dir, "labels").where(fold != 1)
+    scored = toxicity.scored(documents, toxicity.trained(documents, labels))
+    return scored.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return articles.extracted(read(spark, base_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.neighbours(read(spark, base_dir, "embeddings"))
+
+
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of every document, and whether the rules keep it."""
     return line_rules.with_line_verdict(read(spark, base_dir, "documents"))
