@@ -190,3 +190,14 @@ def _compared(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: in
         .groupBy("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .applyInPandas(compare, "a long, b long")
     )
+
+
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without those that are near copies of one with a smaller id.
+
+    An id that repeats stays once.  Rows without an id can't be told apart and stay.
+    """
+    kept = near_duplicates(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
+    columns = documents.columns
+    first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return first.unionByName(documents.where("doc_id is null")).select(*columns)

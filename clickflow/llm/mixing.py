@@ -87,3 +87,9 @@ def mixed(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     )
     copies = F.floor("rate") + extra(F.col("seed"))
     return sized.join(chosen, same).select(*columns, "size", "source_size", "target", copies.alias("copies"))
+
+
+def repeated_by(mix: DataFrame) -> DataFrame:
+    """The mix itself: each document as often as its ``copies`` say, without the columns that ``mixed`` added."""
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy")
+    return mix.where("copies > 0").select("*", times).drop("_copy", "copies", "size", "source_size", "target")

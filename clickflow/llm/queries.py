@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import articles, jaccard, line_rules, mixing, neighbours, packing, toxicity
+from clickflow.llm import articles, compression, jaccard, line_rules, mixing, neighbours, packing, passages, toxicity
 from clickflow.llm.tables import read, stored
 
 
@@ -30,6 +30,11 @@ def weighted_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated(read(spark, base_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed sequences."""
     pieces = packing.token_pieces(read(spark, base_dir, "documents"), word_tokenizer())
@@ -51,6 +56,14 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return articles.extracted(read(spark, base_dir, "pages"))
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable a byte model and a unigram baseline find each text; a tenth is held out of training."""
+    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = compression.scored(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return neighbours.neighbours(read(spark, base_dir, "embeddings"))

@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-Features are the distinct five-byte runs of a text, hashed into buckets and scaled by
-their naive Bayes log-count ratio between toxic and other texts; logistic regression
-weighs them.  The classifier learns from a bounded sample of labelled rows, and keeps
+Features are a text's runs of four and of six bytes, hashed into buckets.  Each counts with
+the logarithm of its frequency, scaled by its naive Bayes log-count ratio between toxic
+and other texts; logistic regression weighs them.  The classifier learns from a bounded sample of labelled rows, and keeps
 the buckets that tell the classes apart best.
 """
 
@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import LOWER, SPACE, Texts, distinct, slices, texts
+from clickflow.llm.words import LOWER, SPACE, Texts, mix, slices, texts
 
 #: Labelled rows of each class that training reads at most.
 SAMPLE_ROWS = 4000
 BUCKET_BITS = 20
 KEPT_BUCKETS = 2000
-_RUN = 5
-_TURNS = 100
-_DECAY = 1e-3
+RUN_BYTES = (4, 6)
+_TURNS = 150
+_DECAY = 1e-4
 
 
 class Classifier(NamedTuple):
@@ -34,26 +34,35 @@ class Classifier(NamedTuple):
 
 
 def _runs(t: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the run at each byte, and the text it is in; white space is alike, texts have it around them."""
-    data = np.full(len(t.data) + 2 * len(t.offsets), 32, np.uint8)
+    """The bucket of every run, and the text it is in, by text; white space is alike, and surrounds each text."""
+    gap = max(RUN_BYTES)
     text = np.repeat(np.arange(len(t.offsets) - 1), np.diff(t.offsets))
-    data[np.arange(len(t.data)) + 2 * text + 1] = np.where(SPACE[t.data], 32, LOWER[t.data])
-    start = np.arange(len(t.data)) + 2 * text  # so a text of n bytes has n runs, the last ones reaching past it
-    key = np.zeros(len(start), np.uint64)
-    padded = np.concatenate([data, np.full(_RUN, 32, np.uint8)])
-    end = (t.offsets[1:] + 2 * np.arange(1, len(t.offsets)) - 1)[text]
-    for k in range(_RUN):
-        key |= np.where(start + k <= end, padded[start + k], 32).astype(np.uint64) << np.uint64(8 * k)
-    return (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), text
+    at = np.arange(len(t.data)) + gap * (text + 1)
+    data = np.full(len(t.data) + gap * (len(t.offsets) + 1), 32, np.uint64)
+    data[at] = np.where(SPACE[t.data], 32, LOWER[t.data])
+    found = np.empty((len(at), len(RUN_BYTES)), np.int64)
+    for column, size in enumerate(RUN_BYTES):
+        key = np.full(len(at), size, np.uint64)
+        for k in range(size):
+            key += data[at - 1 + k] << np.uint64(8 * k + 8)
+        found[:, column] = mix(key) >> np.uint64(64 - BUCKET_BITS)
+    return found.ravel(), np.repeat(text, len(RUN_BYTES))
+
+
+def _counted(bucket: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct buckets and the logarithm of one plus how often they occur."""
+    keys = np.sort(text * (1 << BUCKET_BITS) + bucket)
+    first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+    return keys[first] >> BUCKET_BITS, keys[first] & ((1 << BUCKET_BITS) - 1), np.log1p(np.diff(np.append(first, len(keys))))
 
 
 def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            bucket, text = _runs(texts(part["text"]))
+            text, bucket, amount = _counted(*_runs(texts(part["text"])))
             first = np.searchsorted(text, np.arange(len(part) + 1))
-            rows = [distinct(bucket[first[i] : first[i + 1]]).astype("<u4").tobytes() for i in range(len(part))]
-            yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(rows, pa.binary())], ["toxic", "buckets"])
+            columns = [[x[first[i] : first[i + 1]].astype(kind).tobytes() for i in range(len(part))] for x, kind in ((bucket, "<u4"), (amount, "<f4"))]
+            yield pa.RecordBatch.from_arrays([part["toxic"], *(pa.array(x, pa.binary()) for x in columns)], ["toxic", "buckets", "amounts"])
 
 
 def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
@@ -65,29 +74,27 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
     parts = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE_ROWS) for t in (0, 1)]
     sample = F.broadcast(parts[0].unionByName(parts[1]))  # at most 2 * SAMPLE_ROWS rows of two numbers
     chosen = documents.join(sample, F.col("doc_id") == F.col("labelled")).select("labelled", F.col("text").cast("string").alias("text"), "toxic")
-    rows = chosen.dropDuplicates(["labelled"]).select("text", "toxic").mapInArrow(_bucketed, "toxic int, buckets binary").toPandas()
-    return fitted([np.frombuffer(x, "<u4") for x in rows.buckets], rows.toxic.to_numpy(float))
+    rows = chosen.dropDuplicates(["labelled"]).select("text", "toxic").mapInArrow(_bucketed, "toxic int, buckets binary, amounts binary").toPandas()
+    return fitted(*([np.frombuffer(x, kind) for x in rows[c]] for c, kind in (("buckets", "<u4"), ("amounts", "<f4"))), rows.toxic.to_numpy(float))
 
 
-def fitted(features: list[np.ndarray], toxic: np.ndarray) -> Classifier:
+def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], toxic: np.ndarray) -> Classifier:
     positive = int(toxic.sum())
     if not 0 < positive < len(toxic):
         share = (positive + 1) / (len(toxic) + 2)
         return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    order = np.lexsort(([x.tobytes() for x in features], toxic)) if len(features) < 2 else np.argsort(toxic, kind="stable")
-    features, toxic = [features[i] for i in order], toxic[order]
-    own = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    flat = np.concatenate(features).astype(np.int64)
+    own = np.repeat(np.arange(len(buckets)), [len(x) for x in buckets])
+    flat, amount = np.concatenate(buckets).astype(np.int64), np.concatenate(amounts).astype(float)
     size = 1 << BUCKET_BITS
-    yes, no = (np.bincount(flat[toxic[own] == t], minlength=size) + 1.0 for t in (1, 0))
+    yes, no = (np.bincount(flat[toxic[own] == t], amount[toxic[own] == t], size) + 1 for t in (1, 0))
     ratio = np.log(yes / yes.sum()) - np.log(no / no.sum())
     contrast = np.abs(yes / positive - no / (len(toxic) - positive)) / np.sqrt(yes + no)
     kept = np.sort(np.argsort(-contrast, kind="stable")[:KEPT_BUCKETS])
     place = np.full(size, -1)
     place[kept] = np.arange(len(kept))
     flat = place[flat]
-    own, flat = own[flat >= 0], flat[flat >= 0]
-    value = ratio[kept][flat]
+    own, amount, flat = own[flat >= 0], amount[flat >= 0], flat[flat >= 0]
+    value = amount * ratio[kept][flat]
     weights = np.zeros(len(kept) + 1)  # the last is the bias
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, _TURNS + 1):  # Adam on the regularised logistic loss
@@ -113,8 +120,8 @@ def scored(documents: DataFrame, classifier: Classifier) -> DataFrame:
             for part in slices(batch):
                 bucket, text = _runs(texts(part["text"]))
                 hit = np.flatnonzero(table[bucket])
-                found = distinct(text[hit] * size + bucket[hit])
-                total = np.bincount(found // size, table[found % size], len(part)) + classifier.bias
+                text, bucket, amount = _counted(bucket[hit], text[hit])
+                total = np.bincount(text, table[bucket] * amount, len(part)) + classifier.bias
                 score = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*columns, "score"])
 
