@@ -45,7 +45,7 @@ def folded(events: DataFrame) -> DataFrame:
 
 def _escaped(text: Column) -> Column:
     """Put one more backslash between ``<`` and ``|``, so no text holds a control string."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def _plain(text: Column) -> Column:
