@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.tables import stored
 from clickflow.llm.words import LOWER, SPACE, Texts, mix, slices, texts
 
 #: Labelled rows of each class that training reads at most.
@@ -56,13 +57,17 @@ def _counted(bucket: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first] >> BUCKET_BITS, keys[first] & ((1 << BUCKET_BITS) - 1), np.log1p(np.diff(np.append(first, len(keys))))
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of each bucket a task's toxic and other texts have."""
+    sums = np.zeros((2, 1 << BUCKET_BITS))
     for batch in batches:
         for part in slices(batch):
             text, bucket, amount = _counted(*_runs(texts(part["text"])))
-            first = np.searchsorted(text, np.arange(len(part) + 1))
-            columns = [[x[first[i] : first[i + 1]].astype(kind).tobytes() for i in range(len(part))] for x, kind in ((bucket, "<u4"), (amount, "<f4"))]
-            yield pa.RecordBatch.from_arrays([part["toxic"], *(pa.array(x, pa.binary()) for x in columns)], ["toxic", "buckets", "amounts"])
+            toxic = part["toxic"].to_numpy()[text]
+            for t in (0, 1):
+                sums[t] += np.bincount(bucket[toxic == t], amount[toxic == t], 1 << BUCKET_BITS)
+    found = np.flatnonzero(sums.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, sums[1, found], sums[0, found])], ["bucket", "yes", "no"])
 
 
 def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
@@ -74,37 +79,54 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
     parts = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE_ROWS) for t in (0, 1)]
     sample = F.broadcast(parts[0].unionByName(parts[1]))  # at most 2 * SAMPLE_ROWS rows of two numbers
     chosen = documents.join(sample, F.col("doc_id") == F.col("labelled")).select("labelled", F.col("text").cast("string").alias("text"), "toxic")
-    rows = chosen.dropDuplicates(["labelled"]).select("text", "toxic").mapInArrow(_bucketed, "toxic int, buckets binary, amounts binary").toPandas()
-    return fitted(*([np.frombuffer(x, kind) for x in rows[c]] for c, kind in (("buckets", "<u4"), ("amounts", "<f4"))), rows.toxic.to_numpy(float))
+    chosen = stored(chosen.dropDuplicates(["labelled"]).select("text", "toxic"), "labelled_texts")
+    sizes = dict(chosen.groupBy("toxic").count().collect())
+    positive, negative = sizes.get(1, 0), sizes.get(0, 0)
+    if not positive or not negative:
+        share = (positive + 1) / (positive + negative + 2)
+        return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
+    tally = chosen.mapInArrow(_tallied, "bucket long, yes double, no double").groupBy("bucket")
+    tally = stored(tally.agg((F.sum("yes") + 1).alias("yes"), (F.sum("no") + 1).alias("no")), "bucket_tally")
+    yes, no = tally.agg(F.sum("yes"), F.sum("no")).first()
+    contrast = F.abs(F.col("yes") / positive - F.col("no") / negative) / F.sqrt(F.col("yes") + F.col("no"))
+    best = tally.orderBy(contrast.desc(), "bucket").limit(KEPT_BUCKETS).collect()
+    best.sort()
+    kept = np.array([r["bucket"] for r in best])
+    ratio = np.log([r["yes"] / yes * no / r["no"] for r in best])
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BUCKET_BITS, -1)
+        place[kept] = np.arange(len(kept))
+        for batch in batches:
+            for part in slices(batch):
+                text, bucket, amount = _counted(*_runs(texts(part["text"])))
+                there = place[bucket] >= 0
+                text, bucket, amount = text[there], place[bucket[there]], amount[there]
+                first = np.searchsorted(text, np.arange(len(part) + 1))
+                columns = [[x[first[i] : first[i + 1]].astype(kind).tobytes() for i in range(len(part))] for x, kind in ((bucket, "<i4"), (amount, "<f4"))]
+                yield pa.RecordBatch.from_arrays([part["toxic"], *(pa.array(x, pa.binary()) for x in columns)], ["toxic", "buckets", "amounts"])
 
+    rows = chosen.mapInArrow(features, "toxic int, buckets binary, amounts binary").toArrow()
+    buckets, amounts = ([np.frombuffer(x, kind) for x in rows[c].to_pylist()] for c, kind in (("buckets", "<i4"), ("amounts", "<f4")))
+    weights, bias = fitted(buckets, amounts, ratio, rows["toxic"].to_numpy().astype(float))
+    return Classifier(kept, weights * ratio, bias)
 
-def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], toxic: np.ndarray) -> Classifier:
-    positive = int(toxic.sum())
-    if not 0 < positive < len(toxic):
-        share = (positive + 1) / (len(toxic) + 2)
-        return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
+
+def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on ``amounts * ratio``, by Adam."""
     own = np.repeat(np.arange(len(buckets)), [len(x) for x in buckets])
-    flat, amount = np.concatenate(buckets).astype(np.int64), np.concatenate(amounts).astype(float)
-    size = 1 << BUCKET_BITS
-    yes, no = (np.bincount(flat[toxic[own] == t], amount[toxic[own] == t], size) + 1 for t in (1, 0))
-    ratio = np.log(yes / yes.sum()) - np.log(no / no.sum())
-    contrast = np.abs(yes / positive - no / (len(toxic) - positive)) / np.sqrt(yes + no)
-    kept = np.sort(np.argsort(-contrast, kind="stable")[:KEPT_BUCKETS])
-    place = np.full(size, -1)
-    place[kept] = np.arange(len(kept))
-    flat = place[flat]
-    own, amount, flat = own[flat >= 0], amount[flat >= 0], flat[flat >= 0]
-    value = amount * ratio[kept][flat]
-    weights = np.zeros(len(kept) + 1)  # the last is the bias
+    flat = np.concatenate(buckets)
+    value = np.concatenate(amounts) * ratio[flat]
+    weights = np.zeros(len(ratio) + 1)  # the last is the bias
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for turn in range(1, _TURNS + 1):  # Adam on the regularised logistic loss
+    for turn in range(1, _TURNS + 1):
         score = np.bincount(own, weights[flat] * value, len(toxic)) + weights[-1]
         miss = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic) / len(toxic)
-        slope = np.append(np.bincount(flat, miss[own] * value, len(kept)) + _DECAY * weights[:-1], miss.sum())
+        slope = np.append(np.bincount(flat, miss[own] * value, len(ratio)) + _DECAY * weights[:-1], miss.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         rate = 0.1 if turn < 0.6 * _TURNS else 0.03
         weights -= rate * (mean / (1 - 0.9**turn)) / (np.sqrt(spread / (1 - 0.99**turn)) + 1e-8)
-    return Classifier(kept, weights[:-1] * ratio[kept], float(weights[-1]))
+    return weights[:-1], float(weights[-1])
 
 
 def scored(documents: DataFrame, classifier: Classifier) -> DataFrame:
