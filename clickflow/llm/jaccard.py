@@ -8,6 +8,10 @@ is a signature both have.  Parts in which a set has nothing say little: with
 ``spare`` further parts a non-empty part agrees too unless both sets have more
 empty parts than that, and only sets with so many have signatures for them.
 
+The method suits high similarities: at 90% a part holds about eight features, at 80%
+only four, so texts that merely share a passage then share signatures too and
+clusters grow large.
+
 Sets that share signatures are chained (a link a row, never all pairs) into
 clusters; each cluster is then compared exactly, large ones in blocks.
 """
@@ -119,7 +123,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``).
 
     Documents link when ``100 * common >= percent * all`` over their distinct runs
@@ -192,7 +196,7 @@ def _compared(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: in
     )
 
 
-def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
     """``documents`` without those that are near copies of one with a smaller id.
 
     An id that repeats stays once.  Rows without an id can't be told apart and stay.

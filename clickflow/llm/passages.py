@@ -19,7 +19,7 @@ from clickflow.llm.chains import ROW, links, pre_linked
 from clickflow.llm.tables import stored
 from clickflow.llm.words import Words, runs_hash, slices, split, texts
 
-#: Every repeat of this many words is found, and none shorter.
+#: Every repeat of this many words is found.
 LEAST_WORDS = 50
 #: Words whose hash is compared to choose a place.
 _SEED = 5
@@ -60,7 +60,8 @@ def repeated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     ``start`` counts words from 0.  Every passage of at least ``least_words`` lower-cased
     words is reported in all documents but the first; ``earlier_id`` is one that has it
-    before.  Repeats within one document don't count, nor do rows without an id; null and
+    before.  Where the neighbour that a match was extended with differs early, an end can
+    fall short by up to 15 words.  Repeats within one document don't count, nor do rows without an id; null and
     empty texts have no passages; repeated rows are one document.
     """
     prefix = least_words - _WINDOW + 1
