@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 CHINA_ZONE = "Asia/Shanghai"
+#: First and last millisecond of the years 1 to 9999, which timestamps can show.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -21,16 +23,19 @@ def epoch_ms(ts: Column) -> Column:
 
 
 def from_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """The timestamp, or null where none can hold it."""
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), F.timestamp_millis(ms))
 
 
 def floor_ms(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned bucket ``[k*size, (k+1)*size)`` holding ``ms``."""
-    return F.floor(ms / F.lit(size_ms)).cast("long") * F.lit(size_ms)
+    return bucket_index(ms, size_ms) * F.lit(size_ms)
 
 
 def bucket_index(ms: Column, size_ms: int) -> Column:
-    return F.floor(ms / F.lit(size_ms)).cast("long")
+    """Exact for all 64-bit numbers: the remainder is taken off before the division."""
+    whole = F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
+    return F.call_function("div", whole, F.lit(size_ms))
 
 
 def window_start(ts: Column, size_ms: int) -> Column:

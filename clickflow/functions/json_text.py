@@ -5,9 +5,10 @@ a JSON string.  Declaring every field as STRING makes ``from_json`` return a
 nested object as its JSON text, a string as its content and a number as its
 decimal text, so one level can be fed to the next call whatever its encoding.
 
-A row is "an object" only if the text parses as a JSON object: the corrupt
-record column flags truncated text, bare scalars, arrays and the literal
-``null``, while an empty or null text gives a null struct.
+A row is "an object" only if its text between square brackets parses as an
+array of exactly one object.  That refuses truncated text, scalars, arrays,
+``null``, several objects in a row and anything after the object; single quotes
+and ``NaN`` aren't JSON either.
 """
 
 from __future__ import annotations
@@ -18,30 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MALFORMED = "_clickflow_malformed"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def object_fields(text: Column, fields: Sequence[str]) -> Column:
     """Parse ``text`` as a JSON object with the given keys, all as STRING.
 
-    The result also carries the corrupt-record column used by :func:`is_object`.
-    Keys match exactly; other keys are ignored.
+    The result is for :func:`is_object` and :func:`field`.  Keys match exactly;
+    other keys are ignored.
     """
-    schema = T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(MALFORMED, T.StringType())]
-    )
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"})
+    one = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(one), _STRICT)
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object, never null."""
-    return F.coalesce(parsed.isNotNull() & parsed[MALFORMED].isNull(), F.lit(False))
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def field(parsed: Column, name: str) -> Column:
     """A field's text, or null when absent, JSON null or the text is not an object."""
-    return F.when(is_object(parsed), parsed[name])
+    return F.when(is_object(parsed), F.get(parsed, F.lit(0))[name])
 
 
 def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:

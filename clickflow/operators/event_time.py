@@ -36,7 +36,7 @@ from clickflow.operators.parsing import BAD_TIME, annotate_actions
 from clickflow.schemas import RAW_COLUMNS
 from clickflow.storage import run_dir
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_BATCH_BLOCK = 4096
 

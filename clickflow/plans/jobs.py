@@ -92,23 +92,23 @@ def job_click_pv(
     delay_ms: int = 1000,
     batch_ms: int = 200,
     trigger: Trigger | None = None,
-    console_rows: int = 20,
+    console: bool = True,
 ) -> DataFrame:
     """Event-time click counts per user upserted into the count table, newest window winning."""
     dirs = JobDirs(run_dir(spark, "job_click_pv"))
-    job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), window_ms, delay_ms, batch_ms, console_rows=console_rows)
+    job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), window_ms, delay_ms, batch_ms, console=console)
     stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
     _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()
 
 
 def job_click_pv_resume(
-    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console_rows: int = 0
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False
 ) -> DataFrame:
     """The click-count job stopped once mid-batch and restarted per segment."""
     dirs = JobDirs(run_dir(spark, "job_click_pv_resume"))
     stop = PlannedStop(stop_batch, dirs.store("stopped"))
-    job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), console_rows=console_rows, stop=stop)
+    job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), console=console, stop=stop)
 
     def once(staged: str) -> None:
         stream = TopicStream(ACTION_TOPIC, base_dir=staged).open(spark)
@@ -126,11 +126,11 @@ def job_click_cache(
     topic: str = ACTION_TOPIC,
     window_ms: int = 5000,
     trigger: Trigger | None = None,
-    console_rows: int = 20,
+    console: bool = True,
 ) -> DataFrame:
     """Arrival-time click counts per user kept as text in a key-value store."""
     dirs = JobDirs(run_dir(spark, "job_click_cache"))
-    job = ClickCacheJob(spark, dirs, window_ms, console_rows=console_rows)
+    job = ClickCacheJob(spark, dirs, window_ms, console=console)
     stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
     _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()
@@ -146,7 +146,7 @@ def job_last_action(
     group_id: str | None = None,
     topic: str = ACTION_TOPIC,
     trigger: Trigger | None = None,
-    console_rows: int = 20,
+    console: bool = True,
 ) -> DataFrame:
     """Each user's newest click-like action as a cell of the wide-column store.
 
@@ -154,7 +154,7 @@ def job_last_action(
     seconds unless another trigger is given; a backlog run drains and stops.
     """
     dirs = JobDirs(run_dir(spark, "job_last_action"))
-    job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console_rows=console_rows)
+    job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console=console)
     stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
     if trigger is None:
         trigger = Trigger.every(LAST_ACTION_INTERVAL) if brokers else Trigger.backlog()
@@ -163,12 +163,12 @@ def job_last_action(
 
 
 def job_last_action_resume(
-    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console_rows: int = 0
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False
 ) -> DataFrame:
     """The last-action job stopped once mid-batch and restarted per segment."""
     dirs = JobDirs(run_dir(spark, "job_last_action_resume"))
     stop = PlannedStop(stop_batch, dirs.store("stopped"))
-    job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console_rows=console_rows, stop=stop)
+    job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console=console, stop=stop)
 
     def once(staged: str) -> None:
         stream = TopicStream(ACTION_TOPIC, base_dir=staged).open(spark)
@@ -294,7 +294,7 @@ def daily_attribution_report(
 def job_attribution_sql(
     spark: SparkSession,
     base_dir: str,
-    console_rows: int = 20,
+    console: bool = True,
     trigger: Trigger | None = None,
     hot_users: DataFrame | None = None,
     salt_buckets: int = 16,
@@ -328,7 +328,7 @@ def job_attribution_sql(
         "_hot"
     ).createOrReplaceTempView("experiment")
     joined = spark.sql(ATTRIBUTION_SQL)
-    job = ChangelogJob(spark, dirs, console_rows)
+    job = ChangelogJob(spark, dirs, console)
     _drain(spark, as_additions(joined), dirs, job.handle, trigger or Trigger.backlog())
     return job.result().select("is_add", "userid", "article_id", "action", "exp_name")
 
@@ -343,7 +343,7 @@ def render_join_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SQL attribution changelog as the text its console prints."""
     from clickflow.functions.records import changelog_text, join_result_text
 
-    changes = job_attribution_sql(spark, base_dir, console_rows=0)
+    changes = job_attribution_sql(spark, base_dir, console=False)
     record = join_result_text(F.col("userid"), F.col("article_id"), F.col("action"), F.col("exp_name"))
     return changes.select(changelog_text(F.col("is_add"), record).alias("text"))
 

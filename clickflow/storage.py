@@ -9,7 +9,6 @@ must all see the same path and survive the loss of any one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,8 +39,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of one job, unique within the shared folder."""
-    path = f"{shared_dir(spark)}/clickflow/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Name of a new folder for one run of one job; whatever writes there first makes it."""
+    return f"{shared_dir(spark)}/clickflow/{name}/{uuid.uuid4().hex}"

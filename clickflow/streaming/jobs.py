@@ -10,9 +10,10 @@ same versions: restarts neither lose nor double-apply anything.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,9 +72,15 @@ class PlannedStop:
             raise StopRequested(f"planned stop in micro-batch {batch_id}")
 
 
-def _console(df: DataFrame, rows: int) -> None:
-    if rows > 0:
-        df.show(rows, truncate=False)
+def _print_rows(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(*row)
+
+
+def _console(df: DataFrame, wanted: bool) -> None:
+    """Print every row, each on the console of the task that has it."""
+    if wanted:
+        df.foreachPartition(_print_rows)
 
 
 @dataclass
@@ -110,12 +117,12 @@ class ClickCountJob:
         delay_ms: int = 1000,
         batch_ms: int = 200,
         terms=filters.DEFAULT_RAW_TERMS,
-        console_rows: int = 20,
+        console: bool = True,
         stop: PlannedStop | None = None,
     ):
         self.spark, self.dirs = spark, dirs
         self.window_ms, self.delay_ms, self.batch_ms, self.terms = window_ms, delay_ms, batch_ms, list(terms)
-        self.console_rows, self.stop = console_rows, stop
+        self.console, self.stop = console, stop
         self.store = VersionedTable(spark, dirs.store("click_pv"), COUNT_STORE)
         self.carry = VersionedTable(spark, dirs.store("state_carry"), CARRY)
         self.seed = VersionedTable(spark, dirs.store("state_seed"), SEED)
@@ -149,7 +156,7 @@ class ClickCountJob:
             .agg(F.count(F.lit(1)).alias("cnt"))
             .persist()
         )
-        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console_rows)
+        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
         newest = newest_window_per_user(counts)
         self.store.apply(batch_id, lambda prev: merge_newest_window(prev, newest, additive=True))
         if self.stop:
@@ -173,9 +180,9 @@ class ClickCountJob:
 class ClickCacheJob:
     """Arrival-time click counts per user, newest window kept as text by key."""
 
-    def __init__(self, spark, dirs: JobDirs, window_ms: int = 5000, console_rows: int = 20, stop: PlannedStop | None = None):
+    def __init__(self, spark, dirs: JobDirs, window_ms: int = 5000, console: bool = True, stop: PlannedStop | None = None):
         self.spark, self.dirs, self.window_ms = spark, dirs, window_ms
-        self.console_rows, self.stop = console_rows, stop
+        self.console, self.stop = console, stop
         self.store = VersionedTable(spark, dirs.store("cache"), COUNT_STORE)
         self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
         self.store.initialize(None)
@@ -189,7 +196,7 @@ class ClickCacheJob:
         clicks = filters.valid_clicks(parsing.accepted_actions(annotated))
         w = F.floor(F.unix_millis("arrival_ts") / F.lit(self.window_ms)).cast("long") * F.lit(self.window_ms)
         counts = clicks.groupBy(w.alias("window_ms"), "user_id").agg(F.count(F.lit(1)).alias("cnt")).persist()
-        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console_rows)
+        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
         newest = newest_window_per_user(counts)
         self.store.apply(batch_id, lambda prev: merge_newest_window(prev, newest, additive=True))
         if self.stop:
@@ -215,11 +222,11 @@ class LastActionJob:
         dirs: JobDirs,
         initial: DataFrame | None,
         terms=(filters.CLICK,),
-        console_rows: int = 20,
+        console: bool = True,
         stop: PlannedStop | None = None,
     ):
         self.spark, self.dirs, self.terms = spark, dirs, list(terms)
-        self.console_rows, self.stop = console_rows, stop
+        self.console, self.stop = console, stop
         self.store = VersionedTable(spark, dirs.store("user_action"), CELL_STORE)
         self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
         base = None
@@ -247,7 +254,7 @@ class LastActionJob:
         keyed = accepted.where(~empty_key)
         _console(
             keyed.select(user_action_text(F.col("user_id"), F.col("article_id"), F.col("action")).alias("text")),
-            self.console_rows,
+            self.console,
         )
         puts = latest_actions(keyed)
         self.store.apply(batch_id, lambda prev: merge_cells(prev, puts))
@@ -374,8 +381,8 @@ def daily_folder_rows(pairs: DataFrame, zone: str) -> DataFrame:
 class ChangelogJob:
     """A SQL query over named streams, delivered as an add/retract changelog."""
 
-    def __init__(self, spark, dirs: JobDirs, console_rows: int = 20):
-        self.spark, self.dirs, self.console_rows = spark, dirs, console_rows
+    def __init__(self, spark, dirs: JobDirs, console: bool = True):
+        self.spark, self.dirs, self.console = spark, dirs, console
         self.log = AppendLog(spark, dirs.store("changelog"))
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
@@ -385,7 +392,7 @@ class ChangelogJob:
             return
         self.log.write(batch_id, changes)
         record = join_result_text(F.col("userid"), F.col("article_id"), F.col("action"), F.col("exp_name"))
-        _console(changes.select(changelog_text(F.col("is_add"), record).alias("text")), self.console_rows)
+        _console(changes.select(changelog_text(F.col("is_add"), record).alias("text")), self.console)
         changes.unpersist()
 
     def result(self) -> DataFrame:

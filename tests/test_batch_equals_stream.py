@@ -52,7 +52,7 @@ def test_any_split_gives_the_batch_answer(spark, events, cuts):
 
     root = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir").replace("file:", ""))
     dirs = JobDirs(root)
-    job = ClickCountJob(spark, dirs, None, window_ms=1000, delay_ms=200, batch_ms=200, console_rows=0)
+    job = ClickCountJob(spark, dirs, None, window_ms=1000, delay_ms=200, batch_ms=200, console=False)
     bounds = sorted({0, len(rows), *[int(c * len(rows)) for c in cuts]})
     staged = f"{root}/staged"
     os.makedirs(f"{staged}/action_log.parquet", exist_ok=True)

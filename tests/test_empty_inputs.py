@@ -33,6 +33,6 @@ def test_batch_queries_on_empty_topics(spark, empty_dir):
 
 def test_jobs_on_empty_topics_keep_the_stores(spark, empty_dir, data_root):
     stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "click_pv.parquet")).count()
-    assert jobs.job_click_pv(spark, empty_dir, console_rows=0).count() == stored
+    assert jobs.job_click_pv(spark, empty_dir, console=False).count() == stored
     facts = spark.read.parquet(os.path.join(data_root, "sf0.001", "click_exp.parquet")).count()
     assert jobs.job_attribution(spark, empty_dir).count() == facts
