@@ -1,11 +1,12 @@
 """Run one job or query from the command line.
 
     python -m clickflow.cli job_click_pv --base-dir /data/wh
-    python -m clickflow.cli job_click_pv --base-dir /data/wh --brokers b:9092 --group-id pv --every "5 seconds"
+    python -m clickflow.cli job_click_pv --base-dir /data/wh --brokers b:9092 --group-id pv \\
+        --job-dir hdfs:///jobs/pv --every "5 seconds"
     python -m clickflow.cli event_time_counts --base-dir /data/wh --out /data/out/counts
 
 Jobs drain their topics (or keep consuming with ``--every``) and deliver to
-their stores under ``spark.checkpoint.dir``; queries write their result as
+their stores under ``--job-dir``, where a job started again goes on; queries write their result as
 Parquet to ``--out`` or print a sample.
 """
 
@@ -40,6 +41,11 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--base-dir", required=True, help="folder holding the topic and store tables")
     parser.add_argument("--brokers", help="broker list; consume the topic live instead of its backlog")
     parser.add_argument("--group-id", help="consumer identity prefix")
+    parser.add_argument("--job-dir", help="the job's checkpoint, stores and rejects; needed with --brokers")
+    parser.add_argument("--starting-offsets", help="where the first start on a job folder begins: earliest or latest")
+    parser.add_argument("--max-offsets-per-trigger", type=int, help="messages of a broker in one micro-batch at most")
+    parser.add_argument("--max-files-per-trigger", type=int, help="backlog files in one micro-batch at most")
+    parser.add_argument("--topics", nargs=2, metavar=("ACTIONS", "EXPERIMENTS"), help="topic names, when the job reads both")
     parser.add_argument("--topic", help="topic name, when the job reads one topic")
     parser.add_argument("--every", help="run continuously with this trigger interval, e.g. '5 seconds'")
     parser.add_argument("--out", help="write a query's result as Parquet here")
@@ -48,10 +54,15 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     spark = spark or builder(f"clickflow-{args.name}").getOrCreate()
     fn = catalog[args.name]
     accepted = inspect.signature(fn).parameters
+    source = ("brokers", "group_id", "starting_offsets", "max_offsets_per_trigger", "max_files_per_trigger")
     kwargs = {}
-    for key in ("brokers", "group_id", "topic"):
-        if getattr(args, key) and key in accepted:
-            kwargs[key] = getattr(args, key)
+    for key in ("job_dir", "topic", "topics", *source):
+        value = getattr(args, key)
+        if value is None:
+            continue
+        if key not in accepted and not (key in source and "source" in accepted):
+            parser.error(f"{args.name} takes no --{key.replace('_', '-')}")
+        kwargs[key] = value
     if args.every and "trigger" in accepted:
         kwargs["trigger"] = Trigger.every(args.every)
     result = fn(spark, args.base_dir, **kwargs)

@@ -112,7 +112,7 @@ def clicks_per_user_quantiles(clicks: DataFrame, accuracy: int = QUANTILE_ACCURA
 def arrival_lag_quantiles(stamped: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Arrival lag behind own event time per source partition, plus all partitions.
 
-    Input: stamped action rows with ``own_ms``; only rows with their own time count.
+    Input: action rows with ``own_ms``; only rows with their own time count.
     """
     rows = stamped.where(F.col("own_ms").isNotNull()).select(
         "src_part", (F.unix_millis("arrival_ts") - F.col("own_ms")).alias("lag_ms")

@@ -25,7 +25,6 @@ Arrival batches and the watermark
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.filters import PROJECT
 from clickflow.operators.parsing import BAD_TIME, annotate_actions
 from clickflow.schemas import RAW_COLUMNS
-from clickflow.storage import run_dir
+from clickflow.storage import shared_dir
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -53,37 +52,30 @@ def with_own_time(annotated: DataFrame) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written as Parquet under the shared checkpoint folder.
+    """``df`` computed once and kept in the shared checkpoint folder.
 
-    Used where one parsed input feeds several branches of a plan: each branch
-    reads the written rows instead of parsing the messages again, reading
-    only the columns it needs, and the written table cuts the lineage, so a
-    lost executor costs a re-read, not a re-parse of the topic.
+    Used where one parsed input feeds several branches of a plan: none of them
+    parses the messages again, and a lost executor costs a re-read.  Spark
+    removes the rows once the result is no longer used, where
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, "stamped")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def fill_event_time(
     timed: DataFrame,
     initial: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    reuse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``event_ms``: own time, else the last own time earlier in the partition.
 
     ``timed`` must carry ``src_part``, ``seq``, ``own_ms`` and ``bad_time``.
     ``initial`` optionally gives ``src_part, carry_ms``: the last own time seen
     before these rows (used when a stream continues from an earlier batch).
-    ``timed`` feeds two branches (the block tails and the fill itself); pass
-    it persisted, or give ``reuse`` to materialize it here.
     """
     blk = F.floor(F.col("seq") / F.lit(block_rows)).cast("long")
     rows = timed.withColumn("_blk", blk)
-    if reuse is not None:
-        rows = reuse(rows)
     # Last own time of each block (the own-timed row with the largest seq).
     tails = rows.groupBy("src_part", "_blk").agg(
         F.max_by(F.col("own_ms"), F.when(F.col("own_ms").isNotNull(), F.col("seq"))).alias("_tail")
@@ -102,25 +94,21 @@ def fill_event_time(
     return out.withColumn("event_ms", event_ms).drop("_blk", "_in", "_carry")
 
 
-def stamp_event_time(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Parse every raw action message once and give it its event time.
+def stamp_event_time(raw: DataFrame, *kept: Column | str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Give every raw action message its event time.
 
-    Keeps the raw columns and the parsed fields (``user_id``, ``article_id``,
-    ``action``, ``reject_reason``) alongside ``own_ms``, ``bad_time`` and
-    ``event_ms``.  Runs before any filter, so filtered-out messages still
-    pass their time on.
-
-    The result is checkpointed: the watermark, the counts and the late rows
-    all read it, and none of them parses or fills again.  Writing the result
-    costs one pass; the fill's block tails parse the messages a second time,
-    which measured cheaper than caching the parsed rows.
+    The result has ``src_part, seq, arrival_ts, own_ms, bad_time, event_ms`` and the
+    parsed columns or expressions in ``kept``.  Only those are shuffled and
+    checkpointed, so leave the message text out where no output needs it.  Runs
+    before any filter, so filtered-out messages still pass their time on.
     """
-    return checkpointed(fill_event_time(with_own_time(annotate_actions(raw)), block_rows=block_rows))
+    timed = with_own_time(annotate_actions(raw)).select("src_part", "seq", "arrival_ts", "own_ms", "bad_time", *kept)
+    return checkpointed(fill_event_time(timed, block_rows=block_rows))
 
 
 def inherited_event_time(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Raw columns plus ``event_ms`` (null for ``bad_time`` rows)."""
-    return stamp_event_time(raw, block_rows).select(*RAW_COLUMNS, "event_ms")
+    return stamp_event_time(raw, "value", block_rows=block_rows).select(*RAW_COLUMNS, "event_ms")
 
 
 def bad_time_rejects(stamped: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import floor_ms, from_ms
@@ -28,15 +28,15 @@ DELAY_MS = 1000
 BATCH_MS = 200
 
 
-def counted_clicks(stamped: DataFrame, terms: Sequence[str] = DEFAULT_RAW_TERMS) -> DataFrame:
-    """Rows the event-time count considers: timed, matching the raw terms,
-    parsed, with a user."""
-    return stamped.where(
-        F.col("event_ms").isNotNull()
-        & contains_all(F.col("value"), list(terms))
-        & F.col("reject_reason").isNull()
-        & F.col("user_id").isNotNull()
-    )
+def is_counted(terms: Sequence[str] = DEFAULT_RAW_TERMS) -> Column:
+    """``counted``: whether a parsed message matches the raw terms, is readable and has a user."""
+    match = contains_all(F.col("value"), list(terms)) & F.col("reject_reason").isNull() & F.col("user_id").isNotNull()
+    return F.coalesce(match, F.lit(False)).alias("counted")
+
+
+def counted_clicks(stamped: DataFrame) -> DataFrame:
+    """Rows the event-time count considers: ``counted`` ones with an event time."""
+    return stamped.where(F.col("event_ms").isNotNull() & F.col("counted"))
 
 
 def with_lateness(
@@ -78,7 +78,7 @@ def event_time_counts(
 ) -> DataFrame:
     """Clicks per user per event-time window, without rows that arrived after
     their window closed."""
-    rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
+    rows = with_lateness(stamp_event_time(raw, "user_id", is_counted()), window_ms, batch_ms)
     return count_windows(rows.where(~is_late(delay_ms)), window_ms)
 
 
@@ -86,7 +86,7 @@ def late_rows(
     raw: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, batch_ms: int = BATCH_MS
 ) -> DataFrame:
     """The counted rows that ``event_time_counts`` drops as late."""
-    rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
+    rows = with_lateness(stamp_event_time(raw, "value", "user_id", is_counted()), window_ms, batch_ms)
     return rows.where(is_late(delay_ms)).select(
         *RAW_COLUMNS, "event_ms", "user_id", from_ms(F.col("window_start_ms")).alias("window_start")
     )
@@ -96,7 +96,7 @@ def late_rows_per_batch(
     raw: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, batch_ms: int = BATCH_MS
 ) -> DataFrame:
     """Number of late rows per arrival batch: ``batch_start, late_rows``."""
-    rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
+    rows = with_lateness(stamp_event_time(raw, "user_id", is_counted()), window_ms, batch_ms)
     return (
         rows.where(is_late(delay_ms))
         .groupBy("_batch")
@@ -109,7 +109,7 @@ def loss_by_delay(
     raw: DataFrame, delays_ms: Sequence[int], window_ms: int = WINDOW_MS, batch_ms: int = BATCH_MS
 ) -> DataFrame:
     """For each candidate delay: counted rows, rows dropped as late, and the share."""
-    rows = with_lateness(stamp_event_time(raw), window_ms, batch_ms)
+    rows = with_lateness(stamp_event_time(raw, "user_id", is_counted()), window_ms, batch_ms)
     aggs = [F.count(F.lit(1)).alias("counted")] + [
         F.count(F.when(is_late(d), F.lit(1))).alias(f"d{i}") for i, d in enumerate(delays_ms)
     ]
@@ -133,7 +133,7 @@ def loss_by_delay(
 
 def backfill_counts(raw: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Clicks per user per event-time window over all history, none dropped."""
-    rows = counted_clicks(stamp_event_time(raw)).withColumn(
+    rows = counted_clicks(stamp_event_time(raw, "user_id", is_counted())).withColumn(
         "window_start_ms", floor_ms(F.col("event_ms"), window_ms)
     )
     return count_windows(rows, window_ms)
@@ -148,5 +148,3 @@ def arrival_time_counts(clicks: DataFrame, window_ms: int = 5000) -> DataFrame:
 def running_counts(clicks: DataFrame) -> DataFrame:
     """All-time clicks per user."""
     return clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"))
-
-

@@ -2,7 +2,11 @@
 
 Each job function runs the streaming job over the topic backlog under
 ``base_dir`` (or a broker, when ``brokers`` is given), waits for it to drain,
-and returns what its store holds afterwards.  The ``*_resume`` variants
+and returns what its store holds afterwards.  ``job_dir`` holds the job's
+checkpoint, stores and rejects: called again with the same folder, a job goes on
+where it stopped.  Jobs that consume a broker need one.  ``source`` takes what
+``TopicStream`` takes: ``brokers``, ``group_id``, ``starting_offsets`` and the
+limits of a micro-batch.  The ``*_resume`` variants
 replay the topics segment by segment, restarting the job from its checkpoint
 for every segment and stopping it once in the middle of a micro-batch, and
 return the store after the last segment; it must equal an uninterrupted run.
@@ -16,17 +20,15 @@ from datetime import date
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.functions.clock import CHINA_ZONE, DAY_MS
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
-from clickflow.operators.filters import valid_clicks
-from clickflow.operators.parsing import parse_actions
-from clickflow.operators.skew import DEFAULT_HOT_ROWS, MAX_HOT_KEYS, checked_broadcast, hot_keys
-from clickflow.plans.tables import table_location
+from clickflow.operators.joins import JOIN_COLUMNS
+from clickflow.sinks import files
 from clickflow.sources.tables import read_table, tuple_table
 from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC, read_topic, segment_ids, stage_segment
-from clickflow.storage import run_dir
 from clickflow.streaming.jobs import (
     ChangelogJob,
     ClickCacheJob,
@@ -85,28 +87,28 @@ def _replay_in_segments(
 def job_click_pv(
     spark: SparkSession,
     base_dir: str,
-    brokers: str | None = None,
-    group_id: str | None = None,
+    job_dir: str | None = None,
     topic: str = ACTION_TOPIC,
     window_ms: int = 1000,
     delay_ms: int = 1000,
     batch_ms: int = 200,
     trigger: Trigger | None = None,
     console: bool = True,
+    **source,
 ) -> DataFrame:
     """Event-time click counts per user upserted into the count table, newest window winning."""
-    dirs = JobDirs(run_dir(spark, "job_click_pv"))
+    dirs = JobDirs.of(spark, "job_click_pv", job_dir, source.get("brokers"))
     job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), window_ms, delay_ms, batch_ms, console=console)
-    stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
+    stream = TopicStream(topic, base_dir=base_dir, **source).open(spark)
     _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()
 
 
 def job_click_pv_resume(
-    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False, job_dir: str | None = None
 ) -> DataFrame:
     """The click-count job stopped once mid-batch and restarted per segment."""
-    dirs = JobDirs(run_dir(spark, "job_click_pv_resume"))
+    dirs = JobDirs.of(spark, "job_click_pv_resume", job_dir)
     stop = PlannedStop(stop_batch, dirs.store("stopped"))
     job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), console=console, stop=stop)
 
@@ -121,17 +123,17 @@ def job_click_pv_resume(
 def job_click_cache(
     spark: SparkSession,
     base_dir: str,
-    brokers: str | None = None,
-    group_id: str | None = None,
+    job_dir: str | None = None,
     topic: str = ACTION_TOPIC,
     window_ms: int = 5000,
     trigger: Trigger | None = None,
     console: bool = True,
+    **source,
 ) -> DataFrame:
     """Arrival-time click counts per user kept as text in a key-value store."""
-    dirs = JobDirs(run_dir(spark, "job_click_cache"))
+    dirs = JobDirs.of(spark, "job_click_cache", job_dir, source.get("brokers"))
     job = ClickCacheJob(spark, dirs, window_ms, console=console)
-    stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
+    stream = TopicStream(topic, base_dir=base_dir, **source).open(spark)
     _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()
 
@@ -142,31 +144,31 @@ def job_click_cache(
 def job_last_action(
     spark: SparkSession,
     base_dir: str,
-    brokers: str | None = None,
-    group_id: str | None = None,
+    job_dir: str | None = None,
     topic: str = ACTION_TOPIC,
     trigger: Trigger | None = None,
     console: bool = True,
+    **source,
 ) -> DataFrame:
     """Each user's newest click-like action as a cell of the wide-column store.
 
     Consuming from a broker, it runs a checkpointed micro-batch every 5
     seconds unless another trigger is given; a backlog run drains and stops.
     """
-    dirs = JobDirs(run_dir(spark, "job_last_action"))
+    dirs = JobDirs.of(spark, "job_last_action", job_dir, source.get("brokers"))
     job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console=console)
-    stream = TopicStream(topic, base_dir=base_dir, brokers=brokers, group_id=group_id).open(spark)
+    stream = TopicStream(topic, base_dir=base_dir, **source).open(spark)
     if trigger is None:
-        trigger = Trigger.every(LAST_ACTION_INTERVAL) if brokers else Trigger.backlog()
+        trigger = Trigger.every(LAST_ACTION_INTERVAL) if source.get("brokers") else Trigger.backlog()
     _drain(spark, stream, dirs, job.handle, trigger)
     return job.result()
 
 
 def job_last_action_resume(
-    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, console: bool = False, job_dir: str | None = None
 ) -> DataFrame:
     """The last-action job stopped once mid-batch and restarted per segment."""
-    dirs = JobDirs(run_dir(spark, "job_last_action_resume"))
+    dirs = JobDirs.of(spark, "job_last_action_resume", job_dir)
     stop = PlannedStop(stop_batch, dirs.store("stopped"))
     job = LastActionJob(spark, dirs, read_table(spark, base_dir, "user_action"), console=console, stop=stop)
 
@@ -181,105 +183,128 @@ def job_last_action_resume(
 # ---------------------------------------------------------------- attribution
 
 
-def _pairs(spark, source_dir: str, window_ms: int, delay_ms: int, brokers=None, group_id=None) -> DataFrame:
-    actions = TopicStream(ACTION_TOPIC, base_dir=source_dir, brokers=brokers, group_id=group_id).open(spark)
-    experiments = TopicStream(EXPERIMENT_TOPIC, base_dir=source_dir, brokers=brokers, group_id=group_id).open(spark)
-    return windowed_pairs(click_stream(actions), assignment_stream(experiments), window_ms, delay_ms)
+def _topics(spark: SparkSession, base_dir: str, topics: tuple[str, str], source: dict) -> tuple[DataFrame, DataFrame]:
+    """Clicks and assignments, as streams of the action and the experiment topic."""
+    actions, experiments = (TopicStream(topic, base_dir=base_dir, **source).open(spark) for topic in topics)
+    return click_stream(actions), assignment_stream(experiments)
+
+
+TOPICS = (ACTION_TOPIC, EXPERIMENT_TOPIC)
 
 
 def job_attribution(
     spark: SparkSession,
     base_dir: str,
-    brokers: str | None = None,
-    group_id: str | None = None,
+    job_dir: str | None = None,
+    topics: tuple[str, str] = TOPICS,
     target_table: str = "click_exp",
     window_ms: int = 10_000,
     delay_ms: int = 60_000,
     trigger: Trigger | None = None,
+    **source,
 ) -> DataFrame:
     """Clicks attributed to same-window assignments, inserted into the fact table, first row winning."""
-    dirs = JobDirs(run_dir(spark, "job_attribution"))
+    dirs = JobDirs.of(spark, "job_attribution", job_dir, source.get("brokers"))
     target = target_definition(read_table(spark, base_dir, "fact_columns"), target_table)
     job = FactInsertJob(spark, dirs, target, read_table(spark, base_dir, target_table))
-    pairs = _pairs(spark, base_dir, window_ms, delay_ms, brokers, group_id)
+    pairs = windowed_pairs(*_topics(spark, base_dir, topics, source), window_ms, delay_ms)
     _drain(spark, pairs, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()
 
 
 def job_attribution_resume(
-    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, stop_batch: int = 1, job_dir: str | None = None
 ) -> DataFrame:
     """The fact-table attribution job stopped once mid-batch and restarted per segment."""
-    dirs = JobDirs(run_dir(spark, "job_attribution_resume"))
+    dirs = JobDirs.of(spark, "job_attribution_resume", job_dir)
     target = target_definition(read_table(spark, base_dir, "fact_columns"), "click_exp")
     stop = PlannedStop(stop_batch, dirs.store("stopped"))
     job = FactInsertJob(spark, dirs, target, read_table(spark, base_dir, "click_exp"), stop=stop)
 
     def once(staged: str) -> None:
-        _drain(spark, _pairs(spark, staged, 10_000, 60_000), dirs, job.handle, Trigger.backlog())
+        pairs = windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, 60_000)
+        _drain(spark, pairs, dirs, job.handle, Trigger.backlog())
 
     _replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
     return job.result()
 
 
-def _daily_sink(out_dir: str):
-    def configure(writer):
-        return writer.format("parquet").option("path", out_dir).partitionBy("dt")
+DAILY = T.StructType([T.StructField(c, T.StringType()) for c in JOIN_COLUMNS] + [T.StructField("dt", T.DateType())])
 
-    return configure
 
+def _write_daily(rows: DataFrame, checkpoint: str, out_dir: str, trigger: Trigger) -> None:
+    def sink(writer):
+        return writer.format("parquet").option("path", out_dir).partitionBy("dt")
 
-def _write_daily(spark, source_dir: str, dirs: JobDirs, out_dir: str, window_ms: int, delay_ms: int, zone: str, trigger: Trigger):
-    rows = daily_folder_rows(_pairs(spark, source_dir, window_ms, delay_ms), zone)
-    run(start(rows, dirs.checkpoint, trigger, sink=_daily_sink(out_dir)), trigger)
+    run(start(rows, checkpoint, trigger, sink=sink), trigger)
 
 
 def _read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("userid", "article_id", "action", "exp_name", "dt")
+    if not files.exists(spark, out_dir):
+        return spark.createDataFrame([], DAILY)
+    return spark.read.schema(DAILY).parquet(out_dir)
 
 
 def job_attribution_daily(
     spark: SparkSession,
     base_dir: str,
+    job_dir: str | None = None,
+    topics: tuple[str, str] = TOPICS,
     window_ms: int = 10_000,
     delay_ms: int = 60_000,
     zone: str = CHINA_ZONE,
-    out_dir: str | None = None,
     trigger: Trigger | None = None,
+    **source,
 ) -> DataFrame:
     """Windowed attribution written as Parquet in daily folders by China Standard Time.
 
-    The file sink commits each micro-batch's files through its metadata log,
-    so readers see only committed files and a restart writes nothing twice.
+    The folders are ``job_dir/daily``.  The file sink commits each micro-batch's
+    files through its metadata log, so readers see only committed files and a
+    restart writes nothing twice.
     """
-    dirs = JobDirs(run_dir(spark, "job_attribution_daily"))
-    out = out_dir or dirs.store("daily")
-    _write_daily(spark, base_dir, dirs, out, window_ms, delay_ms, zone, trigger or Trigger.backlog())
-    return _read_daily(spark, out)
+    dirs = JobDirs.of(spark, "job_attribution_daily", job_dir, source.get("brokers"))
+    pairs = windowed_pairs(*_topics(spark, base_dir, topics, source), window_ms, delay_ms)
+    _write_daily(daily_folder_rows(pairs, zone), dirs.checkpoint, dirs.store("daily"), trigger or Trigger.backlog())
+    return _read_daily(spark, dirs.store("daily"))
 
 
-def job_attribution_daily_resume(spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS) -> DataFrame:
-    """The daily Parquet attribution job restarted from its checkpoint per segment."""
-    dirs = JobDirs(run_dir(spark, "job_attribution_daily_resume"))
-    out = dirs.store("daily")
+def job_attribution_daily_resume(
+    spark: SparkSession, base_dir: str, segment_ms: int = RESUME_SEGMENT_MS, job_dir: str | None = None
+) -> DataFrame:
+    """The daily Parquet attribution job stopped once during a write and restarted per segment."""
+    dirs = JobDirs.of(spark, "job_attribution_daily_resume", job_dir)
+    marker = dirs.store("stopped")
 
     def once(staged: str) -> None:
-        _write_daily(spark, staged, dirs, out, 10_000, 60_000, CHINA_ZONE, Trigger.backlog())
+        rows = daily_folder_rows(windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, 60_000), CHINA_ZONE)
+        if not files.exists(spark, marker):
+            # Some rows fail while others are being written.
+            failing = F.pmod(F.xxhash64("userid", "article_id"), F.lit(2)) == 0
+            rows = rows.withColumn("action", F.when(failing, F.raise_error(F.lit("planned stop")).cast("string")).otherwise(F.col("action")))
+        try:
+            _write_daily(rows, dirs.checkpoint, dirs.store("daily"), Trigger.backlog())
+        except StreamingQueryException as err:
+            if "planned stop" in str(err):
+                files.write_text(spark, marker, "during a write")
+            raise
 
     _replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
-    return _read_daily(spark, out)
+    return _read_daily(spark, dirs.store("daily"))
 
 
 def daily_attribution_report(
-    spark: SparkSession, base_dir: str, first_dt: date | str | None = None, last_dt: date | str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    first_dt: date | str | None = None,
+    last_dt: date | str | None = None,
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Per day and experiment of the daily attribution folder: pairs, users, articles.
 
-    Only the ``dt`` folders in ``[first_dt, last_dt]`` are read (partition pruning).
+    ``job_dir`` is the folder of a daily attribution job; without one, the job runs
+    first.  Only the ``dt`` folders in ``[first_dt, last_dt]`` are read (partition pruning).
     """
-    folder = table_location(spark, "daily_attribution", base_dir)
-    job_attribution_daily(spark, base_dir, out_dir=folder)
-    rows = spark.read.parquet(folder)
+    rows = _read_daily(spark, f"{job_dir.rstrip('/')}/daily") if job_dir else job_attribution_daily(spark, base_dir)
     if first_dt is not None:
         rows = rows.where(F.col("dt") >= F.lit(first_dt).cast("date"))
     if last_dt is not None:
@@ -294,39 +319,29 @@ def daily_attribution_report(
 def job_attribution_sql(
     spark: SparkSession,
     base_dir: str,
+    job_dir: str | None = None,
+    topics: tuple[str, str] = TOPICS,
     console: bool = True,
     trigger: Trigger | None = None,
-    hot_users: DataFrame | None = None,
-    salt_buckets: int = 16,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    salt_buckets: int = 8,
+    **source,
 ) -> DataFrame:
     """Clicks attributed to experiments over all history in SQL, as a changelog.
 
     Both streams are registered as views (``useraction``, ``experiment``); the
     join keeps both inputs in state without expiry, and only ever adds rows.
 
-    A user who sends a large share of all clicks would put all of them under
-    one state key.  Hot users (``hot_users``, or those with at least
-    ``hot_rows`` clicks in the backlog) have their clicks spread over
-    ``salt_buckets`` sub-keys and their few assignments copied to each; the
-    SQL joins on user and sub-key, so every pair still meets exactly once.
+    Each user's clicks are spread over ``salt_buckets`` sub-keys, so that no state
+    key holds all clicks of a busy user; the assignments, far fewer, are copied to
+    each.  Every pair still meets exactly once.  The number is part of the state:
+    keep it for the life of a ``job_dir``.
     """
-    dirs = JobDirs(run_dir(spark, "job_attribution_sql"))
-    if hot_users is None:
-        backlog = valid_clicks(parse_actions(read_topic(spark, base_dir, ACTION_TOPIC)))
-        hot_users = hot_keys(backlog, ["user_id"], hot_rows)
-    hot = checked_broadcast(hot_users.select("user_id").distinct().withColumn("_hot", F.lit(True)), MAX_HOT_KEYS)
-    actions = TopicStream(ACTION_TOPIC, base_dir=base_dir).open(spark)
-    experiments = TopicStream(EXPERIMENT_TOPIC, base_dir=base_dir).open(spark)
-    clicks = click_stream(actions).join(hot, "user_id", "left")
+    dirs = JobDirs.of(spark, "job_attribution_sql", job_dir, source.get("brokers"))
+    clicks, assignments = _topics(spark, base_dir, topics, source)
     salt = F.pmod(F.xxhash64("src_part", "seq"), F.lit(salt_buckets)).cast("int")
-    clicks.withColumn("salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot").createOrReplaceTempView(
-        "useraction"
-    )
-    fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    assignment_stream(experiments).join(hot, "user_id", "left").withColumn("salt", F.explode(fan)).drop(
-        "_hot"
-    ).createOrReplaceTempView("experiment")
+    clicks.withColumn("salt", salt).createOrReplaceTempView("useraction")
+    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    assignments.withColumn("salt", F.explode(salts)).createOrReplaceTempView("experiment")
     joined = spark.sql(ATTRIBUTION_SQL)
     job = ChangelogJob(spark, dirs, console)
     _drain(spark, as_additions(joined), dirs, job.handle, trigger or Trigger.backlog())
@@ -364,7 +379,7 @@ def job_roster_copy(spark: SparkSession, base_dir: str, name: str = "Cris", tabl
     roster = tuple_table(read_table(spark, base_dir, "roster"), ROSTER_COLUMNS)
     roster.createOrReplaceTempView("student")
     spark.table("student").createOrReplaceTempView("stu")
-    dirs = JobDirs(run_dir(spark, "job_roster_copy"))
+    dirs = JobDirs.of(spark, "job_roster_copy")
     table = table or f"roster_copy_{dirs.root.rsplit('/', 1)[-1][:12]}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (name STRING, sex STRING, age INT) USING parquet LOCATION '{dirs.store('copy')}'")
     chosen = spark.sql("SELECT * FROM stu WHERE name = :name", args={"name": name})

@@ -65,7 +65,7 @@ def inherited_event_time(spark: SparkSession, base_dir: str, rejects_path: str |
     Messages whose time is present but not an integer (``bad_time``) get no
     event time and are also written to a reject table (replaced on rerun).
     """
-    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir))
+    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir), "value")
     path = rejects_path or table_location(spark, "event_time_rejects", base_dir)
     bad_time_rejects(stamped).write.mode("overwrite").parquet(path)
     return stamped.select("value", "src_part", "seq", "arrival_ts", "event_ms")

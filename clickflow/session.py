@@ -21,6 +21,8 @@ RECOMMENDED = {
     ),
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.ui.showConsoleProgress": "false",
+    # Intermediate rows of a query go once its result is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Batch jobs report through their event log; no web server is started.
     "spark.ui.enabled": "false",
 }

@@ -1,89 +1,109 @@
-"""A keyed store kept as one Parquet snapshot per micro-batch.
-
-Version ``v`` is written as ``<root>/v=<v>`` and is visible once its write
-committed.  Applying batch ``b`` reads the newest committed version below
-``b``, merges the batch's mutations and writes version ``b``; replaying ``b``
-therefore rebuilds the same version, which is what makes at-least-once
-micro-batch delivery exact.  Versions older than the newest few are left in
-place for readers still on them.
+"""Tables that micro-batches write to, as Parquet folders keyed by batch id.
+
+Writing a batch again replaces its own folder and nothing else, so at-least-once
+delivery of micro-batches leaves exact contents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.sinks import files
 
-BASE_VERSION = -1
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+#: Micro-batches whose changes are read one by one before they are folded together.
+ERA_BATCHES = 200
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}" if version >= 0 else f"{self.root}/base"
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in files.child_names(self.spark, self.root):
-            if name.startswith("v="):
-                v = int(name[2:])
-                if files.committed(self.spark, self._path(v)):
-                    out.append(v)
-        return sorted(out)
-
-    def initialized(self) -> bool:
-        return files.committed(self.spark, self._path(BASE_VERSION))
-
-    def initialize(self, rows: DataFrame | None) -> None:
-        """Write the store's starting content once (empty when ``rows`` is None)."""
-        if self.initialized():
-            return
-        if rows is None:
-            rows = self.spark.createDataFrame([], self.schema)
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(BASE_VERSION))
+class StateTable:
+    """A few rows carried from each micro-batch to the next, rewritten by every batch."""
 
-    def read_before(self, version: int) -> DataFrame:
-        older = [v for v in self.versions() if v < version]
-        path = self._path(older[-1]) if older else self._path(BASE_VERSION)
-        return self.spark.read.schema(self.schema).parquet(path)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root, schema
 
-    def current(self) -> DataFrame:
-        vs = self.versions()
-        path = self._path(vs[-1]) if vs else self._path(BASE_VERSION)
-        return self.spark.read.schema(self.schema).parquet(path)
+    def before(self, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` left; batch ids have no gaps."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id - 1:012d}")
 
-    def apply(self, version: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Write version ``version`` as ``merge(previous version)``."""
-        merged = merge(self.read_before(version))
-        merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(version))
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
 
 
 class AppendLog:
-    """An append-only table: one folder per micro-batch, rewritten on replay."""
+    """An append-only table: one folder per micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root, schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
 
     def read(self) -> DataFrame:
-        names = [n for n in files.child_names(self.spark, self.root) if n.startswith("batch=")]
-        if not names:
-            if self.schema is None:
-                raise ValueError(f"nothing written under {self.root}")
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        paths = [f"{self.root}/{n}" for n in sorted(names) if files.committed(self.spark, f"{self.root}/{n}")]
-        return reader.parquet(*paths)
+        names = sorted(n for n in files.child_names(self.spark, self.root) if n.startswith("batch="))
+        paths = [f"{self.root}/{n}" for n in names if files.committed(self.spark, f"{self.root}/{n}")]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+
+class ChangeStore:
+    """A keyed table kept as its first content and the changes of each micro-batch.
+
+    A batch writes its own changes only, however large the table is.  ``newest``
+    folds changes to one row per key when the table is read, and once every
+    ``ERA_BATCHES`` batches, so that a reader opens few folders.  It gets and
+    returns the table's columns and ``batch_id``.  Without ``keys`` the table
+    only grows: changes are further rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str] = (),
+        newest: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        era_batches: int = ERA_BATCHES,
+    ):
+        self.spark, self.root, self.schema = spark, root, schema
+        self.keys, self.newest, self.era_batches = list(keys), newest, era_batches
+        self.changed = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def initialize(self, rows: DataFrame | None) -> None:
+        """Write the table's first content, unless an earlier run did."""
+        if not files.committed(self.spark, f"{self.root}/base"):
+            rows = self.spark.createDataFrame([], self.schema) if rows is None else rows
+            rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/base")
+
+    def write(self, batch_id: int, changes: DataFrame) -> None:
+        era = f"{self.root}/era={batch_id // self.era_batches:09d}"
+        if not files.committed(self.spark, f"{era}/start"):
+            first = batch_id // self.era_batches * self.era_batches
+            self.changes(before=first).write.mode("overwrite").parquet(f"{era}/start")
+        rows = changes.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        rows.write.mode("overwrite").parquet(f"{era}/batch={batch_id:012d}")
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """One row per changed key, from all batches or those before ``before``."""
+        eras = [n for n in files.child_names(self.spark, self.root) if n.startswith("era=")]
+        eras = sorted(n for n in eras if files.committed(self.spark, f"{self.root}/{n}/start"))
+        if before is not None:
+            eras = [n for n in eras if int(n[4:]) * self.era_batches < before]
+        if not eras:
+            return self.spark.createDataFrame([], self.changed)
+        last = f"{self.root}/{eras[-1]}"
+        batches = [n for n in files.child_names(self.spark, last) if n.startswith("batch=") and (before is None or int(n[6:]) < before)]
+        # Only the newest batch can be unfinished: the next one starts after it.
+        batches = [n for n in sorted(batches) if n != max(batches) or files.committed(self.spark, f"{last}/{n}")]
+        return self.newest(self.spark.read.schema(self.changed).parquet(*[f"{last}/{n}" for n in ["start", *batches]])).select(*self.changed.names)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table after all batches, or as it was before batch ``before``."""
+        base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base")
+        changes = self.changes(before).select(*self.schema.names)
+        if self.keys:
+            base = base.join(changes.select(*self.keys), self.keys, "left_anti").select(*self.schema.names)
+        return base.unionByName(changes)

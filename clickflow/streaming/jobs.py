@@ -3,9 +3,9 @@
 Each job reads its topic(s) as a stream and handles every micro-batch with
 the same DataFrame operators the batch queries use.  State that must outlive
 a micro-batch (the last event time of each source partition, the event-time
-progress, the stores themselves) is kept as versioned tables keyed by the
-micro-batch id, so a batch replayed after a failure recomputes exactly the
-same versions: restarts neither lose nor double-apply anything.
+progress, the changes of the stores) is kept in tables keyed by the
+micro-batch id, so a batch replayed after a failure writes exactly the same
+rows again: restarts neither lose nor double-apply anything.
 """
 
 from __future__ import annotations
@@ -30,19 +30,21 @@ from clickflow.operators.event_time import (
     with_own_time,
 )
 from clickflow.operators.joins import JOIN_COLUMNS
-from clickflow.operators.windows import is_late, with_lateness
+from clickflow.operators.windows import is_counted, is_late, with_lateness
 from clickflow.schemas import RAW_COLUMNS, RAW_TOPIC
 from clickflow.sinks import files
 from clickflow.sinks.serving import (
+    CELL_KEYS,
     CELL_STORE,
     COUNT_STORE,
     latest_actions,
-    merge_cells,
-    merge_newest_window,
+    newest_cells,
     newest_window_per_user,
+    newest_windows,
 )
-from clickflow.sinks.versioned import AppendLog, VersionedTable
+from clickflow.sinks.versioned import AppendLog, ChangeStore, StateTable
 from clickflow.sources.topics import widen
+from clickflow.storage import run_dir
 
 REJECTS = T.StructType(RAW_TOPIC.fields + [T.StructField("reject_reason", T.StringType())])
 CARRY = T.StructType([T.StructField("src_part", T.IntegerType()), T.StructField("carry_ms", T.LongType())])
@@ -54,6 +56,8 @@ SEED = T.StructType(
     ]
 )
 
+CHANGELOG = T.StructType([T.StructField("is_add", T.BooleanType())] + [T.StructField(c, T.StringType()) for c in JOIN_COLUMNS])
+
 
 class StopRequested(RuntimeError):
     """Raised by a planned stop, to exercise recovery from a checkpoint."""
@@ -61,13 +65,13 @@ class StopRequested(RuntimeError):
 
 @dataclass
 class PlannedStop:
-    """Stop a job once, after the given micro-batch wrote part of its output."""
+    """Stop a job once, in the first micro-batch with rows from ``batch_id`` on, after part of its output."""
 
     batch_id: int
     marker: str
 
     def check(self, spark: SparkSession, batch_id: int) -> None:
-        if batch_id == self.batch_id and not files.exists(spark, self.marker):
+        if batch_id >= self.batch_id and not files.exists(spark, self.marker):
             files.write_text(spark, self.marker, str(batch_id))
             raise StopRequested(f"planned stop in micro-batch {batch_id}")
 
@@ -85,8 +89,16 @@ def _console(df: DataFrame, wanted: bool) -> None:
 
 @dataclass
 class JobDirs:
+    """A job's folder: its checkpoint, stores and rejects.  A job started again on it goes on where it stopped."""
+
     root: str
 
+    @staticmethod
+    def of(spark: SparkSession, name: str, job_dir: str | None = None, brokers: str | None = None) -> JobDirs:
+        if brokers and not job_dir:
+            raise ValueError("a job that consumes a broker needs a job_dir, to go on from after a restart")
+        return JobDirs(job_dir.rstrip("/") if job_dir else run_dir(spark, name))
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -116,34 +128,31 @@ class ClickCountJob:
         window_ms: int = 1000,
         delay_ms: int = 1000,
         batch_ms: int = 200,
-        terms=filters.DEFAULT_RAW_TERMS,
         console: bool = True,
         stop: PlannedStop | None = None,
     ):
         self.spark, self.dirs = spark, dirs
-        self.window_ms, self.delay_ms, self.batch_ms, self.terms = window_ms, delay_ms, batch_ms, list(terms)
+        self.window_ms, self.delay_ms, self.batch_ms = window_ms, delay_ms, batch_ms
         self.console, self.stop = console, stop
-        self.store = VersionedTable(spark, dirs.store("click_pv"), COUNT_STORE)
-        self.carry = VersionedTable(spark, dirs.store("state_carry"), CARRY)
-        self.seed = VersionedTable(spark, dirs.store("state_seed"), SEED)
+        self.store = ChangeStore(spark, dirs.store("click_pv"), COUNT_STORE, ["userid"], newest_windows)
+        self.carry = StateTable(spark, dirs.store("state_carry"), CARRY)
+        self.seed = StateTable(spark, dirs.store("state_seed"), SEED)
         self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
         base = None if initial is None else initial.select("userid", "cnt", F.lit(None).cast("long").alias("window_ms"))
         self.store.initialize(base)
-        self.carry.initialize(None)
-        self.seed.initialize(None)
 
     def _seed_before(self, batch_id: int) -> WatermarkSeed | None:
-        row = self.seed.read_before(batch_id).first()
+        row = self.seed.before(batch_id).first()
         return None if row is None else WatermarkSeed(row["last_batch"], row["before_last"], row["at_last"])
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         df = widen(self.spark, df)
-        carry = self.carry.read_before(batch_id)
+        carry = self.carry.before(batch_id)
         seed = self._seed_before(batch_id)
         # The stamped rows feed rejects, lateness, counts and the carried
         # state; they are cached once.  Parsing twice inside the fill costs
         # less than caching the parsed rows as well.
-        timed = with_own_time(parsing.annotate_actions(df))
+        timed = with_own_time(parsing.annotate_actions(df)).withColumn("counted", is_counted())
         stamped = fill_event_time(timed, initial=carry).persist()
         rejects = stamped.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
         rejects = rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull())))
@@ -157,14 +166,13 @@ class ClickCountJob:
             .persist()
         )
         _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
-        newest = newest_window_per_user(counts)
-        self.store.apply(batch_id, lambda prev: merge_newest_window(prev, newest, additive=True))
+        self.store.write(batch_id, newest_window_per_user(counts))
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        self.carry.apply(batch_id, lambda prev: partition_carry(stamped, prev))
+        self.carry.write(batch_id, partition_carry(stamped, carry))
         nxt = advance_seed(stamped, self.batch_ms, seed)
         seed_rows = [] if nxt is None else [(nxt.last_batch, nxt.before_last, nxt.at_last)]
-        self.seed.apply(batch_id, lambda prev: self.spark.createDataFrame(seed_rows, SEED))
+        self.seed.write(batch_id, self.spark.createDataFrame(seed_rows, SEED))
         for d in (counts, stamped):
             d.unpersist()
 
@@ -183,7 +191,7 @@ class ClickCacheJob:
     def __init__(self, spark, dirs: JobDirs, window_ms: int = 5000, console: bool = True, stop: PlannedStop | None = None):
         self.spark, self.dirs, self.window_ms = spark, dirs, window_ms
         self.console, self.stop = console, stop
-        self.store = VersionedTable(spark, dirs.store("cache"), COUNT_STORE)
+        self.store = ChangeStore(spark, dirs.store("cache"), COUNT_STORE, ["userid"], newest_windows)
         self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
         self.store.initialize(None)
 
@@ -197,8 +205,7 @@ class ClickCacheJob:
         w = F.floor(F.unix_millis("arrival_ts") / F.lit(self.window_ms)).cast("long") * F.lit(self.window_ms)
         counts = clicks.groupBy(w.alias("window_ms"), "user_id").agg(F.count(F.lit(1)).alias("cnt")).persist()
         _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
-        newest = newest_window_per_user(counts)
-        self.store.apply(batch_id, lambda prev: merge_newest_window(prev, newest, additive=True))
+        self.store.write(batch_id, newest_window_per_user(counts))
         if self.stop:
             self.stop.check(self.spark, batch_id)
         for d in (counts, annotated):
@@ -227,7 +234,7 @@ class LastActionJob:
     ):
         self.spark, self.dirs, self.terms = spark, dirs, list(terms)
         self.console, self.stop = console, stop
-        self.store = VersionedTable(spark, dirs.store("user_action"), CELL_STORE)
+        self.store = ChangeStore(spark, dirs.store("user_action"), CELL_STORE, CELL_KEYS, newest_cells)
         self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
         base = None
         if initial is not None:
@@ -256,8 +263,7 @@ class LastActionJob:
             keyed.select(user_action_text(F.col("user_id"), F.col("article_id"), F.col("action")).alias("text")),
             self.console,
         )
-        puts = latest_actions(keyed)
-        self.store.apply(batch_id, lambda prev: merge_cells(prev, puts))
+        self.store.write(batch_id, latest_actions(keyed))
         if self.stop:
             self.stop.check(self.spark, batch_id)
         annotated.unpersist()
@@ -335,26 +341,13 @@ class FactInsertJob:
     ):
         self.spark, self.dirs, self.target, self.stop = spark, dirs, target, stop
         self.keys = key_columns(target)
-        self.columns = [c.name for c in target]
         from clickflow.functions.conversions import STORE_TYPES
 
         self.schema = T.StructType([T.StructField(c.name, STORE_TYPES[c.type_name.upper()]) for c in target])
-        self.base = VersionedTable(spark, dirs.store("fact_base"), self.schema)
-        self.base.initialize(None if initial is None else initial.select(*self.columns))
-        self.inserts = AppendLog(spark, dirs.store("fact_inserts"), self.schema)
-        self.rejects = AppendLog(spark, dirs.store("rejects"))
-
-    def _stored_before(self, batch_id: int) -> DataFrame:
-        stored = self.base.current()
-        names = [n for n in files.child_names(self.spark, self.inserts.root) if n.startswith("batch=")]
-        older = [
-            f"{self.inserts.root}/{n}"
-            for n in sorted(names)
-            if int(n.split("=")[1]) < batch_id and files.committed(self.spark, f"{self.inserts.root}/{n}")
-        ]
-        if older:
-            stored = stored.unionByName(self.spark.read.schema(self.schema).parquet(*older))
-        return stored
+        self.store = ChangeStore(spark, dirs.store("facts"), self.schema)
+        self.store.initialize(initial)
+        refused = T.StructType([*self.schema.fields, T.StructField("reject_reason", T.StringType())])
+        self.rejects = AppendLog(spark, dirs.store("rejects"), refused)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         candidates = conform(df.select(*JOIN_COLUMNS), self.target).persist()
@@ -362,15 +355,15 @@ class FactInsertJob:
             # A batch that only advanced the watermark inserts nothing.
             candidates.unpersist()
             return
-        fresh, refused = split_keyed_inserts(candidates, self._stored_before(batch_id), self.keys)
+        fresh, refused = split_keyed_inserts(candidates, self.store.current(before=batch_id).select(*self.keys), self.keys)
         self.rejects.write(batch_id, refused)
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        self.inserts.write(batch_id, fresh)
+        self.store.write(batch_id, fresh)
         candidates.unpersist()
 
     def result(self) -> DataFrame:
-        return self.base.current().unionByName(self.inserts.read()).select(*self.columns)
+        return self.store.current()
 
 
 def daily_folder_rows(pairs: DataFrame, zone: str) -> DataFrame:
@@ -383,7 +376,7 @@ class ChangelogJob:
 
     def __init__(self, spark, dirs: JobDirs, console: bool = True):
         self.spark, self.dirs, self.console = spark, dirs, console
-        self.log = AppendLog(spark, dirs.store("changelog"))
+        self.log = AppendLog(spark, dirs.store("changelog"), CHANGELOG)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         changes = df.persist()

@@ -1,6 +1,7 @@
 """Joins, changelogs, conversions and store merges on small hand-built rows."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from clickflow.functions.records import user_action_text
 from clickflow.operators.changelog import running_count_changelog
 from clickflow.operators.conform import TargetColumn, conform, split_keyed_inserts
 from clickflow.operators.joins import history_join, window_join
-from clickflow.sinks.serving import COUNT_STORE, latest_actions, merge_cells, merge_newest_window, CELL_STORE
+from clickflow.sinks.serving import CELL_KEYS, CELL_STORE, COUNT_STORE, latest_actions, newest_cells, newest_windows
+from clickflow.sinks.versioned import ChangeStore
 
 
 # Users, articles and experiments here are made up for the tests.
@@ -38,13 +40,12 @@ def test_window_and_history_join(spark):
     assert history_join(c, a).count() == 6
 
 
-def test_history_join_splits_hot_users(spark):
-    c = clicks(spark, [("hot", f"a{i}", 1000 * i) for i in range(50)] + [("cold", "x", 5)])
-    a = assignments(spark, [("hot", "e1", 1), ("hot", "e2", 2), ("cold", "e3", 3), ("cold", None, 4)])
-    plain = c.join(a, "user_id").count()
-    salted = history_join(c, a, salt_buckets=4, hot_rows=10)
-    assert salted.count() == plain == 102
-    assert salted.where(F.col("exp_name").isNull()).count() == 1
+def test_history_join_pairs_every_click_of_a_busy_user(spark):
+    c = clicks(spark, [("busy", f"a{i}", 1000 * i) for i in range(50)] + [("cold", "x", 5)])
+    a = assignments(spark, [("busy", "e1", 1), ("busy", "e2", 2), ("cold", "e3", 3), ("cold", None, 4)])
+    pairs = history_join(c, a)
+    assert pairs.count() == 102
+    assert pairs.where(F.col("exp_name").isNull()).count() == 1
 
 
 def test_changelog(spark):
@@ -90,17 +91,20 @@ def test_keyed_insert_first_wins(spark):
 
 
 def test_newest_window_wins_and_replay_is_idempotent(spark):
-    stored = spark.createDataFrame([("u", None, None), ("old", 9, None)], COUNT_STORE)
-    first = spark.createDataFrame([("u", 3, 1000)], "user_id string, cnt long, window_ms long")
-    second = spark.createDataFrame([("u", 2, 2000)], "user_id string, cnt long, window_ms long")
-    older = spark.createDataFrame([("u", 7, 0)], "user_id string, cnt long, window_ms long")
-    s1 = merge_newest_window(stored, first, additive=False)
-    s2 = merge_newest_window(s1, second, additive=False)
-    s3 = merge_newest_window(s2, older, additive=False)
-    got = {r.userid: r.cnt for r in s3.collect()}
-    assert got == {"u": 2, "old": 9}
-    again = {r.userid: r.cnt for r in merge_newest_window(s3, second, additive=False).collect()}
-    assert again == got
+    store = ChangeStore(spark, tempfile.mkdtemp(prefix="counts-"), COUNT_STORE, ["userid"], newest_windows, era_batches=2)
+    store.initialize(spark.createDataFrame([("u", None, None), ("old", 9, None)], COUNT_STORE))
+
+    def write(batch_id, cnt, window_ms):
+        store.write(batch_id, spark.createDataFrame([("u", cnt, window_ms)], COUNT_STORE))
+        return {r.userid: r.cnt for r in store.current().collect()}
+
+    assert write(0, 3, 1000) == {"u": 3, "old": 9}
+    assert write(1, 2, 2000) == {"u": 2, "old": 9}
+    assert write(2, 7, 0) == {"u": 2, "old": 9}
+    assert write(3, 5, 2000) == {"u": 7, "old": 9}  # more rows of the newest window
+    assert write(3, 5, 2000) == {"u": 7, "old": 9}
+    assert write(5, 1, 3000) == {"u": 1, "old": 9}
+    assert {r.userid: r.cnt for r in store.current(before=3).collect()} == {"u": 2, "old": 9}
 
 
 def test_last_action_cell_never_regresses(spark):
@@ -108,12 +112,11 @@ def test_last_action_cell_never_regresses(spark):
         [("u1", "a1", "AppClick", 0, 1, ts(1000)), ("u1", "a2", "AppClick", 0, 2, ts(2000))],
         "user_id string, article_id string, action string, src_part int, seq long, arrival_ts timestamp",
     )
-    empty = spark.createDataFrame([], CELL_STORE)
-    after = merge_cells(empty, latest_actions(acts))
-    value = after.collect()[0].value
-    assert value == "UserAction{userId='u1', articleId='a2', action='AppClick'}"
-    older = latest_actions(acts.where("seq = 1"))
-    assert merge_cells(after, older).collect()[0].value == value
+    store = ChangeStore(spark, tempfile.mkdtemp(prefix="cells-"), CELL_STORE, CELL_KEYS, newest_cells)
+    store.initialize(None)
+    for batch_id, some in enumerate([acts, acts.where("seq = 1")]):
+        store.write(batch_id, latest_actions(some))
+        assert store.current().collect()[0].value == "UserAction{userId='u1', articleId='a2', action='AppClick'}"
 
 
 def test_render_null_prints_null(spark):

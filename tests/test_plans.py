@@ -54,3 +54,16 @@ def test_bad_time_rows_reach_the_reject_table(spark, data_root):
     rejects = spark.read.parquet(path)
     assert rejects.count() == stamped.where("event_ms IS NULL").count() > 0
     assert {r.reject_reason for r in rejects.select("reject_reason").distinct().collect()} == {"bad_time"}
+
+
+def test_event_time_counts_shuffle_no_message_text(spark, monkeypatch):
+    from clickflow.operators import event_time
+    from clickflow.operators import windows as counts
+    from clickflow.schemas import RAW_TOPIC
+
+    plans = []
+    monkeypatch.setattr(event_time, "checkpointed", lambda df: plans.append(df) or df)
+    counts.event_time_counts(spark.createDataFrame([], RAW_TOPIC))
+    text = spark._jvm.PythonSQLUtils.explainString(plans[0]._jdf.queryExecution(), "formatted")
+    shuffled = [part.split("\n\n")[0] for part in text.split(") Exchange\n")[1:]]
+    assert shuffled and not any("value#" in part for part in shuffled)

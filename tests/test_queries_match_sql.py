@@ -77,8 +77,8 @@ def test_roster_copy_with_a_present_name(spark, data_root):
     assert got == want and sum(want.values()) > 0
 
 
-def test_sql_attribution_with_hot_users_salted(spark, data_root):
+def test_sql_attribution_with_other_sub_keys(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    got = spark_rows(jobs.job_attribution_sql(spark, base, console=False, hot_rows=20, salt_buckets=4))
+    got = spark_rows(jobs.job_attribution_sql(spark, base, console=False, salt_buckets=3))
     want = duckdb_rows(sql.ATTRIBUTION_CHANGELOG, base)
     assert got == want, diff(got, want)

@@ -1,11 +1,14 @@
 """Jobs stopped mid-batch and restarted from their checkpoints end as if never stopped."""
 
 import os
+import tempfile
 
 import pytest
 
 from clickflow.plans import expected_sql as sql
 from clickflow.plans import jobs
+from clickflow.schemas import RAW_TOPIC
+from clickflow.sinks import files
 from tests.support import diff, duckdb_rows, spark_rows
 
 RESUMES = [
@@ -19,9 +22,11 @@ RESUMES = [
 @pytest.mark.parametrize("query,statement", RESUMES, ids=[q.__name__ for q, _ in RESUMES])
 def test_restart_equals_uninterrupted(spark, data_root, query, statement):
     base = os.path.join(data_root, "sf0.001")
-    got = spark_rows(query(spark, base, segment_ms=3 * 86_400_000))
+    folder = tempfile.mkdtemp(prefix="resume-")
+    got = spark_rows(query(spark, base, segment_ms=3 * 86_400_000, job_dir=folder))
     want = duckdb_rows(statement, base)
     assert got == want, diff(got, want)
+    assert files.exists(spark, f"{folder}/stopped"), "the job was never stopped"
 
 
 def test_click_pv_across_many_micro_batches_equals_batch(spark, data_root):
@@ -29,3 +34,33 @@ def test_click_pv_across_many_micro_batches_equals_batch(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     got = spark_rows(jobs.job_click_pv_resume(spark, base, segment_ms=86_400_000, stop_batch=3))
     assert got == duckdb_rows(sql.CLICK_PV_AFTER_JOB, base)
+
+
+AGAIN = [
+    (jobs.job_click_pv, sql.CLICK_PV_AFTER_JOB),
+    (jobs.job_click_cache, sql.CLICK_CACHE_AFTER_JOB),
+    (jobs.job_last_action, sql.LAST_ACTION_CELLS),
+    (jobs.job_attribution, sql.CLICK_EXP_AFTER_JOB),
+    (jobs.job_attribution_daily, sql.DAILY_ATTRIBUTION_FOLDER),
+    (jobs.job_attribution_sql, sql.ATTRIBUTION_CHANGELOG),
+]
+
+
+@pytest.mark.parametrize("job,statement", AGAIN, ids=[j.__name__ for j, _ in AGAIN])
+def test_second_call_goes_on_where_the_first_stopped(spark, data_root, job, statement):
+    """Half of the days first, then all; each call makes new job objects on the same folder."""
+    base, source = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="halves-")
+    for table in ("click_pv", "user_action", "click_exp", "fact_columns"):
+        os.symlink(f"{base}/{table}.parquet", f"{source}/{table}.parquet")
+    for half in ("arrival_ts < '2026-03-09'", "arrival_ts >= '2026-03-09'"):
+        for topic in ("action_log", "abtest_log"):
+            rows = spark.read.schema(RAW_TOPIC).parquet(f"{base}/{topic}.parquet").where(half)
+            rows.coalesce(1).write.mode("append").parquet(f"{source}/{topic}.parquet")
+        got = spark_rows(job(spark, source, job_dir=f"{source}/job"))
+    want = duckdb_rows(statement, base)
+    assert got == want, diff(got, want)
+
+
+def test_a_broker_needs_a_job_folder(spark, data_root):
+    with pytest.raises(ValueError, match="job_dir"):
+        jobs.job_click_pv(spark, os.path.join(data_root, "sf0.001"), brokers="none:9092")
