@@ -47,6 +47,9 @@ from clickflow.streaming.sources import TopicStream
 
 RESUME_SEGMENT_MS = 6 * DAY_MS
 LAST_ACTION_INTERVAL = "5 seconds"
+#: How far one source partition may be read behind another without losing pairs.  Pairs
+#: come out at once whatever it is; windows stay in the join's state for this long.
+PARTITION_LAG_MS = DAY_MS
 
 
 def _drain(spark, stream: DataFrame, dirs: JobDirs, handler, trigger: Trigger, output_mode: str = "append"):
@@ -199,7 +202,7 @@ def job_attribution(
     topics: tuple[str, str] = TOPICS,
     target_table: str = "click_exp",
     window_ms: int = 10_000,
-    delay_ms: int = 60_000,
+    delay_ms: int = PARTITION_LAG_MS,
     trigger: Trigger | None = None,
     **source,
 ) -> DataFrame:
@@ -222,7 +225,7 @@ def job_attribution_resume(
     job = FactInsertJob(spark, dirs, target, read_table(spark, base_dir, "click_exp"), stop=stop)
 
     def once(staged: str) -> None:
-        pairs = windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, 60_000)
+        pairs = windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, PARTITION_LAG_MS)
         _drain(spark, pairs, dirs, job.handle, Trigger.backlog())
 
     _replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
@@ -251,7 +254,7 @@ def job_attribution_daily(
     job_dir: str | None = None,
     topics: tuple[str, str] = TOPICS,
     window_ms: int = 10_000,
-    delay_ms: int = 60_000,
+    delay_ms: int = PARTITION_LAG_MS,
     zone: str = CHINA_ZONE,
     trigger: Trigger | None = None,
     **source,
@@ -276,7 +279,7 @@ def job_attribution_daily_resume(
     marker = dirs.store("stopped")
 
     def once(staged: str) -> None:
-        rows = daily_folder_rows(windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, 60_000), CHINA_ZONE)
+        rows = daily_folder_rows(windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, PARTITION_LAG_MS), CHINA_ZONE)
         if not files.exists(spark, marker):
             # Some rows fail while others are being written.
             failing = F.pmod(F.xxhash64("userid", "article_id"), F.lit(2)) == 0

@@ -1,5 +1,6 @@
 """Jobs stopped mid-batch and restarted from their checkpoints end as if never stopped."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -64,3 +65,18 @@ def test_second_call_goes_on_where_the_first_stopped(spark, data_root, job, stat
 def test_a_broker_needs_a_job_folder(spark, data_root):
     with pytest.raises(ValueError, match="job_dir"):
         jobs.job_click_pv(spark, os.path.join(data_root, "sf0.001"), brokers="none:9092")
+
+
+def test_attribution_keeps_pairs_of_a_partition_read_an_hour_late(spark, data_root):
+    """Made-up messages: partition 0 is read up to 01:00 before anything of partition 1."""
+    source = tempfile.mkdtemp(prefix="lag-")
+    for table in ("click_exp", "fact_columns"):
+        os.symlink(f"{data_root}/sf0.001/{table}.parquet", f"{source}/{table}.parquet")
+    click = '{"project": "newsearn", "content": {"event": "AppClick", "properties": {"userId": "%d", "article_id": "7"}}}'
+    assignment = '{"userid": "%d", "domain_name": "内容推荐", "experiment_name": "late"}'
+    for part, (user, second) in enumerate([(1, 3600), (2, 1)]):
+        at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+        for topic, text in (("action_log", click), ("abtest_log", assignment)):
+            spark.createDataFrame([(text % user, part, 0, at)], RAW_TOPIC).write.mode("append").parquet(f"{source}/{topic}.parquet")
+        facts = jobs.job_attribution(spark, source, job_dir=f"{source}/job")
+        assert {r.userid for r in facts.where("exp_name = 'late'").collect()} == set(range(1, part + 2))
