@@ -1,10 +1,5 @@
-"""Sinks: the mutations each store receives, and writers that apply them.
+"""Sinks: the changes each store receives, and the Parquet tables that keep them.
 
-Every sink is split in two.  A DataFrame step computes the mutations of one
-micro-batch (one row per key, chosen by an explicit order), and a writer
-applies them.  The writers here keep each store as Parquet folders under the
-shared checkpoint folder, versioned by micro-batch id, so a replayed batch
-recomputes the same version and changes nothing.  Live stores (a relational
-table, a key-value cache, a wide-column table) receive the same mutation
-DataFrames through their own client libraries.
+A DataFrame step computes the changes of one micro-batch, one row per key.  The
+tables keep them by batch id, so a replayed batch writes the same rows again.
 """
