@@ -39,6 +39,7 @@ def duplicate_audit(raw: DataFrame, topic: str) -> DataFrame:
 
     A retry is an extra offset at which a partition holds a value it already held.
     """
+    raw = raw.withColumn("value", F.sha2("value", 256))  # shuffle a digest, not the text
     exact = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).agg(
         F.sum("_copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -24,7 +24,7 @@ def daily_user_clicks(spark: SparkSession, base_dir: str, path: str | None = Non
     path = path or table_location(spark, "daily_user_clicks", base_dir)
     daily = analytics.daily_user_clicks(inputs.clicks(spark, base_dir))
     daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
-    return spark.read.parquet(path).select("dt", "user_id", "clicks", "articles")
+    return spark.read.schema(daily.schema).parquet(path).select("dt", "user_id", "clicks", "articles")
 
 
 def hourly_clickers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,3 +36,10 @@ def test_jobs_on_empty_topics_keep_the_stores(spark, empty_dir, data_root):
     assert jobs.job_click_pv(spark, empty_dir, console=False).count() == stored
     facts = spark.read.parquet(os.path.join(data_root, "sf0.001", "click_exp.parquet")).count()
     assert jobs.job_attribution(spark, empty_dir).count() == facts
+
+
+def test_attribution_on_empty_topics_is_empty(spark, empty_dir):
+    for query in (jobs.job_attribution_daily, jobs.job_attribution_daily_resume, jobs.daily_attribution_report, jobs.job_attribution_sql, jobs.render_join_results):
+        assert query(spark, empty_dir).count() == 0, query.__name__
+    assert reports.daily_user_clicks(spark, empty_dir).count() == 0
+    assert windows.backfill_click_windows(spark, empty_dir).count() == 0
