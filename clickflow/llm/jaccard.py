@@ -8,12 +8,11 @@ is a signature both have.  Parts in which a set has nothing say little: with
 ``spare`` further parts a non-empty part agrees too unless both sets have more
 empty parts than that, and only sets with so many have signatures for them.
 
-The method suits high similarities: at 90% a part holds about eight features, at 80%
-only four, so texts that merely share a passage then share signatures too and
-clusters grow large.
-
 Sets that share signatures are chained (a link a row, never all pairs) into
-clusters; each cluster is then compared exactly, large ones in blocks.
+clusters.  At 80% a part holds only about four features, so texts that merely share
+a passage share signatures too and clusters grow large.  Within a cluster, similar
+sets have one of their rarest features in common; links by those alone leave small
+clusters, which are compared exactly, large ones in blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.chains import ROW, links, pre_linked
@@ -123,7 +122,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``).
 
     Documents link when ``100 * common >= percent * all`` over their distinct runs
@@ -153,6 +152,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 90) ->
     sets = stored(source.mapInArrow(described, "doc_id long, n_shingles long, set_id long"), "document_sets")
     candidates = links(source.select("text").mapInArrow(signed, ROW))
     clusters = components(candidates.select(F.col("id").alias("a"), F.col("other_id").alias("b")))
+    clusters = components(_rarely_linked(source, sets, clusters, words, percent))
     joined = components(_compared(source, sets, clusters, words, percent))
     roots = sets.join(joined, sets.set_id == joined.node, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root")
@@ -161,6 +161,36 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 90) ->
     return roots.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def _rarely_linked(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets of a cluster that share one of their rarest features.
+
+    Similar sets have ``percent`` of each one's features in common.  With the features
+    that other sets have too in one order, rarest first, the first common one is
+    therefore followed by nearly that many in both sets, and only features with so many
+    after them need to link.  Every two similar sets end up connected.
+    """
+    members = sets.join(clusters, sets.set_id == clusters.node).groupBy("set_id", F.col("root").alias("cluster")).agg(F.min("doc_id").alias("doc_id"))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                hashes, first = shingle_sets(split(texts(part["text"])), words)
+                sizes, ids = np.diff(first), part["set_id"].to_numpy()
+                same = np.repeat(_set_id(hashes, first) == ids, sizes)  # a repeated id may have another text
+                key = mix(hashes ^ np.repeat(mix(part["cluster"].to_numpy().view(np.uint64)), sizes)).view(np.int64)
+                columns = [key, np.repeat(ids, sizes), np.repeat(sizes, sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(x[same]) for x in columns], ["key", "id", "size"])
+
+    features = source.join(members, "doc_id").select("text", "set_id", "cluster").mapInArrow(keyed, "key long, id long, size long")
+    shared = features.withColumn("owners", F.count("*").over(Window.partitionBy("key"))).where("owners > 1")
+    ordered = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("owners", "key"))).alias("features"))
+    linking = F.size("features") - F.ceil(F.col("size") * percent / 100) + 1
+    rare = ordered.where(linking > 0).select("id", F.explode(F.slice("features", F.lit(1), linking.cast("int"))).alias("feature"))
+    none = F.lit(None).cast("long")
+    rows = rare.select(F.col("feature.key").alias("key"), "id", F.lit(0).cast("long").alias("place"), none.alias("other_id"), none.alias("other_place"))
+    return links(rows).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+
+
 def _compared(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join every component of truly similar sets within the clusters."""
     members = sets.join(clusters, sets.set_id == clusters.node).groupBy("set_id", F.col("root").alias("cluster")).agg(
@@ -196,7 +226,7 @@ def _compared(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: in
     )
 
 
-def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` without those that are near copies of one with a smaller id.
 
     An id that repeats stays once.  Rows without an id can't be told apart and stay.

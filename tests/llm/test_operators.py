@@ -71,6 +71,17 @@ def test_near_duplicates_equal_all_pairs(documents, words, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_copies_with_a_few_changed_words_go(spark):
+    rng = random.Random(11)
+    shared, rows = prose(rng, 60), []
+    for i in range(20):
+        text = f"{prose(rng, 120)} {shared} {prose(rng, 20)}".split()
+        changed = [f"new{k}" if k in (50, 100, 150) else w for k, w in enumerate(text)]  # 181 of 211 runs of five are in both
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(changed))]
+    kept = jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
 def test_repeated_passages_cover_shared_words_only(documents):
     got = defaultdict(set)
     for r in passages.repeated(documents).collect():
