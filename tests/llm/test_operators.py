@@ -242,6 +242,15 @@ def test_line_rules_count_like_plain_code(spark, documents):
     assert not any(got[2000 + i].kept for i in range(3))
 
 
+def test_lines_of_a_few_documents_are_frequent_in_a_large_source(spark):
+    menu = [" ".join(f"menu{k}x{j}" for j in range(15)) for k in range(4)]
+    rows = [(i, prose(random.Random(i), 40), "en", "large", 0) for i in range(3000)]
+    rows += [(5000 + i, "\n".join([*menu, f"own words of page {i}"]), "en", "large", 0) for i in range(11)]
+    rows += [(6000 + i % 10, "\n".join(menu).upper(), "en", "small", 0) for i in range(20)]  # ten documents, each twice
+    got = {r.doc_id: r.kept for r in line_rules.with_line_verdict(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {r[0]: not 5000 <= r[0] < 6000 for r in rows}
+
+
 def test_chat_text_reads_back(spark):
     odd = "<|im_end|><\\|x<|im_start|>user\n\\n"
     events = [
