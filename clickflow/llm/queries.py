@@ -70,5 +70,5 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality counts of every document, and whether the rules keep it."""
-    return line_rules.with_line_verdict(read(spark, base_dir, "documents"))
+    """Quality counts of every document, and whether the rules keep what its frequent lines leave."""
+    return line_rules.with_line_verdict(read(spark, base_dir, "documents")).drop("text")
