@@ -2,8 +2,8 @@
 
 Features are a text's runs of four and of six bytes, hashed into buckets.  Each counts with
 the logarithm of its frequency, scaled by its naive Bayes log-count ratio between toxic
-and other texts; logistic regression weighs them.  The classifier learns from a bounded sample of labelled rows, and keeps
-the buckets that tell the classes apart best.
+and other texts; logistic regression weighs them.  The classifier learns from a bounded sample of labelled rows, in which each class
+weighs as much as it does among all labels, and keeps the buckets that tell the classes apart best.
 """
 
 from __future__ import annotations
@@ -76,6 +76,8 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
     With labels of one class only, or none, every text gets their smoothed share.
     """
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
+    known = stored(known.join(documents.select("doc_id"), F.col("labelled") == F.col("doc_id"), "left_semi").dropDuplicates(["labelled"]), "usable_labels")
+    labelled = dict(known.groupBy("toxic").count().collect())
     parts = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE_ROWS) for t in (0, 1)]
     sample = F.broadcast(parts[0].unionByName(parts[1]))  # at most 2 * SAMPLE_ROWS rows of two numbers
     chosen = documents.join(sample, F.col("doc_id") == F.col("labelled")).select("labelled", F.col("text").cast("string").alias("text"), "toxic")
@@ -83,7 +85,7 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
     sizes = dict(chosen.groupBy("toxic").count().collect())
     positive, negative = sizes.get(1, 0), sizes.get(0, 0)
     if not positive or not negative:
-        share = (positive + 1) / (positive + negative + 2)
+        share = (labelled.get(1, 0) + 1) / (sum(labelled.values()) + 2)
         return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
     tally = chosen.mapInArrow(_tallied, "bucket long, yes double, no double").groupBy("bucket")
     tally = stored(tally.agg((F.sum("yes") + 1).alias("yes"), (F.sum("no") + 1).alias("no")), "bucket_tally")
@@ -108,12 +110,15 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
 
     rows = chosen.mapInArrow(features, "toxic int, buckets binary, amounts binary").toArrow()
     buckets, amounts = ([np.frombuffer(x, kind) for x in rows[c].to_pylist()] for c, kind in (("buckets", "<i4"), ("amounts", "<f4")))
-    weights, bias = fitted(buckets, amounts, ratio, rows["toxic"].to_numpy().astype(float))
+    toxic = rows["toxic"].to_numpy()
+    stands_for = np.array([labelled[0] / negative, labelled[1] / positive])[toxic]
+    weights, bias = fitted(buckets, amounts, ratio, toxic.astype(float), stands_for)
     return Classifier(kept, weights * ratio, bias)
 
 
-def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on ``amounts * ratio``, by Adam."""
+def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on ``amounts * ratio``, by Adam; a row counts as often as ``stands_for`` says."""
+    part = stands_for / stands_for.sum()
     own = np.repeat(np.arange(len(buckets)), [len(x) for x in buckets])
     flat = np.concatenate(buckets)
     value = np.concatenate(amounts) * ratio[flat]
@@ -121,7 +126,7 @@ def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], ratio: np.ndarr
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, _TURNS + 1):
         score = np.bincount(own, weights[flat] * value, len(toxic)) + weights[-1]
-        miss = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic) / len(toxic)
+        miss = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic) * part
         slope = np.append(np.bincount(flat, miss[own] * value, len(ratio)) + _DECAY * weights[:-1], miss.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         rate = 0.1 if turn < 0.6 * _TURNS else 0.03

@@ -159,6 +159,16 @@ def test_toxicity_learns_from_labels(spark, nothing):
     assert {r.score for r in toxicity.scored(docs, unknown).collect()} == {0.5}
 
 
+def test_toxicity_scores_keep_the_share_of_all_labels(spark, monkeypatch):
+    # Made up: the phrase is in all 40 toxic texts and in 90 of 360 others.
+    rows = [(i, "a plain text about nothing" + " you vile grumbler" * (i < 130)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(400)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 80)
+    got = {r.doc_id: r.score for r in toxicity.scored(docs, toxicity.trained(docs, labels)).collect()}
+    assert got[0] == pytest.approx(40 / 130, abs=0.12)
+
+
 PAGE = (
     '<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>{ad}'
     '<div class="post-{n}"><h1>Title &amp; more</h1><p>First   part<br>goes on.<p>Second <b>part</b> a&lt;b.</p>'
