@@ -2,8 +2,8 @@
 
 Of all suffixes only those at minimisers are kept: places whose next words have
 the least hash within a window, so equal passages keep equal places.  Suffixes are
-sorted by their first words; neighbours that agree there repeat, and each match is
-then extended left and right, word by word.
+sorted by their first words; where neighbours agree, all long runs of words around
+them are compared in the same way, so a passage is found whichever document has it.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.chains import ROW, links, pre_linked
-from clickflow.llm.tables import stored
-from clickflow.llm.words import Words, runs_hash, slices, split, texts
+from clickflow.llm.words import Words, mix, runs_hash, slices, split, texts
 
 #: Every repeat of this many words is found.
 LEAST_WORDS = 50
 #: Words whose hash is compared to choose a place.
 _SEED = 5
-#: Places of which one is kept; a match reaches less than this beyond its kept suffixes.
+#: Places of which one is kept; a run of ``LEAST_WORDS`` begins less than this before a kept suffix.
 _WINDOW = 16
 
 
@@ -59,9 +58,8 @@ def repeated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, start, words, earlier_id``: passages that a document with a smaller id has too.
 
     ``start`` counts words from 0.  Every passage of at least ``least_words`` lower-cased
-    words is reported in all documents but the first; ``earlier_id`` is one that has it
-    before.  Where the neighbour that a match was extended with differs early, an end can
-    fall short by up to 15 words.  Repeats within one document don't count, nor do rows without an id; null and
+    words is reported in all documents but the first, and no other words are.  Parts that
+    overlap are one passage; ``earlier_id`` has at least ``least_words`` of it.  Repeats within one document don't count, nor do rows without an id; null and
     empty texts have no passages; repeated rows are one document.
     """
     prefix = least_words - _WINDOW + 1
@@ -78,61 +76,43 @@ def repeated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
         return pre_linked(items())
 
-    matches = stored(links(source.mapInArrow(suffixes, ROW)), "suffix_matches")
-    by_place = Window.partitionBy("id").orderBy("place")
-    apart = F.col("place") > F.lag("place").over(by_place) + prefix
-    spans = (
-        matches.groupBy("id", "place").agg(F.min(F.struct("other_id", "other_place")).alias("other"))
-        .withColumn("span", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(by_place))
-        .groupBy("id", "span")
-        .agg(F.min(F.struct("place", "other")).alias("left"), F.max(F.struct("place", "other")).alias("right"))
-    )
-    spans = stored(spans, "repeated_spans")
-    grown = _reach(source, spans, prefix)
-    start = F.col("left.place") - F.coalesce("before", F.lit(0))
-    end = F.col("right.place") + prefix + F.coalesce("after", F.lit(0))
-    return (
-        spans.join(grown, ["id", "span"], "left")
-        .select(F.col("id").alias("doc_id"), start.alias("start"), (end - start).alias("words"), F.col("left.other.other_id").alias("earlier_id"))
-        .where(F.col("words") >= least_words)
-    )
+    matches = links(source.mapInArrow(suffixes, ROW))
+    sides = F.explode(F.array(F.struct(F.col("id").alias("doc"), "place"), F.struct(F.col("other_id").alias("doc"), F.col("other_place").alias("place"))))
+    by_doc = matches.select(sides.alias("side")).groupBy("side.doc").agg(F.collect_set("side.place").alias("places"))
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def items() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for part in slices(batch):
+                    w = split(texts(part["text"]))
+                    places = part["places"]
+                    asked = places.flatten().to_numpy() + np.repeat(w.first[:-1], places.value_lengths().to_numpy())
+                    start = _runs_around(w, asked, prefix, least_words)
+                    text = np.searchsorted(w.first, start, "right") - 1
+                    yield runs_hash(w.hashes, start, start + least_words).view(np.int64), part["doc_id"].to_numpy()[text], start - w.first[text]
 
-def _reach(source: DataFrame, spans: DataFrame, prefix: int) -> DataFrame:
-    """How many words more each span and its partner agree on, before and after."""
-    reach = _WINDOW - 1
+        return pre_linked(items())
 
-    def ask(side: str, own: bool, doc: str, place: str) -> F.Column:
-        return F.struct(F.lit(side).alias("side"), F.lit(own).alias("own"), F.col(doc).alias("doc"), F.col(place).alias("place"))
+    again = links(source.join(by_doc, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "places").mapInArrow(runs, ROW))
+    starts = again.groupBy("id", "place").agg(F.min("other_id").alias("earlier_id"))
+    span = F.col("place") - F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    return (
+        starts.withColumn("span", span).groupBy("id", "span")
+        .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + least_words).alias("words"), F.min("earlier_id").alias("earlier_id"))
+        .select(F.col("id").alias("doc_id"), "start", "words", "earlier_id")
+    )
 
-    asked = spans.select("id", "span", F.explode(F.array(
-        ask("before", True, "id", "left.place"), ask("before", False, "left.other.other_id", "left.other.other_place"),
-        ask("after", True, "id", "right.place"), ask("after", False, "right.other.other_id", "right.other.other_place"),
-    )).alias("ask")).select("id", "span", "ask.*")
-    by_doc = asked.groupBy("doc").agg(F.collect_list(F.struct("id", "span", "side", "own", "place")).alias("asks"))
 
-    def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                w = split(texts(part["text"]))
-                rows = []
-                for k, asks in enumerate(part["asks"].to_pylist()):
-                    first, last = w.first[k], w.first[k + 1]
-                    for a in asks:
-                        at = first + a["place"]
-                        words = w.hashes[max(first, at - reach) : at][::-1] if a["side"] == "before" else w.hashes[at + prefix : min(last, at + prefix + reach)]
-                        rows.append((a["id"], a["span"], a["side"], a["own"], np.ascontiguousarray(words).view(np.int64)))
-                if rows:
-                    kinds = [pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.int64())]
-                    names = ["id", "span", "side", "own", "words"]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    around = source.join(by_doc, F.col("doc_id") == F.col("doc")).select("text", "asks").mapInArrow(context, "id long, span long, side string, own boolean, words array<long>")
-    pairs = around.groupBy("id", "span", "side").agg(*[F.max(F.when(F.col("own") == own, F.col("words"))).alias(name) for own, name in ((True, "a"), (False, "b"))])
-    equal = F.zip_with("a", "b", lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(equal, False)
-    length = F.when(differs > 0, differs - 1).otherwise(F.size(equal))
-    return pairs.groupBy("id", "span").agg(*[F.max(F.when(F.col("side") == side, length)).alias(side) for side in ("before", "after")])
+def _runs_around(w: Words, asked: np.ndarray, prefix: int, size: int) -> np.ndarray:
+    """First words of all runs of ``size`` words that hold a kept suffix's prefix, for suffixes that begin like one at ``asked``."""
+    at, key = kept_suffixes(w, prefix)
+    text = np.searchsorted(w.first, at, "right") - 1
+    own = mix(key + text.astype(np.uint64))  # a text can have the same words in several places
+    at = at[np.isin(own, own[np.isin(at, asked)])]
+    text = np.searchsorted(w.first, at, "right") - 1
+    start = at[:, None] - np.arange(_WINDOW)
+    inside = (start >= w.first[text][:, None]) & (start + size <= w.first[text + 1][:, None])
+    return np.unique(start[inside])
 
 
 def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:

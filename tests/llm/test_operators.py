@@ -95,14 +95,23 @@ def test_repeated_passages_cover_shared_words_only(documents):
             if seen.setdefault(run, i) != i:
                 want[i].update(range(k, k + 50))
     assert got.keys() == want.keys()
-    for i in want:  # an end falls short where the neighbour it was compared with differs before the first copy does
-        assert got[i] <= want[i] and len(want[i] - got[i]) < 16
+    assert got == want
     rest = {r.doc_id: r.text for r in passages.without_repeats(documents, passages.repeated(documents)).collect()}
     for i, t in enumerate(texts()):
         left = [w for k, w in enumerate(WORD.findall(t or "")) if k not in got[i]]
         assert WORD.findall(rest[i] or "") == left if i in rest else not left and got[i]
 
 
+def test_passage_is_found_behind_a_document_with_part_of_it(spark):
+    rng, rows = random.Random(5), []
+    for i in range(0, 90, 3):
+        shared = prose(rng, 50)
+        part = " ".join(shared.split()[7:45])
+        rows += [(i + k, f"{prose(rng, 30)} {x} {prose(rng, 30)}") for k, x in enumerate([shared, part, shared])]
+    got = {(r.doc_id, r.start, r.words, r.earlier_id) for r in passages.repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(i + 2, 30, 50, i) for i in range(0, 90, 3)}
+
+
 def test_mix_comes_near_its_targets(documents):
     rows = mixing.mixed(documents).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts())}
