@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import articles, compression, jaccard, line_rules, mixing, neighbours, packing, passages, toxicity
+from clickflow.llm import articles, compression, exact_copies, jaccard, line_rules, mixing, neighbours, packing, passages, toxicity, whitening
 from clickflow.llm.tables import read, stored
 
 
@@ -72,3 +72,17 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of every document, and whether the rules keep what its frequent lines leave."""
     return line_rules.with_line_verdict(read(spark, base_dir, "documents")).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's first four whitened coordinates, and how well the whitening holds."""
+    vectors = whitening.on_grid(read(spark, base_dir, "embeddings"))
+    models = whitening.fitted(vectors)
+    error = F.lit(whitening.identity_error(vectors, models)).cast("double")
+    return whitening.whitened(vectors, models).withColumn("identity_error", error)
+
+
+def exact_copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the one with the same text that stays in its place."""
+    found = exact_copies.copies(spark, f"{base_dir.rstrip('/')}/documents.parquet")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
