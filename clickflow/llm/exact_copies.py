@@ -20,8 +20,12 @@ from clickflow.llm.tables import stored
 from clickflow.storage import run_dir
 from clickflow.streaming.runner import Trigger, run, start
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_ON_DISK = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Stores would each set aside megabytes of disk before their first entry.
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
 #: A group's documents are matched with it in this many parts, so that a huge group is spread over tasks.
 PARTS = 256
 
@@ -46,18 +50,23 @@ def remembered(spark: SparkSession, path: str, memory: str, fingerprint: Callabl
     # A pattern lets the file source watch a table that is a single file.
     files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     state = _sightings(files, fingerprint).groupBy("digest").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _ON_DISK}
+    _configure(spark, _ON_DISK)
     try:
         backlog = Trigger.backlog()
         run(start(state, memory, backlog, output_mode="update", sink=lambda writer: writer.format("noop")), backlog)
         entries = spark.read.format("statestore").load(memory)
+        return stored(entries.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("size")), "seen_texts")
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_PROVIDER, before)
-    return entries.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("size"))
+            spark.conf.set(name, value)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,7 +83,7 @@ def copies(spark: SparkSession, path: str, memory: str | None = None, fingerprin
     and ``text`` are read, so other columns may have any name.  With a ``memory`` of
     earlier runs, sizes and ``keep_id`` also count the documents of those.
     """
-    seen = remembered(spark, path, memory or run_dir(spark, "seen_texts"), fingerprint)
+    seen = remembered(spark, path, memory or run_dir(spark, "text_memory"), fingerprint)
     texts = _sightings(spark.read.parquet(path), fingerprint).withColumn("part", F.pmod(F.hash("at.file", "at.row"), F.lit(PARTS)))
     rows = stored(texts.drop("text"), "text_digests")
     different = texts.groupBy("digest", "text").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
