@@ -25,8 +25,6 @@ Arrival batches and the watermark
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,67 +118,26 @@ def arrival_batch(batch_ms: int) -> Column:
     return F.floor(F.unix_millis("arrival_ts") / F.lit(batch_ms)).cast("long")
 
 
-@dataclass(frozen=True)
-class WatermarkSeed:
-    """Event-time progress carried from earlier micro-batches of a stream.
+def partition_progress(stamped: DataFrame, batch_ms: int, before: DataFrame) -> DataFrame:
+    """``src_part, carry_ms, read_batch`` of each source partition read so far.
 
-    ``last_batch`` is the newest arrival batch seen so far; ``before_last`` the
-    largest event time of batches before it and ``at_last`` of that batch
-    itself (rows of one arrival batch may span two micro-batches).
+    ``carry_ms`` is its last own time, ``read_batch`` the arrival batch that it was read
+    up to.  ``before`` is what earlier micro-batches left.
     """
-
-    last_batch: int
-    before_last: int | None
-    at_last: int | None
-
-    def base_for(self, batch: Column) -> Column:
-        before = F.lit(self.before_last).cast("long")
-        through = F.greatest(before, F.lit(self.at_last).cast("long"))
-        return F.when(batch > F.lit(self.last_batch), through).otherwise(before)
-
-
-def advance_seed(stamped: DataFrame, batch_ms: int, seed: WatermarkSeed | None) -> WatermarkSeed | None:
-    """The seed after ``stamped`` (rows of one micro-batch) has been processed."""
-    b = arrival_batch(batch_ms)
-    newest = stamped.agg(F.max(b).alias("b")).first()["b"]
-    if newest is None:
-        return seed
-    if seed is not None and seed.last_batch > newest:
-        newest = seed.last_batch
-    row = stamped.agg(
-        F.max(F.when(b < F.lit(newest), F.col("event_ms"))).alias("before"),
-        F.max(F.when(b == F.lit(newest), F.col("event_ms"))).alias("at"),
-    ).first()
-
-    def top(*xs):
-        vals = [x for x in xs if x is not None]
-        return max(vals) if vals else None
-
-    if seed is None:
-        return WatermarkSeed(newest, row["before"], row["at"])
-    if newest > seed.last_batch:
-        return WatermarkSeed(newest, top(seed.before_last, seed.at_last, row["before"]), row["at"])
-    return WatermarkSeed(newest, top(seed.before_last, row["before"]), top(seed.at_last, row["at"]))
-
-
-def partition_carry(stamped: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """``src_part, carry_ms``: the last own time of each source partition so far."""
-    last = stamped.where(F.col("own_ms").isNotNull()).groupBy("src_part").agg(
-        F.max_by("own_ms", "seq").alias("carry_ms")
+    read = stamped.groupBy("src_part").agg(
+        F.max_by("own_ms", F.when(F.col("own_ms").isNotNull(), F.col("seq"))).alias("_carry"), F.max(arrival_batch(batch_ms)).alias("_batch")
     )
-    if initial is None:
-        return last
-    return initial.join(last.withColumnRenamed("carry_ms", "_new"), "src_part", "full_outer").select(
-        "src_part", F.coalesce("_new", "carry_ms").alias("carry_ms")
+    return before.join(read, "src_part", "full_outer").select(
+        "src_part", F.coalesce("_carry", "carry_ms").alias("carry_ms"), F.greatest("_batch", "read_batch").alias("read_batch")
     )
 
 
 def batch_watermark_base(
-    stamped: DataFrame, batch_ms: int, batch_block: int = DEFAULT_BATCH_BLOCK, seed: WatermarkSeed | None = None
+    stamped: DataFrame, batch_ms: int, batch_block: int = DEFAULT_BATCH_BLOCK, reached_ms: int | None = None
 ) -> DataFrame:
     """Per arrival batch: ``_batch`` and ``wm_base``, the largest event time of earlier batches.
 
-    ``seed`` carries the progress of earlier micro-batches of a stream.
+    ``reached_ms`` is the largest event time before the first of them, if any.
     ``wm_base`` is null for a batch with nothing before it.
     """
     # Every arrival batch, with the largest event time among its rows (null if none).
@@ -195,7 +152,5 @@ def batch_watermark_base(
     base = per_batch.withColumn("_prior_in", F.max("_bmax").over(earlier_in_block)).join(
         F.broadcast(blocks), "_bblk", "left"
     )
-    wm = F.greatest(F.col("_prior_in"), F.col("_prior_blocks"))
-    if seed is not None:
-        wm = F.greatest(wm, seed.base_for(F.col("_batch")))
+    wm = F.greatest(F.col("_prior_in"), F.col("_prior_blocks"), F.lit(reached_ms).cast("long"))
     return base.select("_batch", wm.alias("wm_base"))

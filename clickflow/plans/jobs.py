@@ -97,11 +97,17 @@ def job_click_pv(
     batch_ms: int = 200,
     trigger: Trigger | None = None,
     console: bool = True,
+    source_partitions: int = 0,
     **source,
 ) -> DataFrame:
-    """Event-time click counts per user upserted into the count table, newest window winning."""
+    """Event-time click counts per user upserted into the count table, newest window winning.
+
+    ``source_partitions`` tells how many partitions the topic has.  Give it where the
+    first micro-batch may bring rows of only some: counts wait for the others.
+    """
     dirs = JobDirs.of(spark, "job_click_pv", job_dir, source.get("brokers"))
-    job = ClickCountJob(spark, dirs, read_table(spark, base_dir, "click_pv"), window_ms, delay_ms, batch_ms, console=console)
+    initial = read_table(spark, base_dir, "click_pv")
+    job = ClickCountJob(spark, dirs, initial, window_ms, delay_ms, batch_ms, console=console, source_partitions=source_partitions)
     stream = TopicStream(topic, base_dir=base_dir, **source).open(spark)
     _drain(spark, stream, dirs, job.handle, trigger or Trigger.backlog())
     return job.result()

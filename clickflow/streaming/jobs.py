@@ -18,21 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.clock import from_ms, local_date
+from clickflow.functions.conversions import STORE_TYPES
 from clickflow.functions.records import action_stat_text, changelog_text, join_result_text, user_action_text
 from clickflow.operators import filters, parsing
 from clickflow.operators.conform import TargetColumn, conform, key_columns, split_keyed_inserts
-from clickflow.operators.event_time import (
-    WatermarkSeed,
-    advance_seed,
-    bad_time_rejects,
-    fill_event_time,
-    partition_carry,
-    with_own_time,
-)
+from clickflow.operators.event_time import arrival_batch, bad_time_rejects, fill_event_time, partition_progress, with_own_time
 from clickflow.operators.joins import JOIN_COLUMNS
 from clickflow.operators.windows import is_counted, is_late, with_lateness
 from clickflow.schemas import RAW_COLUMNS, RAW_TOPIC
 from clickflow.sinks import files
+from clickflow.sinks.batches import BatchTable, ServingTable
 from clickflow.sinks.serving import (
     CELL_KEYS,
     CELL_STORE,
@@ -42,20 +37,26 @@ from clickflow.sinks.serving import (
     newest_window_per_user,
     newest_windows,
 )
-from clickflow.sinks.versioned import AppendLog, ChangeStore, StateTable
 from clickflow.sources.topics import widen
 from clickflow.storage import run_dir
 
 REJECTS = T.StructType(RAW_TOPIC.fields + [T.StructField("reject_reason", T.StringType())])
-CARRY = T.StructType([T.StructField("src_part", T.IntegerType()), T.StructField("carry_ms", T.LongType())])
-SEED = T.StructType(
+PROGRESS = T.StructType(
     [
-        T.StructField("last_batch", T.LongType()),
-        T.StructField("before_last", T.LongType()),
-        T.StructField("at_last", T.LongType()),
+        T.StructField("src_part", T.IntegerType()),
+        T.StructField("carry_ms", T.LongType()),
+        T.StructField("read_batch", T.LongType()),
+        T.StructField("reached_ms", T.LongType()),
+    ]
+)
+WAITING = T.StructType(
+    [
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("event_ms", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("counted", T.BooleanType()),
     ]
 )
-
 CHANGELOG = T.StructType([T.StructField("is_add", T.BooleanType())] + [T.StructField(c, T.StringType()) for c in JOIN_COLUMNS])
 
 
@@ -115,9 +116,15 @@ class JobDirs:
 class ClickCountJob:
     """Event-time click counts per user, upserted into the count table.
 
-    Per micro-batch: stamp event time (carrying each partition's last time),
-    set rejects aside, drop rows whose window had closed in their arrival
-    batch, count per user and window, and upsert each user's newest window.
+    Per micro-batch: stamp event time (carrying each partition's last time), set
+    rejects aside, and let the rows wait until every source partition was read past
+    their arrival batch.  Rows so released come in arrival order, however far one
+    partition is read ahead of another.  Of those, drop the ones whose window had
+    closed, count per user and window, and upsert each user's newest window.
+
+    ``source_partitions`` is the number of the topic's partitions; without it, rows
+    wait for those that were read at all.  Rows that still wait count in ``result``
+    as if nothing came before them any more.  They hold no message text.
     """
 
     def __init__(
@@ -130,54 +137,60 @@ class ClickCountJob:
         batch_ms: int = 200,
         console: bool = True,
         stop: PlannedStop | None = None,
+        source_partitions: int = 0,
     ):
         self.spark, self.dirs = spark, dirs
         self.window_ms, self.delay_ms, self.batch_ms = window_ms, delay_ms, batch_ms
-        self.console, self.stop = console, stop
-        self.store = ChangeStore(spark, dirs.store("click_pv"), COUNT_STORE, ["userid"], newest_windows)
-        self.carry = StateTable(spark, dirs.store("state_carry"), CARRY)
-        self.seed = StateTable(spark, dirs.store("state_seed"), SEED)
-        self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
+        self.console, self.stop, self.source_partitions = console, stop, source_partitions
+        self.store = ServingTable(spark, dirs.store("click_pv"), COUNT_STORE, ["userid"], newest_windows)
+        self.progress = BatchTable(spark, dirs.store("progress"), PROGRESS)
+        self.waiting = BatchTable(spark, dirs.store("waiting"), WAITING)
+        self.rejects = BatchTable(spark, dirs.store("rejects"), REJECTS)
         base = None if initial is None else initial.select("userid", "cnt", F.lit(None).cast("long").alias("window_ms"))
         self.store.initialize(base)
 
-    def _seed_before(self, batch_id: int) -> WatermarkSeed | None:
-        row = self.seed.before(batch_id).first()
-        return None if row is None else WatermarkSeed(row["last_batch"], row["before_last"], row["at_last"])
+    def _counts(self, rows: DataFrame, reached_ms: int | None) -> DataFrame:
+        """Clicks per user and window of rows in arrival order, after those that reached ``reached_ms``."""
+        kept = with_lateness(rows, self.window_ms, self.batch_ms, reached_ms).where(~is_late(self.delay_ms))
+        return kept.groupBy(F.col("window_start_ms").alias("window_ms"), "user_id").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def _print(self, counts: DataFrame) -> None:
+        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         df = widen(self.spark, df)
-        carry = self.carry.before(batch_id)
-        seed = self._seed_before(batch_id)
-        # The stamped rows feed rejects, lateness, counts and the carried
-        # state; they are cached once.  Parsing twice inside the fill costs
-        # less than caching the parsed rows as well.
+        before = self.progress.left_by(batch_id - 1).persist()
+        # The stamped rows feed rejects, waiting rows and progress; they are cached once.
         timed = with_own_time(parsing.annotate_actions(df)).withColumn("counted", is_counted())
-        stamped = fill_event_time(timed, initial=carry).persist()
+        stamped = fill_event_time(timed, initial=before).persist()
         rejects = stamped.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
-        rejects = rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull())))
-        self.rejects.write(batch_id, rejects)
-
-        rows = with_lateness(stamped, self.window_ms, self.batch_ms, seed)
-        counts = (
-            rows.where(~is_late(self.delay_ms))
-            .groupBy(F.col("window_start_ms").alias("window_ms"), "user_id")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .persist()
-        )
-        _console(counts.select(action_stat_text(F.col("user_id"), F.col("cnt")).alias("text")), self.console)
+        self.rejects.write(batch_id, rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull()))))
+
+        progress = partition_progress(stamped, self.batch_ms, before.drop("reached_ms")).persist()
+        read = progress.agg(F.count(F.lit(1)).alias("partitions"), F.min("read_batch").alias("through")).first()
+        all_read = read["partitions"] >= max(self.source_partitions, 1)
+        released = (arrival_batch(self.batch_ms) < F.lit(read["through"])) if all_read else F.lit(False)
+        rows = self.waiting.left_by(batch_id - 1).unionByName(stamped.select(*WAITING.names)).persist()
+        self.waiting.write(batch_id, rows.where(~released))
+        ready = rows.where(released)
+        reached = before.agg(F.max("reached_ms")).first()[0]
+        counts = self._counts(ready, reached).persist()
+        self._print(counts)
         self.store.write(batch_id, newest_window_per_user(counts))
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        self.carry.write(batch_id, partition_carry(stamped, carry))
-        nxt = advance_seed(stamped, self.batch_ms, seed)
-        seed_rows = [] if nxt is None else [(nxt.last_batch, nxt.before_last, nxt.at_last)]
-        self.seed.write(batch_id, self.spark.createDataFrame(seed_rows, SEED))
-        for d in (counts, stamped):
+        reached_now = ready.agg(F.greatest(F.max("event_ms"), F.lit(reached).cast("long"))).first()[0]
+        self.progress.write(batch_id, progress.withColumn("reached_ms", F.lit(reached_now).cast("long")))
+        for d in (counts, rows, progress, stamped, before):
             d.unpersist()
 
     def result(self) -> DataFrame:
-        return self.store.current().select("userid", "cnt")
+        """The count table; what still waits is counted, and printed, as well."""
+        newest = self.progress.newest()
+        reached = self.progress.left_by(newest).agg(F.max("reached_ms")).first()[0]
+        counts = self._counts(self.waiting.left_by(newest), reached)
+        self._print(counts)
+        return self.store.current(pending=newest_window_per_user(counts)).select("userid", "cnt")
 
 
 # --------------------------------------------------------------------------
@@ -191,8 +204,8 @@ class ClickCacheJob:
     def __init__(self, spark, dirs: JobDirs, window_ms: int = 5000, console: bool = True, stop: PlannedStop | None = None):
         self.spark, self.dirs, self.window_ms = spark, dirs, window_ms
         self.console, self.stop = console, stop
-        self.store = ChangeStore(spark, dirs.store("cache"), COUNT_STORE, ["userid"], newest_windows)
-        self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
+        self.store = ServingTable(spark, dirs.store("cache"), COUNT_STORE, ["userid"], newest_windows)
+        self.rejects = BatchTable(spark, dirs.store("rejects"), REJECTS)
         self.store.initialize(None)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
@@ -234,8 +247,8 @@ class LastActionJob:
     ):
         self.spark, self.dirs, self.terms = spark, dirs, list(terms)
         self.console, self.stop = console, stop
-        self.store = ChangeStore(spark, dirs.store("user_action"), CELL_STORE, CELL_KEYS, newest_cells)
-        self.rejects = AppendLog(spark, dirs.store("rejects"), REJECTS)
+        self.store = ServingTable(spark, dirs.store("user_action"), CELL_STORE, CELL_KEYS, newest_cells)
+        self.rejects = BatchTable(spark, dirs.store("rejects"), REJECTS)
         base = None
         if initial is not None:
             base = initial.select(
@@ -328,8 +341,17 @@ def windowed_pairs(clicks: DataFrame, assignments: DataFrame, window_ms: int, de
     )
 
 
+_BUCKET = "key_bucket"
+#: Folders that a fact table's keys are dealt into.  It is part of the table: keep it for the life of a ``job_dir``.
+KEY_BUCKETS = 64
+
+
 class FactInsertJob:
-    """Attribution pairs conformed to the fact table and inserted, first row winning."""
+    """Attribution pairs conformed to the fact table and inserted, first row winning.
+
+    The table lies in folders by a hash of its keys, and a micro-batch looks up its keys
+    in their own folders only.
+    """
 
     def __init__(
         self,
@@ -341,13 +363,21 @@ class FactInsertJob:
     ):
         self.spark, self.dirs, self.target, self.stop = spark, dirs, target, stop
         self.keys = key_columns(target)
-        from clickflow.functions.conversions import STORE_TYPES
-
         self.schema = T.StructType([T.StructField(c.name, STORE_TYPES[c.type_name.upper()]) for c in target])
-        self.store = ChangeStore(spark, dirs.store("facts"), self.schema)
-        self.store.initialize(initial)
+        bucketed = T.StructType([*self.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+        self.store = ServingTable(spark, dirs.store("facts"), bucketed, by=[_BUCKET])
+        self.store.initialize(None if initial is None else self._bucketed(initial.select(*self.schema.names)))
         refused = T.StructType([*self.schema.fields, T.StructField("reject_reason", T.StringType())])
-        self.rejects = AppendLog(spark, dirs.store("rejects"), refused)
+        self.rejects = BatchTable(spark, dirs.store("rejects"), refused)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket, one task for each, so that a batch adds one file to a folder."""
+        return rows.withColumn(_BUCKET, F.pmod(F.hash(*self.keys), F.lit(KEY_BUCKETS))).repartition(_BUCKET)
+
+    def stored_keys(self, candidates: DataFrame, batch_id: int) -> DataFrame:
+        """Keys stored before ``batch_id`` in the buckets that ``candidates`` touch."""
+        touched = [row[0] for row in candidates.select(F.pmod(F.hash(*self.keys), F.lit(KEY_BUCKETS))).distinct().collect()]
+        return self.store.current(before=batch_id).where(F.col(_BUCKET).isin(touched)).select(*self.keys)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         candidates = conform(df.select(*JOIN_COLUMNS), self.target).persist()
@@ -355,15 +385,15 @@ class FactInsertJob:
             # A batch that only advanced the watermark inserts nothing.
             candidates.unpersist()
             return
-        fresh, refused = split_keyed_inserts(candidates, self.store.current(before=batch_id).select(*self.keys), self.keys)
+        fresh, refused = split_keyed_inserts(candidates, self.stored_keys(candidates, batch_id), self.keys)
         self.rejects.write(batch_id, refused)
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        self.store.write(batch_id, fresh)
+        self.store.write(batch_id, self._bucketed(fresh))
         candidates.unpersist()
 
     def result(self) -> DataFrame:
-        return self.store.current()
+        return self.store.current().drop(_BUCKET)
 
 
 def daily_folder_rows(pairs: DataFrame, zone: str) -> DataFrame:
@@ -376,7 +406,7 @@ class ChangelogJob:
 
     def __init__(self, spark, dirs: JobDirs, console: bool = True):
         self.spark, self.dirs, self.console = spark, dirs, console
-        self.log = AppendLog(spark, dirs.store("changelog"), CHANGELOG)
+        self.log = BatchTable(spark, dirs.store("changelog"), CHANGELOG)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         changes = df.persist()
@@ -389,7 +419,7 @@ class ChangelogJob:
         changes.unpersist()
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.log.read().drop("batch_id")
 
 
 __all__ = [

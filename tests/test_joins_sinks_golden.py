@@ -11,7 +11,7 @@ from clickflow.operators.changelog import running_count_changelog
 from clickflow.operators.conform import TargetColumn, conform, split_keyed_inserts
 from clickflow.operators.joins import history_join, window_join
 from clickflow.sinks.serving import CELL_KEYS, CELL_STORE, COUNT_STORE, latest_actions, newest_cells, newest_windows
-from clickflow.sinks.versioned import ChangeStore
+from clickflow.sinks.batches import ServingTable
 
 
 # Users, articles and experiments here are made up for the tests.
@@ -91,7 +91,7 @@ def test_keyed_insert_first_wins(spark):
 
 
 def test_newest_window_wins_and_replay_is_idempotent(spark):
-    store = ChangeStore(spark, tempfile.mkdtemp(prefix="counts-"), COUNT_STORE, ["userid"], newest_windows, era_batches=2)
+    store = ServingTable(spark, tempfile.mkdtemp(prefix="counts-"), COUNT_STORE, ["userid"], newest_windows)
     store.initialize(spark.createDataFrame([("u", None, None), ("old", 9, None)], COUNT_STORE))
 
     def write(batch_id, cnt, window_ms):
@@ -112,7 +112,7 @@ def test_last_action_cell_never_regresses(spark):
         [("u1", "a1", "AppClick", 0, 1, ts(1000)), ("u1", "a2", "AppClick", 0, 2, ts(2000))],
         "user_id string, article_id string, action string, src_part int, seq long, arrival_ts timestamp",
     )
-    store = ChangeStore(spark, tempfile.mkdtemp(prefix="cells-"), CELL_STORE, CELL_KEYS, newest_cells)
+    store = ServingTable(spark, tempfile.mkdtemp(prefix="cells-"), CELL_STORE, CELL_KEYS, newest_cells)
     store.initialize(None)
     for batch_id, some in enumerate([acts, acts.where("seq = 1")]):
         store.write(batch_id, latest_actions(some))

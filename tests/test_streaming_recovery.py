@@ -80,3 +80,26 @@ def test_attribution_keeps_pairs_of_a_partition_read_an_hour_late(spark, data_ro
             spark.createDataFrame([(text % user, part, 0, at)], RAW_TOPIC).write.mode("append").parquet(f"{source}/{topic}.parquet")
         facts = jobs.job_attribution(spark, source, job_dir=f"{source}/job")
         assert {r.userid for r in facts.where("exp_name = 'late'").collect()} == set(range(1, part + 2))
+
+
+@pytest.mark.parametrize("told", [True, False])
+def test_click_counts_of_a_partition_read_an_hour_ahead(spark, data_root, told):
+    """Made-up messages: partition 0 is read to its end before partition 1, or but for one row of it."""
+    source = tempfile.mkdtemp(prefix="ahead-")
+    os.symlink(f"{data_root}/sf0.001/click_pv.parquet", f"{source}/click_pv.parquet")
+    text = '{"project": "newsearn", "content": {"event": "AppClick", "time": %d, "properties": {"userId": "p%d-%d", "article_id": "7"}}}'
+    begin = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def row(part, second):
+        at = begin + dt.timedelta(seconds=second)
+        # Every seventh message is late: its window closed a minute before.
+        time = at - dt.timedelta(seconds=60 if second % 7 == 6 else 0)
+        return text % (time.timestamp() * 1000, part, second % 5), part, second, at
+
+    ahead, behind = [row(0, s) for s in range(0, 3600, 60)], [row(1, s) for s in range(30, 3600, 60)]
+    parts = [ahead, behind[:20], behind[20:]] if told else [ahead + behind[:1], behind[1:20], behind[20:]]
+    for rows in parts:
+        spark.createDataFrame(rows, RAW_TOPIC).write.mode("append").parquet(f"{source}/action_log.parquet")
+        got = spark_rows(jobs.job_click_pv(spark, source, job_dir=f"{source}/job", console=False, source_partitions=2 if told else 0))
+    want = duckdb_rows(sql.CLICK_PV_AFTER_JOB.replace("action_log", f"read_parquet('{source}/action_log.parquet/*.parquet')"), f"{data_root}/sf0.001")
+    assert got == want, diff(got, want)
