@@ -119,16 +119,17 @@ def arrival_batch(batch_ms: int) -> Column:
 
 
 def partition_progress(stamped: DataFrame, batch_ms: int, before: DataFrame) -> DataFrame:
-    """``src_part, carry_ms, read_batch`` of each source partition read so far.
+    """``src_part, carry_seq, carry_ms, read_batch`` of each source partition read so far.
 
-    ``carry_ms`` is its last own time, ``read_batch`` the arrival batch that it was read
-    up to.  ``before`` is what earlier micro-batches left.
+    ``carry_ms`` is its last own time, that of offset ``carry_seq``; offsets that are
+    delivered again don't set it back.  ``read_batch`` is the arrival batch that the
+    partition was read up to.  ``before`` is what earlier micro-batches left.
     """
-    read = stamped.groupBy("src_part").agg(
-        F.max_by("own_ms", F.when(F.col("own_ms").isNotNull(), F.col("seq"))).alias("_carry"), F.max(arrival_batch(batch_ms)).alias("_batch")
-    )
-    return before.join(read, "src_part", "full_outer").select(
-        "src_part", F.coalesce("_carry", "carry_ms").alias("carry_ms"), F.greatest("_batch", "read_batch").alias("read_batch")
+    own = F.max(F.when(F.col("own_ms").isNotNull(), F.struct(F.col("seq").alias("carry_seq"), F.col("own_ms").alias("carry_ms"))))
+    read = stamped.groupBy("src_part").agg(own.alias("_own"), F.max(arrival_batch(batch_ms)).alias("_batch"))
+    last = F.greatest("_own", F.struct("carry_seq", "carry_ms"))
+    return before.join(read, "src_part", "full_outer").select("src_part", last.alias("_last"), F.greatest("_batch", "read_batch").alias("read_batch")).select(
+        "src_part", "_last.carry_seq", "_last.carry_ms", "read_batch"
     )
 
 

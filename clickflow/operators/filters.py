@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLICK = "AppClick"
+VIEW = "AppView"
 PROJECT = "newsearn"
 CONTENT_RECOMMENDATION = "内容推荐"  # the "content recommendation" experiment domain
 DEFAULT_RAW_TERMS = (PROJECT, CLICK)

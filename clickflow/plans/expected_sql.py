@@ -376,3 +376,98 @@ SELECT name, sex, age FROM roster WHERE name = 'Cael'"""
 
 ROSTER_NAMED_CRIS = """
 SELECT name, sex, age FROM roster WHERE name = 'Cris'"""
+
+USER_VISITS = "WITH" + _ACTIONS + _TIMED + """
+, marked AS (
+  SELECT *, user_id IS NOT NULL AND article_id IS NOT NULL AND coalesce(action = 'AppClick', false) AS is_click,
+         event_ms - lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms) AS pause_ms
+  FROM timed WHERE reject_reason IS NULL AND user_id IS NOT NULL AND event_ms IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause_ms IS NULL OR pause_ms > 1800000)
+              OVER (PARTITION BY user_id ORDER BY event_ms RANGE UNBOUNDED PRECEDING) AS visit
+  FROM marked
+)
+SELECT user_id, min(event_ms), max(event_ms), count(*), count(*) FILTER (WHERE is_click), count(DISTINCT article_id)
+FROM numbered GROUP BY user_id, visit"""
+
+_UNIQUE_CLICKS = _ACTIONS + _TIMED + """
+, unique_clicks AS (
+  SELECT DISTINCT ON (src_part, value) user_id, article_id, event_ms, src_part, seq, arrival_ts
+  FROM timed
+  WHERE reject_reason IS NULL AND user_id IS NOT NULL AND article_id IS NOT NULL AND action = 'AppClick'
+  ORDER BY src_part, value, seq
+)"""
+
+UNIQUE_CLICKS = "WITH" + _UNIQUE_CLICKS + """
+SELECT *, (arrival_ts + INTERVAL 8 HOUR)::DATE AS dt FROM unique_clicks"""
+
+NEXT_ARTICLES = "WITH" + _UNIQUE_CLICKS + """
+, steps AS (
+  SELECT user_id, article_id, lead(article_id) OVER later AS next_article_id, lead(event_ms) OVER later - event_ms AS pause_ms
+  FROM unique_clicks WHERE event_ms IS NOT NULL
+  WINDOW later AS (PARTITION BY user_id ORDER BY event_ms, arrival_ts, src_part, seq)
+), counted AS (
+  SELECT article_id, next_article_id, count(DISTINCT user_id) AS users
+  FROM steps WHERE next_article_id <> article_id AND pause_ms <= 1800000 GROUP BY ALL
+)
+SELECT article_id, row_number() OVER (PARTITION BY article_id ORDER BY users DESC, next_article_id) AS rank, next_article_id, users
+FROM counted QUALIFY rank <= 10"""
+
+USER_RETENTION = "WITH" + _ACTIONS + """
+, days AS (
+  SELECT DISTINCT user_id, (arrival_ts + INTERVAL 8 HOUR)::DATE AS day FROM clicks
+), cohorts AS (
+  SELECT user_id, min(day) AS first_day FROM days GROUP BY 1
+), sizes AS (
+  SELECT first_day, count(*) AS cohort_users FROM cohorts GROUP BY 1
+)
+SELECT first_day, day - first_day AS day_n, cohort_users, count(*) AS users, count(*) / cohort_users AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, cohort_users"""
+
+EXPERIMENT_CLICK_RATES = "WITH" + _ACTIONS + "," + _EXPERIMENTS + """
+, acted AS (
+  SELECT user_id, action, arrival_ts, (arrival_ts + INTERVAL 8 HOUR)::DATE AS dt
+  FROM accepted WHERE user_id IS NOT NULL AND article_id IS NOT NULL AND action IN ('AppClick', 'AppView')
+), newest AS (
+  SELECT user_id, arrival_ts, experiment_name FROM assignments WHERE user_id IS NOT NULL AND experiment_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, arrival_ts ORDER BY src_part DESC, seq DESC) = 1
+)
+SELECT dt, experiment_name, count(*) FILTER (WHERE action = 'AppView') AS views, count(*) FILTER (WHERE action = 'AppClick') AS clicks,
+       count(DISTINCT user_id), clicks / nullif(views, 0)
+FROM acted ASOF LEFT JOIN newest USING (user_id, arrival_ts) GROUP BY dt, experiment_name"""
+
+EXPERIMENT_CLICK_LIFT = "WITH" + _ACTIONS + "," + _EXPERIMENTS + """
+, given AS (
+  SELECT DISTINCT experiment_name, user_id, arrival_ts FROM assignments WHERE user_id IS NOT NULL AND experiment_name IS NOT NULL
+), numbered AS (
+  SELECT row_number() OVER () AS click, user_id, arrival_ts FROM clicks
+), met AS (
+  SELECT experiment_name, count(DISTINCT click) AS clicks FROM given g JOIN numbered c
+    ON g.user_id = c.user_id AND c.arrival_ts >= g.arrival_ts AND c.arrival_ts < g.arrival_ts + INTERVAL 24 HOUR
+  GROUP BY 1
+)
+SELECT experiment_name, count(DISTINCT user_id), coalesce(any_value(clicks), 0), coalesce(any_value(clicks), 0) / count(DISTINCT user_id)
+FROM given LEFT JOIN met USING (experiment_name) GROUP BY 1"""
+
+CLICKS_AROUND_HANDOVER = "WITH" + _ACTIONS + """
+, handover AS (
+  SELECT src_part, max(seq) AS last_seq FROM action_log WHERE arrival_ts < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY 1
+)
+SELECT user_id, count(*) FILTER (WHERE coalesce(seq <= last_seq, false)), count(*) FILTER (WHERE NOT coalesce(seq <= last_seq, false)), count(*)
+FROM clicks LEFT JOIN handover USING (src_part) GROUP BY 1"""
+
+# What Spark's watermark may count of each window, at least and at most: it moves between
+# micro-batches only, so it never lies beyond the times of the rows before a click.
+LIVE_COUNT_BOUNDS = "WITH" + _ACTIONS + _TIMED + _LATENESS + """
+, reached AS (
+  SELECT src_part, seq, arrival_ts, max(event_ms) OVER (ORDER BY arrival_ts, src_part, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms
+  FROM timed
+), first_reached AS (
+  SELECT src_part, seq, min(coalesce(before_ms, -1)) AS before_ms FROM reached GROUP BY ALL
+)
+SELECT epoch_ms(ws_ms), epoch_ms(ws_ms + 1000), user_id, count(*) FILTER (WHERE before_ms = -1 OR ws_ms + 1000 > before_ms - 1000) AS least,
+       count(*) AS most, count(*) FILTER (WHERE NOT late) AS by_rule
+FROM classified JOIN first_reached USING (src_part, seq) GROUP BY ws_ms, user_id"""
+
+RUNNING_COUNTS_TWICE = "WITH" + _ACTIONS + """
+SELECT user_id, count(*), count(*) FROM clicks GROUP BY 1"""

@@ -15,7 +15,7 @@ return the store after the last segment; it must equal an uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,12 @@ from clickflow.functions.clock import CHINA_ZONE, DAY_MS
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
 from clickflow.operators.joins import JOIN_COLUMNS
+from clickflow.operators.windows import running_counts
 from clickflow.sinks import files
+from clickflow.sinks.batches import BatchTable, ServingTable
+from clickflow.sinks.serving import latest_batch
 from clickflow.sources.tables import read_table, tuple_table
-from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC, read_topic, segment_ids, stage_segment
+from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC, read_topic, read_topic_kafka, segment_ids, stage_segment
 from clickflow.streaming.jobs import (
     ChangelogJob,
     ClickCacheJob,
@@ -44,6 +47,7 @@ from clickflow.streaming.jobs import (
 )
 from clickflow.streaming.runner import Trigger, run, start
 from clickflow.streaming.sources import TopicStream
+from clickflow.streaming.unique import UNIQUE, DeliveredClicks, first_seen
 
 RESUME_SEGMENT_MS = 6 * DAY_MS
 LAST_ACTION_INTERVAL = "5 seconds"
@@ -56,7 +60,7 @@ def _drain(spark, stream: DataFrame, dirs: JobDirs, handler, trigger: Trigger, o
     return run(start(stream, dirs.checkpoint, trigger, handler=handler, output_mode=output_mode), trigger)
 
 
-def _replay_in_segments(
+def replay_in_segments(
     spark: SparkSession, base_dir: str, topics: list[str], dirs: JobDirs, run_once: Callable[[str], None], segment_ms: int
 ) -> None:
     """Feed the topics segment by segment; after each segment restart the job.
@@ -125,10 +129,67 @@ def job_click_pv_resume(
         stream = TopicStream(ACTION_TOPIC, base_dir=staged).open(spark)
         _drain(spark, stream, dirs, job.handle, Trigger.backlog())
 
-    _replay_in_segments(spark, base_dir, [ACTION_TOPIC], dirs, once, segment_ms)
+    replay_in_segments(spark, base_dir, [ACTION_TOPIC], dirs, once, segment_ms)
     return job.result()
 
 
+def job_unique_clicks(
+    spark: SparkSession, base_dir: str, job_dir: str | None = None, topic: str = ACTION_TOPIC, trigger: Trigger | None = None, **source
+) -> DataFrame:
+    """Each click message once, in a table by China date, without replays and producer retries."""
+    dirs = JobDirs.of(spark, "job_unique_clicks", job_dir, source.get("brokers"))
+    delivered = DeliveredClicks(spark, dirs)
+    table = BatchTable(spark, dirs.store("unique_clicks"), UNIQUE, by=["dt"])
+    trigger = trigger or Trigger.backlog()
+    _drain(spark, TopicStream(topic, base_dir=base_dir, **source).open(spark), dirs, delivered.handle, trigger)
+    second = JobDirs(dirs.store("first_seen"))
+    _drain(spark, first_seen(delivered.stream()), second, lambda df, batch_id: table.write(batch_id, df), trigger, "update")
+    return table.read().select("user_id", "article_id", "event_ms", "src_part", "seq", "arrival_ts", "dt")
+
+
+HANDOVER = datetime(2026, 3, 9, tzinfo=timezone.utc)
+_OFFSETS = T.StructType([T.StructField("src_part", T.IntegerType()), T.StructField("last_seq", T.LongType())])
+_COUNTS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("cnt", T.LongType())])
+
+
+def job_history_handover(
+    spark: SparkSession,
+    base_dir: str,
+    job_dir: str | None = None,
+    topic: str = ACTION_TOPIC,
+    moment: datetime = HANDOVER,
+    trigger: Trigger | None = None,
+    **source,
+) -> DataFrame:
+    """Clicks per user: history up to ``moment`` in one batch, what comes after as a stream.
+
+    Each source partition is handed over at its last offset from before the moment.
+    Offsets and history are written once; started again on its ``job_dir``, the job
+    only goes on with the stream.
+    """
+    dirs = JobDirs.of(spark, "job_history_handover", job_dir, source.get("brokers"))
+    moment_ms = int(moment.timestamp() * 1000)
+    offsets = BatchTable(spark, dirs.store("handover"), _OFFSETS)
+    history = BatchTable(spark, dirs.store("history"), _COUNTS)
+    live = ServingTable(spark, dirs.store("live"), _COUNTS, ["user_id"], latest_batch(["user_id"]))
+    live.initialize(None)
+    brokers = source.get("brokers")
+    if history.newest() is None:
+        raw = read_topic_kafka(spark, brokers, topic, moment_ms) if brokers else read_topic(spark, base_dir, topic)
+        offsets.write(0, raw.where(F.unix_millis("arrival_ts") < moment_ms).groupBy("src_part").agg(F.max("seq").alias("last_seq")))
+        past = click_stream(raw).join(F.broadcast(offsets.left_by(0)), "src_part").where("seq <= last_seq")
+        history.write(0, running_counts(past))
+    stream = TopicStream(topic, base_dir=base_dir, starting_ms=moment_ms if brokers else None, **source).open(spark)
+    # One row per source partition.  A broker starts past these offsets anyway, files are read from their start.
+    after = click_stream(stream).join(F.broadcast(offsets.left_by(0)), "src_part", "left").where("last_seq is null or seq > last_seq")
+    _drain(spark, running_counts(after), dirs, lambda df, batch_id: live.write(batch_id, df), trigger or Trigger.backlog(), "update")
+    before, since = (F.coalesce(F.col(f"{side}.cnt"), F.lit(0)) for side in ("h", "l"))
+    both = history.left_by(0).alias("h").join(live.current().alias("l"), F.col("h.user_id") == F.col("l.user_id"), "full_outer")
+    return both.select(
+        F.coalesce("h.user_id", "l.user_id").alias("user_id"), before.alias("history_clicks"), since.alias("live_clicks"), (before + since).alias("cnt")
+    )
+
+
 def job_click_cache(
     spark: SparkSession,
     base_dir: str,
@@ -185,7 +246,7 @@ def job_last_action_resume(
         stream = TopicStream(ACTION_TOPIC, base_dir=staged).open(spark)
         _drain(spark, stream, dirs, job.handle, Trigger.backlog())
 
-    _replay_in_segments(spark, base_dir, [ACTION_TOPIC], dirs, once, segment_ms)
+    replay_in_segments(spark, base_dir, [ACTION_TOPIC], dirs, once, segment_ms)
     return job.result()
 
 
@@ -234,7 +295,7 @@ def job_attribution_resume(
         pairs = windowed_pairs(*_topics(spark, staged, TOPICS, {}), 10_000, PARTITION_LAG_MS)
         _drain(spark, pairs, dirs, job.handle, Trigger.backlog())
 
-    _replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
+    replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
     return job.result()
 
 
@@ -297,7 +358,7 @@ def job_attribution_daily_resume(
                 files.write_text(spark, marker, "during a write")
             raise
 
-    _replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
+    replay_in_segments(spark, base_dir, [ACTION_TOPIC, EXPERIMENT_TOPIC], dirs, once, segment_ms)
     return _read_daily(spark, dirs.store("daily"))
 
 
@@ -399,6 +460,8 @@ def job_roster_copy(spark: SparkSession, base_dir: str, name: str = "Cris", tabl
 __all__ = [
     "job_click_pv",
     "job_click_pv_resume",
+    "job_unique_clicks",
+    "job_history_handover",
     "job_click_cache",
     "job_last_action",
     "job_last_action_resume",

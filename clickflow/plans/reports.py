@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.operators import analytics, audit, experiments, parsing
-from clickflow.operators.event_time import with_own_time
+from clickflow.operators import analytics, audit, experiments, filters, parsing, timeline
+from clickflow.operators.event_time import stamp_event_time, with_own_time
 from clickflow.plans import inputs
 from clickflow.plans.tables import table_location
 from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC
@@ -90,3 +91,42 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per topic, reason and hour of arrival."""
     timed = with_own_time(parsing.annotate_actions(inputs.actions_raw(spark, base_dir)))
     return audit.reject_summary(timed, parsing.reject_experiments(inputs.experiments_raw(spark, base_dir)))
+
+
+def experiment_click_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per assigned user of each experiment within a day of assignment."""
+    return experiments.click_lift(inputs.clicks(spark, base_dir), inputs.assignments(spark, base_dir))
+
+
+def experiment_click_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click rate per day and experiment, by the experiment each user was in at that moment."""
+    named = F.col("user_id").isNotNull() & F.col("article_id").isNotNull()
+    actions = inputs.actions(spark, base_dir).where(named & F.col("action").isin(filters.CLICK, filters.VIEW))
+    return experiments.click_rates(actions.withColumn("is_click", filters.is_valid_click()), inputs.assignments(spark, base_dir))
+
+
+def user_visits(spark: SparkSession, base_dir: str, gap_ms: int = timeline.VISIT_GAP_MS) -> DataFrame:
+    """Each user's visits, separated by half an hour without any action."""
+    click = F.coalesce(filters.is_valid_click(), F.lit(False)).alias("is_click")
+    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir), "user_id", "article_id", click, "reject_reason")
+    found = timeline.visits(stamped.where("reject_reason is null"), gap_ms)
+    return found.select("user_id", "start_ms", "end_ms", "actions", "clicks", "articles")
+
+
+def unique_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks with event time, each message once however often it was delivered."""
+    click = F.coalesce(filters.is_valid_click() & F.col("reject_reason").isNull(), F.lit(False))
+    digest = F.when(click, timeline.message_digest()).alias("digest")
+    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir), "user_id", "article_id", digest)
+    clicks = stamped.where("digest is not null")
+    return timeline.first_deliveries(clicks.select("src_part", "digest", "seq", "arrival_ts", "user_id", "article_id", "event_ms"))
+
+
+def next_articles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The articles that most users click right after each article."""
+    return timeline.next_articles(unique_clicks(spark, base_dir), k)
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each day's new clicking users that click again on later days."""
+    return timeline.retention(inputs.clicks(spark, base_dir))

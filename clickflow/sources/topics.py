@@ -71,6 +71,7 @@ def stream_topic_kafka(
     group_id: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    starting_ms: int | None = None,
 ) -> DataFrame:
     """One broker topic read as a stream, projected to the raw frame.
 
@@ -78,18 +79,30 @@ def stream_topic_kafka(
     in the query's checkpoint, not in the broker's group.  The broker's append
     time is the arrival time, which holds on ``LogAppendTime`` topics.
     ``max_offsets_per_trigger`` bounds a micro-batch, so a long backlog is
-    drained in batches whose state and shuffles fit the cluster.
+    drained in batches whose state and shuffles fit the cluster.  ``starting_ms``
+    starts at the first message from a moment on; a partition without one, at its end.
     """
-    prefix = group_id or f"clickflow-{uuid.uuid4().hex[:8]}"
-    reader = spark.readStream.format("kafka")
+    options = {"groupIdPrefix": group_id or f"clickflow-{uuid.uuid4().hex[:8]}"}
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        options["maxOffsetsPerTrigger"] = max_offsets_per_trigger
+    if starting_ms is None:
+        options["startingOffsets"] = starting_offsets
+    else:
+        options |= {"startingTimestamp": starting_ms, "startingOffsetsByTimestampStrategy": "latest"}
+    return _from_kafka(spark, spark.readStream, brokers, topic, options)
+
+
+def read_topic_kafka(spark: SparkSession, brokers: str, topic: str, ending_ms: int) -> DataFrame:
+    """One broker topic from its earliest message up to, without, the first from a moment on."""
+    return _from_kafka(spark, spark.read, brokers, topic, {"startingOffsets": "earliest", "endingTimestamp": ending_ms})
+
+
+def _from_kafka(spark: SparkSession, reader, brokers: str, topic: str, options: dict) -> DataFrame:
     raw = (
-        reader
+        reader.format("kafka")
+        .options(**options)
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("groupIdPrefix", prefix)
         # Split large partitions' offset ranges so parsing uses every core.
         .option("minPartitions", spark.sparkContext.defaultParallelism)
         .load()

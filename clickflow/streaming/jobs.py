@@ -44,6 +44,7 @@ REJECTS = T.StructType(RAW_TOPIC.fields + [T.StructField("reject_reason", T.Stri
 PROGRESS = T.StructType(
     [
         T.StructField("src_part", T.IntegerType()),
+        T.StructField("carry_seq", T.LongType()),
         T.StructField("carry_ms", T.LongType()),
         T.StructField("read_batch", T.LongType()),
         T.StructField("reached_ms", T.LongType()),

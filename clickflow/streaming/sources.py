@@ -17,7 +17,8 @@ class TopicStream:
     With ``brokers`` the topic is consumed from the broker under its own
     consumer identity (``group_id`` as prefix); otherwise ``base_dir`` holds the
     topic backlog as Parquet and is read as a file stream.  ``starting_offsets``
-    holds for the first start on a job folder; the limits bound a micro-batch.
+    holds for the first start on a job folder, or else ``starting_ms``: the first message
+    from that moment on, in every partition.  The limits bound a micro-batch.
     """
 
     topic: str
@@ -27,11 +28,12 @@ class TopicStream:
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    starting_ms: int | None = None
 
     def open(self, spark: SparkSession) -> DataFrame:
         if self.brokers:
             return stream_topic_kafka(
-                spark, self.brokers, self.topic, self.group_id, self.starting_offsets, self.max_offsets_per_trigger
+                spark, self.brokers, self.topic, self.group_id, self.starting_offsets, self.max_offsets_per_trigger, self.starting_ms
             )
         if not self.base_dir:
             raise ValueError("a topic stream needs brokers or a base folder")

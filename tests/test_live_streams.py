@@ -6,13 +6,18 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickflow.functions.clock import DAY_MS
 from clickflow.operators.changelog import running_count_changelog
 from clickflow.operators.filters import valid_clicks
 from clickflow.operators.parsing import parse_actions
+from clickflow.plans import expected_sql as sql
+from clickflow.plans import streams
 from clickflow.schemas import RAW_TOPIC
 from clickflow.streaming.stateful import event_time_counts_live, running_count_changes
+from tests.support import duckdb_rows, spark_rows
 
 
 # Messages fed to the streams are made up for the tests.
@@ -135,3 +140,23 @@ def test_stateful_changelog_folds_to_running_counts(spark, data_root):
         assert got == want
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_live_counts_keep_within_what_the_watermark_allows(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    got = {row[:3]: row[3:] for row in spark_rows(streams.event_time_counts_live(spark, base, segment_ms=5 * DAY_MS))}
+    want = {row[:3]: row[3:] for row in duckdb_rows(sql.LIVE_COUNT_BOUNDS, base)}
+    assert got.keys() == want.keys()
+    for window, (live, rule) in got.items():
+        least, most, by_rule = want[window]
+        assert least <= live <= most and rule == by_rule, window
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_live_changelog_folds_to_the_running_counts(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    got = streams.running_count_changelog_stream(spark, base, segment_ms=5 * DAY_MS).cache()
+    assert spark_rows(got.select("user_id", "folded_cnt", "running_cnt")) == duckdb_rows(sql.RUNNING_COUNTS_TWICE, base)
+    assert got.where("adds <> retracts + 1 or adds > running_cnt").isEmpty()
+    assert not got.where("retracts > 0").isEmpty()

@@ -49,7 +49,14 @@ CASES = [
     (reports.offset_coverage, sql.OFFSET_COVERAGE),
     (reports.duplicate_message_audit, sql.DUPLICATE_MESSAGES),
     (reports.reject_summary, sql.REJECTS_PER_HOUR),
+    (reports.user_visits, sql.USER_VISITS),
+    (reports.next_articles, sql.NEXT_ARTICLES),
+    (reports.user_retention, sql.USER_RETENTION),
+    (reports.experiment_click_rates, sql.EXPERIMENT_CLICK_RATES),
+    (reports.experiment_click_lift, sql.EXPERIMENT_CLICK_LIFT),
     (jobs.job_click_pv, sql.CLICK_PV_AFTER_JOB),
+    (jobs.job_unique_clicks, sql.UNIQUE_CLICKS),
+    (jobs.job_history_handover, sql.CLICKS_AROUND_HANDOVER),
     (jobs.job_click_cache, sql.CLICK_CACHE_AFTER_JOB),
     (jobs.job_last_action, sql.LAST_ACTION_CELLS),
     (jobs.job_attribution, sql.CLICK_EXP_AFTER_JOB),

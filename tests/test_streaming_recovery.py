@@ -39,6 +39,8 @@ def test_click_pv_across_many_micro_batches_equals_batch(spark, data_root):
 
 AGAIN = [
     (jobs.job_click_pv, sql.CLICK_PV_AFTER_JOB),
+    (jobs.job_unique_clicks, sql.UNIQUE_CLICKS),
+    (jobs.job_history_handover, sql.CLICKS_AROUND_HANDOVER),
     (jobs.job_click_cache, sql.CLICK_CACHE_AFTER_JOB),
     (jobs.job_last_action, sql.LAST_ACTION_CELLS),
     (jobs.job_attribution, sql.CLICK_EXP_AFTER_JOB),
@@ -103,3 +105,24 @@ def test_click_counts_of_a_partition_read_an_hour_ahead(spark, data_root, told):
         got = spark_rows(jobs.job_click_pv(spark, source, job_dir=f"{source}/job", console=False, source_partitions=2 if told else 0))
     want = duckdb_rows(sql.CLICK_PV_AFTER_JOB.replace("action_log", f"read_parquet('{source}/action_log.parquet/*.parquet')"), f"{data_root}/sf0.001")
     assert got == want, diff(got, want)
+
+
+def test_replays_store_no_click_twice(spark, data_root):
+    """The whole topic, then all of its earlier half again, as another file."""
+    base, source = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="replay-")
+    rows = spark.read.schema(RAW_TOPIC).parquet(f"{base}/action_log.parquet")
+    for part in (rows, rows.where("arrival_ts < '2026-03-09'")):
+        part.write.mode("append").parquet(f"{source}/action_log.parquet")
+        got = spark_rows(jobs.job_unique_clicks(spark, source, job_dir=f"{source}/job"))
+        assert got == duckdb_rows(sql.UNIQUE_CLICKS, base)
+
+
+def test_another_handover_moment_moves_clicks_only(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    want = {row[0]: row[1] for row in duckdb_rows(sql.RUNNING_COUNTS, base)}
+    history = []
+    for day in (1, 5, 30):
+        found = jobs.job_history_handover(spark, base, moment=dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)).collect()
+        assert {r.user_id: r.cnt for r in found} == want
+        history.append(sum(r.history_clicks for r in found))
+    assert history[0] == 0 < history[1] < history[2] == sum(want.values())
