@@ -22,7 +22,7 @@ from clickflow.functions.conversions import STORE_TYPES
 from clickflow.functions.records import action_stat_text, changelog_text, join_result_text, user_action_text
 from clickflow.operators import filters, parsing
 from clickflow.operators.conform import TargetColumn, conform, key_columns, split_keyed_inserts
-from clickflow.operators.event_time import arrival_batch, bad_time_rejects, fill_event_time, partition_progress, with_own_time
+from clickflow.operators.event_time import arrival_batch, bad_time_rejects, checkpointed, fill_event_time, partition_progress, with_own_time
 from clickflow.operators.joins import JOIN_COLUMNS
 from clickflow.operators.windows import is_counted, is_late, with_lateness
 from clickflow.schemas import RAW_COLUMNS, RAW_TOPIC
@@ -189,7 +189,7 @@ class ClickCountJob:
         """The count table; what still waits is counted, and printed, as well."""
         newest = self.progress.newest()
         reached = self.progress.left_by(newest).agg(F.max("reached_ms")).first()[0]
-        counts = self._counts(self.waiting.left_by(newest), reached)
+        counts = checkpointed(self._counts(self.waiting.left_by(newest), reached))
         self._print(counts)
         return self.store.current(pending=newest_window_per_user(counts)).select("userid", "cnt")
 
