@@ -273,7 +273,7 @@ def test_lines_of_a_few_documents_are_frequent_in_a_large_source(spark):
 def test_frequent_lines_leave_the_text(spark):
     rows = [(i, f"Top \n\n{prose(random.Random(i), 40)}\n  TOP\nlast {i}", "en", None, 0) for i in range(11)]
     rows += [(20, "top\nelsewhere", "en", "other", 0), (21, None, "en", None, 0), (None, "top\n no id", "en", None, 0)]
-    got = {r.doc_id: r.text for r in line_rules.with_line_verdict(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    got = {r.doc_id: r.text for r in line_rules.without_frequent_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
     assert got == {i: f"\n{prose(random.Random(i), 40)}\nlast {i}" for i in range(11)} | {20: "top\nelsewhere", 21: None, None: " no id"}
 
 
