@@ -14,7 +14,7 @@ return the store after the last segment; it must equal an uninterrupted run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.errors import StreamingQueryException
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from clickflow.functions.clock import CHINA_ZONE, DAY_MS
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
-from clickflow.operators.joins import JOIN_COLUMNS
+from clickflow.operators.joins import JOIN_COLUMNS, busy_users, spread
 from clickflow.operators.windows import running_counts
 from clickflow.sinks import files
 from clickflow.sinks.batches import BatchTable, ServingTable
@@ -394,6 +394,7 @@ def job_attribution_sql(
     console: bool = True,
     trigger: Trigger | None = None,
     salt_buckets: int = 8,
+    busy: Sequence[str] | None = None,
     **source,
 ) -> DataFrame:
     """Clicks attributed to experiments over all history in SQL, as a changelog.
@@ -401,23 +402,30 @@ def job_attribution_sql(
     Both streams are registered as views (``useraction``, ``experiment``); the
     join keeps both inputs in state without expiry, and only ever adds rows.
 
-    Each user's clicks are spread over ``salt_buckets`` sub-keys, so that no state
-    key holds all clicks of a busy user; the assignments, far fewer, are copied to
-    each.  Every pair still meets exactly once.  The number is part of the state:
-    keep it for the life of a ``job_dir``.
+    The clicks of ``busy`` users are spread over ``salt_buckets`` sub-keys, so that no
+    state key holds all of one; their assignments are copied to each.  By default
+    these are the users with over 1% of the clicks in the backlog; name them when the
+    topic comes from a broker.  Users and sub-keys are part of the state: the first
+    start on a ``job_dir`` writes down the users, and ``salt_buckets`` has to stay.
     """
     dirs = JobDirs.of(spark, "job_attribution_sql", job_dir, source.get("brokers"))
-    clicks, assignments = _topics(spark, base_dir, topics, source)
-    salt = F.pmod(F.xxhash64("src_part", "seq"), F.lit(salt_buckets)).cast("int")
-    clicks.withColumn("salt", salt).createOrReplaceTempView("useraction")
-    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    assignments.withColumn("salt", F.explode(salts)).createOrReplaceTempView("experiment")
+    chosen = BatchTable(spark, dirs.store("busy_users"), _USERS)
+    if chosen.newest() is None:
+        if busy is None and not source.get("brokers"):
+            chosen.write(0, busy_users(click_stream(read_topic(spark, base_dir, topics[0]))))
+        else:
+            chosen.write(0, spark.createDataFrame([(user,) for user in busy or ()], _USERS))
+    names = [row.user_id for row in chosen.left_by(0).collect()]  # at most a hundred
+    clicks, assignments = spread(*_topics(spark, base_dir, topics, source), names, salt_buckets)
+    clicks.createOrReplaceTempView("useraction")
+    assignments.createOrReplaceTempView("experiment")
     joined = spark.sql(ATTRIBUTION_SQL)
     job = ChangelogJob(spark, dirs, console)
     _drain(spark, as_additions(joined), dirs, job.handle, trigger or Trigger.backlog())
     return job.result().select("is_add", "userid", "article_id", "action", "exp_name")
 
 
+_USERS = T.StructType([T.StructField("user_id", T.StringType())])
 ATTRIBUTION_SQL = """
 SELECT u.user_id AS userid, u.article_id, u.action, e.experiment_name AS exp_name
 FROM experiment e JOIN useraction u ON e.user_id = u.user_id AND e.salt = u.salt

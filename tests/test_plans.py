@@ -67,3 +67,37 @@ def test_event_time_counts_shuffle_no_message_text(spark, monkeypatch):
     text = spark._jvm.PythonSQLUtils.explainString(plans[0]._jdf.queryExecution(), "formatted")
     shuffled = [part.split("\n\n")[0] for part in text.split(") Exchange\n")[1:]]
     assert shuffled and not any("value#" in part for part in shuffled)
+
+
+def test_a_small_fact_insert_reads_only_its_key_buckets(spark, data_root):
+    import tempfile
+
+    from clickflow.operators.conform import target_definition
+    from clickflow.sources.tables import read_table
+    from clickflow.streaming.jobs import KEY_BUCKETS, FactInsertJob, JobDirs
+
+    base = os.path.join(data_root, "sf0.001")
+    facts = read_table(spark, base, "click_exp")
+    target = target_definition(read_table(spark, base, "fact_columns"), "click_exp")
+    job = FactInsertJob(spark, JobDirs(tempfile.mkdtemp(prefix="facts-")), target, facts)
+    one = facts.orderBy("userid", "article_id", "exp_name").limit(1)
+    known = job.stored_keys(one, 0)
+    assert "key_bucket" in plan_text(known).split("PartitionFilters: [")[1].split("]")[0]
+    assert one.join(known, known.columns).count() == 1
+    assert 1 <= known.count() < facts.count() / KEY_BUCKETS * 4
+
+
+def test_assignments_of_ordinary_users_are_stored_once(spark, data_root):
+    from clickflow.operators.joins import busy_users, spread
+    from clickflow.plans import inputs
+
+    base = os.path.join(data_root, "sf0.01")
+    clicks, assignments = inputs.clicks(spark, base), inputs.assignments(spark, base)
+    busy = [r.user_id for r in busy_users(clicks).collect()]
+    assert "900000001" in busy and len(busy) < 100
+    dealt, copied = spread(clicks, assignments, busy, 8)
+    per_user = {r.user_id: r["count"] for r in assignments.groupBy("user_id").count().collect()}
+    for r in copied.groupBy("user_id").count().collect():
+        assert r["count"] == per_user[r.user_id] * (8 if r.user_id in busy else 1)
+    assert dealt.where("user_id = '900000001'").select("salt").distinct().count() == 8
+    assert dealt.join(copied, ["user_id", "salt"]).count() == clicks.join(assignments, "user_id").count()
