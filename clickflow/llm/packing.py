@@ -14,10 +14,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,14 @@ from clickflow.llm.words import Words, slices, split, texts
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 #: Length classes of the linear program; a sequence of 4096 tokens has classes of 8.
 CLASSES = 512
+#: Pieces of up to so many units are bundled, into up to ``_BUNDLED_UNITS``.
+_SHORT_UNITS, _BUNDLED_UNITS = 16, 128
 #: Configurations priced; also bounds the table that Spark broadcasts.
 TURNS = 800
 #: Parts in which the pieces of one length class are numbered.
 PARTS = 256
+#: Marks that are encoded apart from the word before them, so that fewer words are new.
+MARKS = ".,;:!?)"
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_500_000
 
@@ -38,9 +44,10 @@ REMEMBERED_WORDS = 1_500_000
 class WordIds:
     """Token ids of words, each encoded once.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    words one after another.  New words are encoded many at a time, with a
-    digit as a separator; words that hold that digit are encoded alone.
+    For tokenizers that drop white space and keep letters and marks apart, so that a
+    text's ids are those of its words one after another.  New words are encoded many at
+    a time.  Where one made of letters ends is told by the tokenizer's suffix for word
+    ends; others get a digit as separator, and those that hold that digit are encoded alone.
     """
 
     def __init__(self, path: str):
@@ -48,8 +55,14 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.separator = self._encoded(["0"])[0]
+        #: Strings that are one token wherever they stand, also within a word.
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.separator = self.whole("0")[0]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Whether each id ends a word.
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool) if suffix else None
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -57,33 +70,43 @@ class WordIds:
         self.ids, self.starts, self.lengths = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int64)
         self.used = 0
 
-    def _encoded(self, lines: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        plain = [i for i, w in enumerate(words) if "0" not in w]
-        found: list[np.ndarray] = [self.separator] * len(words)
-        for at in range(0, len(plain), 256):
-            part = plain[at : at + 256]
-            ids = self._encoded([" 0 ".join(words[i] for i in part)])[0]
-            for i, x in zip(part, np.split(ids, np.flatnonzero(ids == self.separator[0])), strict=True):
-                found[i] = x[1:] if i != part[0] else x
-        other = [i for i, w in enumerate(words) if "0" in w]
-        for i, x in zip(other, self._encoded([words[i] for i in other]), strict=True):
-            found[i] = x
-        new = np.concatenate(found)
-        sizes = np.array([len(x) for x in found])
-        while self.used + len(new) > len(self.ids):
+    def _remember(self, keys: list[int], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add ``keys``, whose ids are ``ids[start:end]``."""
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         n = len(self.place)
         while n + len(keys) > len(self.starts):
             self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-        self.ids[self.used : self.used + len(new)] = new
-        self.starts[n : n + len(keys)] = self.used + np.cumsum(sizes) - sizes
-        self.lengths[n : n + len(keys)] = sizes
-        self.used += len(new)
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.starts[n : n + len(keys)] = self.used + starts
+        self.lengths[n : n + len(keys)] = ends - starts
+        self.used += len(ids)
         self.place.update(zip(keys, range(n, n + len(keys)), strict=True))
 
+    def _learn_joined(self, keys: list[int], words: list[str], chosen: list[int], separator: str) -> None:
+        parts = [chosen[at : at + 256] for at in range(0, len(chosen), 256)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([separator.join([words[i] for i in p]) for p in parts], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
+            if separator == " ":
+                ends = np.flatnonzero(self.ends[ids]) + 1
+                starts = np.append(0, ends[:-1])
+            else:
+                between = np.flatnonzero(ids == self.separator)
+                starts, ends = np.append(0, between + 1), np.append(between, len(ids))
+            self._remember([keys[i] for i in part], ids, starts, ends)
+
+    def learn(self, keys: list[int], words: list[str]) -> None:
+        letters = [self.ends is not None and w.isalpha() for w in words]
+        self._learn_joined(keys, words, [i for i, x in enumerate(letters) if x], " ")
+        self._learn_joined(keys, words, [i for i, w in enumerate(words) if not letters[i] and "0" not in w], " 0 ")
+        for i, w in enumerate(words):
+            if "0" in w:
+                ids = self.whole(w)
+                self._remember([keys[i]], ids, np.zeros(1, np.int64), np.full(1, len(ids)))
+
     def of(self, w: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, and where each text's ids begin."""
         keys, at, back = np.unique(w.hashes, return_index=True, return_inverse=True)
@@ -92,8 +115,8 @@ class WordIds:
         keys = keys.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.place]
         if new:
-            raw = data.tobytes()
-            self.learn([keys[i] for i in new], [raw[w.starts[at[i]] : w.ends[at[i]]].decode() for i in new])
+            raw, where = data.tobytes(), at[new]
+            self.learn([keys[i] for i in new], [raw[a:b].decode() for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist(), strict=True)])
         place = np.array([self.place[k] for k in keys], np.int64)[back]
         lengths = self.lengths[place]
         total = np.concatenate([[0], np.cumsum(lengths)])
@@ -104,12 +127,18 @@ class WordIds:
 _WORD_IDS: dict[str, WordIds] = {}
 
 
+def _with_any(column: pa.Array, strings: list[str]) -> list[int]:
+    """Places of the texts that hold any of ``strings``."""
+    return sorted({i for x in strings for i in np.flatnonzero(pc.fill_null(pc.match_substring(column, x), False).to_numpy(zero_copy_only=False)).tolist()})
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -> DataFrame:
     """``PIECES`` of every document: its token ids and ``end_id``, cut only where longer than ``size``.
 
     ``tokenizer`` is the path of a tokenizer file that drops white space, readable
     on every machine.  ``ids`` holds little-endian unsigned 32-bit numbers.  Null and
-    empty texts give one piece with ``end_id`` alone.
+    empty texts give one piece with ``end_id`` alone.  Texts with one of the tokenizer's
+    special strings are encoded whole.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +146,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = 4096, end_id:
         for batch in batches:
             for part in slices(batch):
                 t = texts(part["text"])
-                ids, first = known.of(split(t), t.data)
+                ids, first = known.of(split(t, MARKS), t.data)
+                whole = {i: known.whole(part["text"][i].as_py()) for i in _with_any(part["text"], known.special)}
                 rows: list[tuple[int, int, int, int, bytes]] = []
                 for i in range(len(part)):
-                    own = np.append(ids[first[i] : first[i + 1]], np.uint32(end_id)).astype("<u4")
+                    own = np.append(whole[i] if i in whole else ids[first[i] : first[i + 1]], np.uint32(end_id)).astype("<u4")
                     rows += [(i, k, s, len(x := own[s : s + size]), x.tobytes()) for k, s in enumerate(range(0, len(own), size))]
                 of, piece, start, length, content = zip(*rows, strict=True)
                 columns = [part["doc_id"].take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(content, pa.binary())]
@@ -198,6 +228,45 @@ def _best_fit(left: np.ndarray) -> list[tuple[Counter, int]]:
     return [x for group in rooms.values() for x in group]
 
 
+@dataclass
+class _Bundles:
+    """How pieces of each kind are put together before sequences are planned.
+
+    A sequence is planned in ``CLASSES`` units, and a few tokens that are rounded up to a
+    unit would waste much of it.  So short pieces of one length, ``kind``, first fill
+    bundles.  Longer ones stay alone; their kinds are units.  ``rest`` is the last bundle.
+    """
+
+    each: np.ndarray
+    full: np.ndarray
+    units: np.ndarray
+    first: np.ndarray
+    rest_units: np.ndarray
+    rest_first: np.ndarray
+
+    @staticmethod
+    def of(pieces: np.ndarray, short: int, unit: int) -> tuple[_Bundles, np.ndarray]:
+        """Bundles of ``pieces[kind]`` pieces, and how many there are of each number of units."""
+        kinds = np.arange(len(pieces))
+        length = np.where(kinds <= short, np.maximum(kinds, 1), (kinds - short) * unit)
+        each = np.where(kinds <= short, np.maximum(1, _BUNDLED_UNITS * unit // length), 1)
+        full, rest = np.divmod(pieces, each)
+        units, rest_units = -(-each * length // unit), -(-rest * length // unit)
+        counts = np.zeros(CLASSES + 1, np.int64)
+        first, rest_first = np.zeros_like(full), np.zeros_like(full)
+        for many, size, at in ((full, units, first), (np.minimum(rest, 1), rest_units, rest_first)):
+            for kind in np.flatnonzero(many):
+                at[kind] = counts[size[kind]]
+                counts[size[kind]] += many[kind]
+        return _Bundles(each, full, units, first, rest_units, rest_first), counts
+
+    def place(self, kind: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Units of the bundle that holds each piece, and the bundle's number among those."""
+        bundle = number // self.each[kind]
+        last = bundle >= self.full[kind]
+        return np.where(last, self.rest_units[kind], self.units[kind]), np.where(last, self.rest_first[kind], self.first[kind] + bundle)
+
+
 def packed(pieces: DataFrame, size: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id, piece, length``) of at most ``size`` tokens.
 
@@ -206,12 +275,15 @@ def packed(pieces: DataFrame, size: int = 4096) -> DataFrame:
     they come.
     """
     unit = -(-size // CLASSES)
-    classed = pieces.withColumn("_class", F.ceil(F.col("length") / unit).cast("int")).withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)))
-    before = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = classed.groupBy("_class", "_part").count()
-    counts = np.zeros(CLASSES + 1, np.int64)
-    for c, n in parts.groupBy("_class").agg(F.sum("count")).collect():  # at most CLASSES rows
-        counts[c] = n
+    short = _SHORT_UNITS * unit
+    kind = F.when(F.col("length") <= short, F.col("length")).otherwise(short + F.ceil(F.col("length") / unit)).cast("int")
+    classed = pieces.withColumn("_kind", kind).withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)))
+    before = Window.partitionBy("_kind").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = classed.groupBy("_kind", "_part").count()
+    held = np.zeros(short + CLASSES + 1, np.int64)
+    for k, n in parts.groupBy("_kind").agg(F.sum("count")).collect():  # at most one row a kind
+        held[k] = n
+    bundles, counts = _Bundles.of(held, short, unit)
     starts: dict[int, list[tuple[int, int, int]]] = {}
     done, sequences = Counter(), 0
     for config, copies in configurations(counts):
@@ -223,19 +295,20 @@ def packed(pieces: DataFrame, size: int = 4096) -> DataFrame:
 
     @F.pandas_udf("long")
     def sequence(kind: pd.Series, number: pd.Series) -> pd.Series:
+        units, bundle = bundles.place(kind.to_numpy(), number.to_numpy())
         out = np.zeros(len(kind), np.int64)
-        for c, rows in kind.groupby(kind).indices.items():
+        for c in np.unique(units).tolist():
+            rows = np.flatnonzero(units == c)
             first, base, each = table[c].T
-            n = number.to_numpy()[rows]
-            at = np.searchsorted(first, n, "right") - 1
-            out[rows] = base[at] + (n - first[at]) // each[at]
+            at = np.searchsorted(first, bundle[rows], "right") - 1
+            out[rows] = base[at] + (bundle[rows] - first[at]) // each[at]
         return pd.Series(out)
 
-    offsets = parts.select("_class", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    own = Window.partitionBy("_class", "_part").orderBy("doc_id", "piece", "length")
-    numbered = classed.withColumn("_number", F.row_number().over(own)).join(offsets, ["_class", "_part"])
-    placed = numbered.withColumn("sequence_id", sequence("_class", F.col("_before") + F.col("_number") - 1))
-    inside = Window.partitionBy("sequence_id").orderBy("doc_id", "piece", "_number", "_class", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_kind", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    own = Window.partitionBy("_kind", "_part").orderBy("doc_id", "piece", "length")
+    numbered = classed.withColumn("_number", F.row_number().over(own)).join(offsets, ["_kind", "_part"])
+    placed = numbered.withColumn("sequence_id", sequence("_kind", F.col("_before") + F.col("_number") - 1))
+    inside = Window.partitionBy("sequence_id").orderBy("doc_id", "piece", "_number", "_kind", "_part").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(*pieces.columns, "sequence_id", "offset")
 
 

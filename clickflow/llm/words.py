@@ -95,13 +95,20 @@ def texts(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
-def split(t: Texts) -> Words:
-    """The words of each text."""
+def split(t: Texts, marks: str = "") -> Words:
+    """The words of each text.
+
+    One of the ASCII ``marks`` that ends a word after a letter a-z is a word of its own.
+    """
     data = LOWER[t.data]
     inside = ~SPACE[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
+    if marks and len(data) > 1:
+        alone = np.isin(data[1:], np.frombuffer(marks.encode(), np.uint8)) & stops[1:] & (data[:-1] >= 97) & (data[:-1] <= 122)
+        begins[1:] |= alone
+        stops[:-1] |= alone
     edges = np.unique(t.offsets)
     first, last = edges[edges < len(data)], edges[edges > 0] - 1
     begins[first] = inside[first]

@@ -144,6 +144,27 @@ def test_packing_is_gapless_and_keeps_every_token(documents):
     assert len(by_sequence) <= total / 4096 * 1.2 + 1
 
 
+def test_short_pieces_leave_little_room(spark):
+    pieces = spark.createDataFrame([(i, 0, 9) for i in range(10_000)] + [(i, 1, 1) for i in range(3000)] + [(i, 2, 100) for i in range(90)], "doc_id long, piece int, length long")
+    found = packing.packed(pieces).collect()
+    held = defaultdict(list)
+    for r in found:
+        held[r.sequence_id].append((r.offset, r.length))
+    assert len(found) == 13_090 and len(held) <= 26  # 102,000 tokens fill 24.9
+    for parts in held.values():
+        ends = np.cumsum([n for _, n in sorted(parts)])
+        assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 4096
+
+
+def test_ids_are_the_tokenizers_own(spark):
+    from tokenizers import Tokenizer
+
+    odd = ["a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|>", "it's, It'S. don't!", "\u00e9t\u00e9. e\u0301t\u00e9, 10.5 a0b 0 00", "x) y)) ...z? \u2014. \u4e2d\u6587, \u01c5.", "\x00a\x1f. b\u00a0c\u2003d"]
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), word_tokenizer()).collect()
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(odd)}
+
+
 def test_configurations_cover_the_histogram():
     counts = np.bincount(np.random.default_rng(1).integers(1, 513, 20_000), minlength=513)
     found = Counter()
