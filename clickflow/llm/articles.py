@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.tables import PARTS, with_group
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|button|title)\b.*?(?:</\1\s*>|\Z)"
@@ -37,14 +39,37 @@ _BLOCKS = frozenset(
 _ENDS_P = _BLOCKS - {"html", "body", "tr", "tbody", "thead", "tfoot"}
 _SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _BESIDES = frozenset("nav header footer aside form dialog menu head".split())
-_BESIDES_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|"
-    r"comments?|commentlist|disqus|replies|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|"
-    r"related|recommended|widget|toolbar|pagination|pager|skip|complementary|contentinfo|search)(?=$|[\s_-])",
-    re.I,
+#: Parts of class names, ids and roles that tell what stands beside the article.
+_BESIDES_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies disqus footer gdpr header login menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo promotion recommended related replies search share sharing sidebar signup skip social sponsor sponsored "
+    "subscribe toolbar widget".split()
+)
+#: Parts that tell that an element holds the article.
+_ARTICLE_WORDS = frozenset("article body content entry post story text".split())
+#: Parts that tell nothing.
+_PLAIN_WORDS = frozenset(
+    "area bar block bottom box button buttons col column container form global group icons inner item items left link links list main "
+    "outer page panel primary reader right row secondary section side site thread top user wrap wrapper".split()
 )
 
 
+def _is_beside(names: str) -> bool:
+    """Whether an element's names say that it isn't part of the article.
+
+    A name counts only if each of its parts is known: ``share-buttons`` does, but neither
+    ``share-price`` nor ``has-sidebar``.  A name for the article outweighs others.
+    """
+    beside = False
+    for name in names.lower().split():
+        parts = {x for x in re.split(r"[-_\d]+", name) if x} - _PLAIN_WORDS
+        if parts and parts <= _ARTICLE_WORDS:
+            return False
+        beside |= bool(parts & _BESIDES_WORDS) and parts <= _BESIDES_WORDS | _ARTICLE_WORDS
+    return beside
+
+
 class _Open(NamedTuple):
     tag: str
     path: str
@@ -96,7 +121,7 @@ def _walk(page: str) -> Iterator[tuple[str, list[_Open], str]]:
             kinds = sorted({re.sub(r"\d+", "#", c) for c in _value(_CLASS.search(attributes)).lower().split()})
             path = f"{path}/{'.'.join([tag, *kinds])}"
         names = " ".join(next(x for x in (*g, "") if x or x == "") for g in _NAMES.findall(attributes)) if attributes else ""
-        besides = stack[-1].besides or tag in _BESIDES or (tag not in ("html", "body", "article", "main") and bool(_BESIDES_NAMES.search(names) or _HIDDEN.search(attributes)))
+        besides = stack[-1].besides or tag in _BESIDES or (tag not in ("html", "body", "article", "main") and (_is_beside(names) or bool(_HIDDEN.search(attributes))))
         stack.append(_Open(tag, path, besides, number))
     if at < len(page):
         yield "text", stack, page[at:]
@@ -153,13 +178,15 @@ def extracted(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     Null and empty pages give an empty text.  Pages without a readable host vote
-    together.  Repeated rows stay.
+    together.  Repeated rows stay.  Where pages have to move to meet their host's path,
+    those of one host are spread over many tasks.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).alias("part")
+    pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"), part)
     votes = pages.select("host", "html").mapInArrow(_voted, "host string, path string, score double").where("path != ''")
     tally = votes.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score"))
-    winners = tally.groupBy(F.col("host").alias("voter")).agg(F.max_by("path", F.struct("votes", F.round("score"), "path")).alias("path"))
+    winners = tally.groupBy("host").agg(F.max_by("path", F.struct("votes", F.round("score"), "path")).alias("path"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,5 +194,5 @@ def extracted(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     ids = pages.select("page_id", "url").schema
-    chosen = pages.join(winners, pages.host == winners.voter, "left").select("page_id", "url", "html", "path")
+    chosen = with_group(pages, winners, ["host"]).select("page_id", "url", "html", "path")
     return chosen.mapInArrow(run, ids.add("text", "string")).withColumn("n_chars", F.length("text").cast("long"))

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import stored
+from clickflow.llm.tables import PARTS, stored, with_group
 from clickflow.storage import run_dir
 from clickflow.streaming.runner import Trigger, run, start
 
@@ -26,8 +26,6 @@ _ON_DISK = {
     # Stores would each set aside megabytes of disk before their first entry.
     f"{_STATE}rocksdb.allowFAllocate": "false",
 }
-#: A group's documents are matched with it in this many parts, so that a huge group is spread over tasks.
-PARTS = 256
 
 
 def sha256(text: Column) -> Column:
@@ -69,11 +67,6 @@ def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
             spark.conf.set(name, value)
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    parts = rows.select(*keys, "part").distinct().join(groups, keys)
-    return rows.join(parts, [*keys, "part"])
-
-
 def copies(spark: SparkSession, path: str, memory: str | None = None, fingerprint: Callable[[Column], Column] = sha256) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest``: for every document at ``path``, the one that stays in its place.
 
@@ -88,9 +81,9 @@ def copies(spark: SparkSession, path: str, memory: str | None = None, fingerprin
     rows = stored(texts.drop("text"), "text_digests")
     different = texts.groupBy("digest", "text").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
     shared = stored(different.groupBy("digest").count().where("count > 1").select("digest"), "shared_digests")
-    found = _with_group(rows.join(shared, "digest", "left_anti"), seen, ["digest"])
+    found = with_group(rows.join(shared, "digest", "left_anti"), seen, ["digest"])
     if not shared.isEmpty():
-        apart = _with_group(texts.join(shared, "digest", "left_semi"), different.join(shared, "digest", "left_semi"), ["digest", "text"])
+        apart = with_group(texts.join(shared, "digest", "left_semi"), different.join(shared, "digest", "left_semi"), ["digest", "text"])
         found = found.unionByName(apart.drop("text"))
     return found.select(
         F.col("at.doc_id").alias("doc_id"), F.col("first.doc_id").alias("keep_id"), F.col("size").alias("group_size"),

@@ -55,18 +55,9 @@ def with_targets(sources: DataFrame, most: int) -> DataFrame:
     return sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * F.lit(level)))
 
 
-def mixed(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """``documents`` with ``size, source_size, target, copies``: how often the mix takes each document.
-
-    A source's rate is its target divided by its words.  Each document comes
-    floor(rate) times, and once more where a hash of its id falls below the
-    fraction.  The hash has ``SEEDS`` variants; each source uses the one that
-    brings its words nearest to the target.  The result depends only on the rows,
-    so reruns agree.  Null texts have no words; null is a source of its own;
-    rows that repeat get the same number of copies.
-    """
-    columns = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = documents.select(*columns, word_count("text").alias("size"))
+def _mixed(documents: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``document, size, source_size, target, copies``, the first a struct of the document's own columns."""
+    sized = documents.select(F.struct("*").alias("document"), "doc_id", "source", word_count("text").alias("size"))
     sizes = stored(sized.select("doc_id", "source", "size"), "document_sizes")
     sources = stored(cyclic_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "weighted_sources")
     rated = with_targets(sources, most).withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
@@ -86,10 +77,25 @@ def mixed(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
         "source_rates",
     )
     copies = F.floor("rate") + extra(F.col("seed"))
-    return sized.join(chosen, same).select(*columns, "size", "source_size", "target", copies.alias("copies"))
+    return sized.join(chosen, same).select("document", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """``documents`` with ``size, source_size, target, copies``: how often the mix takes each document.
+
+    A source's rate is its target divided by its words.  Each document comes
+    floor(rate) times, and once more where a hash of its id falls below the
+    fraction.  The hash has ``SEEDS`` variants; each source uses the one that
+    brings its words nearest to the target.  The result depends only on the rows,
+    so reruns agree.  Null texts have no words; null is a source of its own;
+    rows that repeat get the same number of copies.  The four take the place of
+    columns of those names.
+    """
+    added = ["size", "source_size", "target", "copies"]
+    return _mixed(documents, weights, most).select(*[F.col(f"document.`{c}`") for c in documents.columns if c not in added], *added)
 
 
-def repeated_by(mix: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as its ``copies`` say, without the columns that ``mixed`` added."""
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy")
-    return mix.where("copies > 0").select("*", times).drop("_copy", "copies", "size", "source_size", "target")
+def repeated(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """The mix itself: each document, with all its columns, as often as ``mixed`` takes it."""
+    mix = _mixed(documents, weights, most).where("copies > 0")
+    return mix.select("document", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("document.*")

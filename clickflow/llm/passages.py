@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.chains import ROW, links, pre_linked
+from clickflow.llm.tables import free_name
 from clickflow.llm.words import Words, mix, runs_hash, slices, split, texts
 
 #: Every repeat of this many words is found.
@@ -121,14 +122,14 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
     Texts of which nothing but white space is left go; all others, blank ones
     too, stay.
     """
-    cuts = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_cuts"))
-    columns = documents.columns
+    columns, name, cut_id = documents.columns, free_name(documents, "cuts"), free_name(documents, "cut_id")
+    cuts = passages.groupBy(F.col("doc_id").alias(cut_id)).agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias(name))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 new, rest = part["text"].to_pylist(), np.ones(len(part), bool)
-                rows = np.flatnonzero(part["_cuts"].is_valid().to_numpy(zero_copy_only=False))
+                rows = np.flatnonzero(part[name].is_valid().to_numpy(zero_copy_only=False))
                 if len(rows):
                     t = texts(part["text"])
                     w = split(t)
@@ -136,7 +137,7 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
                     begin, end = int(t.offsets[k]), int(t.offsets[k + 1])
                     starts = np.append(w.starts[w.first[k] : w.first[k + 1]], end)
                     pieces = []
-                    for c in part["_cuts"][k].as_py():
+                    for c in part[name][k].as_py():
                         if (to := int(starts[min(c["start"], len(starts) - 1)])) > begin:
                             pieces.append(t.data[begin:to].tobytes())
                         begin = max(begin, int(starts[min(c["start"] + c["words"], len(starts) - 1)]))
@@ -146,5 +147,5 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(out, columns).filter(pa.array(rest))
 
     schema = documents.schema
-    left = documents.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").select(*columns, "_cuts").mapInArrow(cut, schema)
+    left = documents.join(cuts, F.col("doc_id") == F.col(cut_id), "left").select(*columns, name).mapInArrow(cut, schema)
     return left.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) if "n_chars" in columns else left

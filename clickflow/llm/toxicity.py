@@ -75,6 +75,7 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
 
     With labels of one class only, or none, every text gets their smoothed share.
     """
+    documents = documents.select("doc_id", "text")
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     known = stored(known.join(documents.select("doc_id"), F.col("labelled") == F.col("doc_id"), "left_semi").dropDuplicates(["labelled"]), "usable_labels")
     labelled = dict(known.groupBy("toxic").count().collect())
@@ -134,22 +135,43 @@ def fitted(buckets: list[np.ndarray], amounts: list[np.ndarray], ratio: np.ndarr
     return weights[:-1], float(weights[-1])
 
 
+def _scores(batch: pa.RecordBatch, classifier: Classifier, table: np.ndarray) -> np.ndarray:
+    bucket, text = _runs(texts(batch["text"]))
+    hit = np.flatnonzero(table[bucket])
+    text, bucket, amount = _counted(bucket[hit], text[hit])
+    total = np.bincount(text, table[bucket] * amount, len(batch)) + classifier.bias
+    return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+
+def _table(classifier: Classifier) -> np.ndarray:
+    table = np.zeros(1 << BUCKET_BITS)
+    table[classifier.buckets] = classifier.weights
+    return table
+
+
 def scored(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """``documents`` with ``score``, the probability that the text is toxic; null counts as empty."""
+    """``documents`` with ``score``, the probability that the text is toxic; null counts as empty.
+
+    It takes the place of a column of that name.
+    """
     columns = [c for c in documents.columns if c != "score"]
-    schema = documents.select(*columns).schema.add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << BUCKET_BITS
-        table = np.zeros(size)
-        table[classifier.buckets] = classifier.weights
+        table = _table(classifier)
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(_scores(part, classifier, table))], [*columns, "score"])
+
+    return documents.select(*columns).mapInArrow(run, documents.select(*columns).schema.add("score", "double"))
+
+
+def without_toxic(documents: DataFrame, classifier: Classifier, least: float = 0.7) -> DataFrame:
+    """``documents`` that score less than ``least``, with all their columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _table(classifier)
         for batch in batches:
             for part in slices(batch):
-                bucket, text = _runs(texts(part["text"]))
-                hit = np.flatnonzero(table[bucket])
-                text, bucket, amount = _counted(bucket[hit], text[hit])
-                total = np.bincount(text, table[bucket] * amount, len(part)) + classifier.bias
-                score = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*columns, "score"])
-
-    return documents.select(*columns).mapInArrow(run, schema)
+                yield part.filter(pa.array(_scores(part, classifier, table) < least))
+
+    return documents.mapInArrow(run, documents.schema)
