@@ -16,7 +16,7 @@ from clickflow.llm.tables import read, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier gives less than 0.7."""
     classifier = toxicity.trained(docs, read(spark, sf_dir, "labels"))
-    return toxicity.scored(docs, classifier).where("score < 0.7").select(*docs.columns)
+    return toxicity.without_toxic(docs, classifier)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or thinned to their source's target."""
-    return mixing.repeated_by(mixing.mixed(docs))
+    return mixing.repeated(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
