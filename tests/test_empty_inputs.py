@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from clickflow.plans import jobs, reports, windows
+from clickflow.plans import jobs, reports, streams, windows
 from clickflow.schemas import RAW_TOPIC
 
 
@@ -43,3 +43,12 @@ def test_attribution_on_empty_topics_is_empty(spark, empty_dir):
         assert query(spark, empty_dir).count() == 0, query.__name__
     assert reports.daily_user_clicks(spark, empty_dir).count() == 0
     assert windows.backfill_click_windows(spark, empty_dir).count() == 0
+
+
+def test_behaviour_and_live_queries_on_empty_topics_are_empty(spark, empty_dir):
+    queries = [
+        jobs.job_unique_clicks, jobs.job_history_handover, reports.user_visits, reports.next_articles, reports.user_retention,
+        reports.experiment_click_rates, reports.experiment_click_lift, streams.event_time_counts_live, streams.running_count_changelog_stream,
+    ]
+    for query in queries:
+        assert query(spark, empty_dir).count() == 0, query.__name__
