@@ -51,3 +51,17 @@ def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     through, so every later reference reads the stored struct.
     """
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
+def any_object(text: Column) -> Column:
+    """All fields of the JSON object in ``text`` as a map of variants; null if it isn't one."""
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT)
+    return F.when(F.size(one) == 1, F.try_variant_get(F.get(one, F.lit(0)), "$", "map<string,variant>"))
+
+
+def json_kind(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, object, array or null."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    named = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(named, name), F.lit("number")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.clock import CHINA_ZONE, floor_ms, from_ms, local_date, utc_hour
+from clickflow.functions.clock import CHINA_ZONE, bucket_index, floor_ms, from_ms, local_date, utc_hour
 from clickflow.operators.windows import running_counts
 
 HOUR_MS = 3_600_000
@@ -128,3 +128,18 @@ def arrival_lag_quantiles(stamped: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         F.col("_q")[1].cast("long").alias("p90_ms"),
         F.col("_q")[2].cast("long").alias("p99_ms"),
     )
+
+
+def trending_articles(clicks: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC hour of arrival, the ``k`` articles whose clicks rise most above the day before.
+
+    An article rises by 24 times its clicks of the hour less those of the 24 hours
+    before; only risers are listed.  Clicks are counted per article and hour first, so the
+    ordered steps see a row for each of those however many clicks it had.
+    """
+    hourly = clicks.groupBy("article_id", bucket_index(F.unix_millis("arrival_ts"), HOUR_MS).alias("h")).agg(F.count(F.lit(1)).alias("clicks"))
+    day_before = F.sum("clicks").over(Window.partitionBy("article_id").orderBy("h").rangeBetween(-24, -1))
+    rising = hourly.withColumn("day_before", F.coalesce(day_before, F.lit(0))).withColumn("rise", 24 * F.col("clicks") - F.col("day_before")).where("rise > 0")
+    best = Window.partitionBy("h").orderBy(F.desc("rise"), "article_id")
+    ranked = rising.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(from_ms(F.col("h") * HOUR_MS).alias("hour"), "rank", "article_id", "clicks", "day_before")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import utc_hour
+from clickflow.functions.json_text import any_object, json_kind
+from clickflow.operators.event_time import checkpointed
 from clickflow.operators.parsing import BAD_TIME
 from clickflow.schemas import RAW_COLUMNS
 
@@ -76,3 +80,33 @@ def reject_summary(timed_actions: DataFrame, experiment_rejects: DataFrame) -> D
     return rejected.groupBy("topic", "reject_reason", utc_hour(F.col("arrival_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("rejects")
     )
+
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def field_profile(raw: DataFrame, topic: str, nested: Sequence[str] = ()) -> DataFrame:
+    """Every field of a topic's messages with its JSON types, frequency, and first and last arrival.
+
+    ``nested`` names objects within each other that are listed as levels of their own,
+    also where they were sent as text.  The result is worked out at once, because a repeated
+    key is readable (its last value counts) only under a setting of the session.
+    """
+    rows = raw.select("arrival_ts", any_object(F.col("value")).alias("message"))
+    levels = ["message", *nested]
+    for outer, inner in zip(levels, nested, strict=False):
+        value = F.try_element_at(outer, F.lit(inner))
+        text = F.when(json_kind(value) == "string", F.try_variant_get(value, "$", "string"))
+        rows = rows.withColumn(inner, F.coalesce(F.try_variant_get(value, "$", "map<string,variant>"), any_object(text)))
+    each = F.array(*[F.struct(F.lit(level).alias("level"), F.col(level).alias("fields")) for level in levels])
+    fields = rows.select("arrival_ts", F.inline(each)).select("arrival_ts", "level", F.explode("fields").alias("field", "value"))
+    found = fields.groupBy(F.lit(topic).alias("topic"), "level", "field", json_kind(F.col("value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen")
+    )
+    conf = raw.sparkSession.conf
+    before = conf.get(_REPEATED_KEYS)
+    conf.set(_REPEATED_KEYS, "true")
+    try:
+        return checkpointed(found)
+    finally:
+        conf.set(_REPEATED_KEYS, before)

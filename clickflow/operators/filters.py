@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 CLICK = "AppClick"
 VIEW = "AppView"
+SHARE = "AppShare"
 PROJECT = "newsearn"
 CONTENT_RECOMMENDATION = "内容推荐"  # the "content recommendation" experiment domain
 DEFAULT_RAW_TERMS = (PROJECT, CLICK)

@@ -471,3 +471,85 @@ FROM classified JOIN first_reached USING (src_part, seq) GROUP BY ws_ms, user_id
 
 RUNNING_COUNTS_TWICE = "WITH" + _ACTIONS + """
 SELECT user_id, count(*), count(*) FROM clicks GROUP BY 1"""
+
+TRENDING_ARTICLES = "WITH" + _ACTIONS + """
+, hourly AS (
+  SELECT article_id, arrival_ms // 3600000 AS h, count(*) AS clicks FROM clicks GROUP BY ALL
+), compared AS (
+  SELECT h, article_id, clicks, coalesce((SELECT sum(clicks) FROM hourly b WHERE b.article_id = a.article_id AND b.h BETWEEN a.h - 24 AND a.h - 1), 0)::BIGINT AS day_before
+  FROM hourly a
+)
+SELECT epoch_ms(h * 3600000), row_number() OVER (PARTITION BY h ORDER BY 24 * clicks - day_before DESC, article_id) AS rank, article_id, clicks, day_before
+FROM compared WHERE 24 * clicks > day_before QUALIFY rank <= 10"""
+
+EXPERIMENT_SIGNIFICANCE = "WITH" + _ACTIONS + "," + _EXPERIMENTS + """
+, single AS (
+  SELECT user_id, min(experiment_name) AS exp_name, min(arrival_ts) AS since FROM assignments
+  WHERE user_id IS NOT NULL AND experiment_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT experiment_name) = 1
+), counted AS (
+  SELECT s.user_id, exp_name, count(c.user_id) AS n FROM single s
+  LEFT JOIN clicks c ON c.user_id = s.user_id AND c.arrival_ts >= since AND c.arrival_ts < since + INTERVAL 24 HOUR GROUP BY ALL
+), compared AS (
+  SELECT exp_name, count(*) AS users, avg(n) AS mean_clicks,
+         (SELECT avg(n) FROM counted o WHERE o.exp_name <> e.exp_name) AS other_mean,
+         sqrt((SELECT var_samp(n) FROM counted) * (1 / count(*) + 1 / nullif((SELECT count(*) FROM counted o WHERE o.exp_name <> e.exp_name), 0))) AS std_error
+  FROM counted e GROUP BY 1
+)
+SELECT *, (mean_clicks - other_mean) / nullif(std_error, 0) FROM compared"""
+
+VISIT_FUNNEL = "WITH" + _ACTIONS + _TIMED + """
+, marked AS (
+  SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms) AS pause_ms
+  FROM timed WHERE reject_reason IS NULL AND user_id IS NOT NULL AND event_ms IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause_ms IS NULL OR pause_ms > 1800000) OVER (PARTITION BY user_id ORDER BY event_ms RANGE UNBOUNDED PRECEDING) AS visit
+  FROM marked
+), told AS (
+  SELECT user_id, visit, min(event_ms) AS start_ms,
+         string_agg(CASE action WHEN 'AppView' THEN 'v' WHEN 'AppClick' THEN 'c' WHEN 'AppShare' THEN 's' ELSE '-' END, '' ORDER BY event_ms, arrival_ts, src_part, seq) AS story
+  FROM numbered GROUP BY ALL
+), reached AS (
+  SELECT *, (epoch_ms(start_ms) + INTERVAL 8 HOUR)::DATE AS dt,
+         CASE WHEN story LIKE '%v%c%s%' THEN 3 WHEN story LIKE '%v%c%' THEN 2 WHEN story LIKE '%v%' THEN 1 ELSE 0 END AS last_step
+  FROM told WHERE start_ms BETWEEN -62135596800000 AND 253402300799999
+), days AS (
+  SELECT DISTINCT dt FROM reached
+)
+SELECT dt, step, [NULL, 'AppView', 'AppClick', 'AppShare'][step + 1], count(user_id), count(DISTINCT user_id)
+FROM days CROSS JOIN range(4) steps(step) LEFT JOIN reached USING (dt) WHERE last_step >= step GROUP BY ALL
+UNION ALL
+SELECT dt, step, [NULL, 'AppView', 'AppClick', 'AppShare'][step + 1], 0, 0
+FROM days CROSS JOIN range(4) steps(step) WHERE NOT EXISTS (FROM reached r WHERE r.dt = days.dt AND last_step >= step)"""
+
+MESSAGE_FIELDS = "WITH" + _ACTIONS + "," + _EXPERIMENTS + """
+, levels AS (
+  SELECT 'action_log' AS topic, 'message' AS level, value AS object, arrival_ts FROM parsed WHERE v_ok
+  UNION ALL SELECT 'action_log', 'content', c_text, arrival_ts FROM parsed WHERE c_ok
+  UNION ALL SELECT 'action_log', 'properties', p_text, arrival_ts FROM parsed WHERE p_ok
+  UNION ALL SELECT 'abtest_log', 'message', value, arrival_ts FROM experiments
+), fields AS (
+  SELECT topic, level, arrival_ts, f.key AS field,
+         CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+  FROM levels, json_each(object) f
+)
+SELECT topic, level, field, kind, count(*), min(arrival_ts), max(arrival_ts) FROM fields GROUP BY ALL"""
+
+VIEW_OUTCOMES = "WITH" + _ACTIONS + """
+, views AS (
+  SELECT row_number() OVER () AS view, * FROM accepted WHERE user_id IS NOT NULL AND article_id IS NOT NULL AND action = 'AppView'
+)
+SELECT any_value(v.user_id), any_value(v.article_id), any_value(v.src_part), any_value(v.seq), any_value(v.arrival_ts), min(c.arrival_ts)
+FROM views v LEFT JOIN clicks c
+  ON c.user_id = v.user_id AND c.article_id = v.article_id AND c.arrival_ts >= v.arrival_ts AND c.arrival_ts < v.arrival_ts + INTERVAL 30 MINUTE
+GROUP BY view"""
+
+RESTATED_DAYS = "WITH" + _ACTIONS + _TIMED + """
+, dated AS (
+  SELECT user_id, (epoch_ms(event_ms) + INTERVAL 8 HOUR)::DATE AS event_day, (arrival_ts + INTERVAL 8 HOUR)::DATE AS known_day
+  FROM timed WHERE reject_reason IS NULL AND user_id IS NOT NULL AND article_id IS NOT NULL AND action = 'AppClick'
+    AND event_ms BETWEEN -62135596800000 AND 253402300799999
+), runs AS (
+  SELECT event_day, known_day, count(*) AS new_clicks FROM dated GROUP BY ALL
+)
+SELECT r.event_day, r.known_day, any_value(new_clicks), count(*), count(DISTINCT user_id)
+FROM runs r JOIN dated d ON d.event_day = r.event_day AND d.known_day <= r.known_day GROUP BY 1, 2"""

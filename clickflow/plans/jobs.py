@@ -22,16 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.clock import CHINA_ZONE, DAY_MS
+from clickflow.functions.clock import CHINA_ZONE, DAY_MS, from_ms, local_date
+from clickflow.operators import filters, parsing
 from clickflow.operators.changelog import as_additions
 from clickflow.operators.conform import target_definition
+from clickflow.operators.event_time import stamp_event_time
 from clickflow.operators.joins import JOIN_COLUMNS, busy_users, spread
 from clickflow.operators.windows import running_counts
 from clickflow.sinks import files
 from clickflow.sinks.batches import BatchTable, ServingTable
+from clickflow.sinks.restated import RestatedDays
 from clickflow.sinks.serving import latest_batch
 from clickflow.sources.tables import read_table, tuple_table
 from clickflow.sources.topics import ACTION_TOPIC, EXPERIMENT_TOPIC, read_topic, read_topic_kafka, segment_ids, stage_segment
+from clickflow.storage import run_dir
 from clickflow.streaming.jobs import (
     ChangelogJob,
     ClickCacheJob,
@@ -45,6 +49,7 @@ from clickflow.streaming.jobs import (
     daily_folder_rows,
     windowed_pairs,
 )
+from clickflow.streaming.outcomes import ViewOutcomesJob
 from clickflow.streaming.runner import Trigger, run, start
 from clickflow.streaming.sources import TopicStream
 from clickflow.streaming.unique import UNIQUE, DeliveredClicks, first_seen
@@ -147,6 +152,50 @@ def job_unique_clicks(
     return table.read().select("user_id", "article_id", "event_ms", "src_part", "seq", "arrival_ts", "dt")
 
 
+def job_view_outcomes(
+    spark: SparkSession,
+    base_dir: str,
+    job_dir: str | None = None,
+    topic: str = ACTION_TOPIC,
+    trigger: Trigger | None = None,
+    source_partitions: int = 0,
+    stop_batch: int | None = None,
+    **source,
+) -> DataFrame:
+    """Whether and when each article view led to a click within half an hour.
+
+    ``source_partitions`` is as for :func:`job_click_pv`.  With ``stop_batch`` the job stops
+    once, in the middle of that micro-batch.
+    """
+    dirs = JobDirs.of(spark, "job_view_outcomes", job_dir, source.get("brokers"))
+    stop = None if stop_batch is None else PlannedStop(stop_batch, dirs.store("stopped"))
+    job = ViewOutcomesJob(spark, dirs, source_partitions=source_partitions, stop=stop)
+    _drain(spark, TopicStream(topic, base_dir=base_dir, **source).open(spark), dirs, job.handle, trigger or Trigger.backlog())
+    return job.result()
+
+
+def job_daily_restatement(spark: SparkSession, base_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Each day's click figures as they were known at the end of every day that brought clicks of it.
+
+    Runs once for each day of arrival, in order; started again on its ``job_dir``, from
+    the newest published day on.  Event time passes from message to message, so it is
+    found over the whole topic first.
+    """
+    dirs = JobDirs.of(spark, "job_daily_restatement", job_dir)
+    event_day = local_date(from_ms(F.col("event_ms"))).alias("event_day")
+    stamped = stamp_event_time(read_topic(spark, base_dir, ACTION_TOPIC), "user_id", "article_id", "action", "reject_reason")
+    clicks = filters.valid_clicks(parsing.accepted_actions(stamped)).select(event_day, "user_id", local_date(F.col("arrival_ts")).alias("known_day"))
+    arrived = f"{run_dir(spark, 'restated_clicks')}/clicks"
+    clicks.where(F.col("event_day") <= F.lit("9999-12-31").cast("date")).write.partitionBy("known_day").parquet(arrived)
+    rows = spark.read.schema(clicks.schema).parquet(arrived)
+    table = RestatedDays(spark, dirs.root)
+    newest = table.figures.newest() or 0
+    for day in sorted(row[0] for row in rows.select("known_day").distinct().collect()):
+        if day.toordinal() >= newest:
+            table.publish(rows.where(F.col("known_day") == F.lit(day)), day)
+    return table.published()
+
+
 HANDOVER = datetime(2026, 3, 9, tzinfo=timezone.utc)
 _OFFSETS = T.StructType([T.StructField("src_part", T.IntegerType()), T.StructField("last_seq", T.LongType())])
 _COUNTS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -469,6 +518,8 @@ __all__ = [
     "job_click_pv",
     "job_click_pv_resume",
     "job_unique_clicks",
+    "job_view_outcomes",
+    "job_daily_restatement",
     "job_history_handover",
     "job_click_cache",
     "job_last_action",

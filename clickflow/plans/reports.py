@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,3 +132,25 @@ def next_articles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each day's new clicking users that click again on later days."""
     return timeline.retention(inputs.clicks(spark, base_dir))
+
+
+def trending_articles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each hour, the articles whose clicks rise most above their own level of the day before."""
+    return analytics.trending_articles(inputs.clicks(spark, base_dir), k)
+
+
+def experiment_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether an experiment's users click more or less than those of all others, beyond chance."""
+    return experiments.click_significance(inputs.clicks(spark, base_dir), inputs.assignments(spark, base_dir))
+
+
+def visit_funnel(spark: SparkSession, base_dir: str, steps: Sequence[str] = (filters.VIEW, filters.CLICK, filters.SHARE)) -> DataFrame:
+    """How many visits of each day go from viewing to clicking to sharing."""
+    stamped = stamp_event_time(inputs.actions_raw(spark, base_dir), "user_id", "action", "reject_reason")
+    return timeline.visit_funnel(stamped.where("reject_reason is null"), steps)
+
+
+def message_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that messages of both topics carry, to notice when producers change the format."""
+    actions = audit.field_profile(inputs.actions_raw(spark, base_dir), ACTION_TOPIC, ["content", "properties"])
+    return actions.unionByName(audit.field_profile(inputs.experiments_raw(spark, base_dir), EXPERIMENT_TOPIC))

@@ -54,6 +54,12 @@ CASES = [
     (reports.user_retention, sql.USER_RETENTION),
     (reports.experiment_click_rates, sql.EXPERIMENT_CLICK_RATES),
     (reports.experiment_click_lift, sql.EXPERIMENT_CLICK_LIFT),
+    (reports.trending_articles, sql.TRENDING_ARTICLES),
+    (reports.experiment_significance, sql.EXPERIMENT_SIGNIFICANCE),
+    (reports.visit_funnel, sql.VISIT_FUNNEL),
+    (reports.message_field_profile, sql.MESSAGE_FIELDS),
+    (jobs.job_view_outcomes, sql.VIEW_OUTCOMES),
+    (jobs.job_daily_restatement, sql.RESTATED_DAYS),
     (jobs.job_click_pv, sql.CLICK_PV_AFTER_JOB),
     (jobs.job_unique_clicks, sql.UNIQUE_CLICKS),
     (jobs.job_history_handover, sql.CLICKS_AROUND_HANDOVER),

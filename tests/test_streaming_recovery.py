@@ -41,6 +41,8 @@ AGAIN = [
     (jobs.job_click_pv, sql.CLICK_PV_AFTER_JOB),
     (jobs.job_unique_clicks, sql.UNIQUE_CLICKS),
     (jobs.job_history_handover, sql.CLICKS_AROUND_HANDOVER),
+    (jobs.job_view_outcomes, sql.VIEW_OUTCOMES),
+    (jobs.job_daily_restatement, sql.RESTATED_DAYS),
     (jobs.job_click_cache, sql.CLICK_CACHE_AFTER_JOB),
     (jobs.job_last_action, sql.LAST_ACTION_CELLS),
     (jobs.job_attribution, sql.CLICK_EXP_AFTER_JOB),
