@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import stored
+from clickflow.storage import run_dir
 
 INDEX = "vec_id long, dimension int, vector binary, code binary, fit double"
 FOUND = "query_id long, vec_id long, score double"
@@ -38,22 +40,21 @@ def indexed(vectors: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            lists = [np.array([], float) if x is None or None in x else np.array(x, float) for x in batch["embedding"].to_pylist()]
-            sizes = np.array([len(x) if np.isfinite(x).all() and x.any() else 0 for x in lists])
-            for dimension in set(sizes.tolist()) - {0}:
+            lists = batch["embedding"]
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            data = lists.flatten().to_numpy(zero_copy_only=False).astype(float)  # null components become nan
+            starts = np.cumsum(sizes) - sizes
+            for dimension in np.unique(sizes[sizes > 0]).tolist():
                 at = np.flatnonzero(sizes == dimension)
-                x = np.stack([lists[i] for i in at])
-                unit = x / np.abs(x).max(axis=1, keepdims=True)
+                x = data[starts[at][:, None] + np.arange(dimension)]
+                usable = np.isfinite(x).all(axis=1) & x.any(axis=1)
+                at, x = at[usable], x[usable]
+                unit = x / np.abs(x).max(axis=1, keepdims=True, initial=0)
                 turned = unit / np.linalg.norm(unit, axis=1, keepdims=True) @ _rotation(dimension)
                 fit = np.abs(turned).sum(axis=1) / np.sqrt(dimension)
-                code = np.packbits(turned > 0, axis=1)
-                ids = batch["vec_id"].take(pa.array(at)).to_pylist()
-                rows += [(i, dimension, v.tobytes(), c.tobytes(), f) for i, v, c, f in zip(ids, x, code, fit.tolist(), strict=True)]
-            if rows:
-                kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.float64()]
-                names = ["vec_id", "dimension", "vector", "code", "fit"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                binary = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (x, np.packbits(turned > 0, axis=1))]
+                columns = [batch["vec_id"].take(pa.array(at)), pa.array(np.full(len(at), dimension, np.int32)), *binary, pa.array(fit)]
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "dimension", "vector", "code", "fit"])
 
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null").mapInArrow(run, INDEX)
 
@@ -131,18 +132,20 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``queries`` are rows of the same index.  Score is the cosine in double precision; ties
     go to the smaller id.  A query doesn't find its own id, and an id that repeats
     counts once.  Vectors of another length aren't compared.  Queries go to the tasks
-    in blocks of bounded size, each of which is compared with all rows.
+    in blocks of bounded size, each of which is compared with all rows and its result
+    written before the next one's turn, so only one block is in memory anywhere.
     """
     spark = index.sparkSession
     blocks = queries.count() // QUERY_BLOCK + 1
     dealt = queries.dropDuplicates(["vec_id"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    found = spark.createDataFrame([], FOUND)
+    path = f"{run_dir(spark, 'nearest_vectors')}/rows"
+    spark.createDataFrame([], FOUND).write.parquet(path)
     for block in range(blocks):
         rows = dealt.where(F.col("block") == block).select("vec_id", "dimension", "vector").collect()
         if rows:
-            found = found.unionByName(_search(index, rows, k))
+            _search(index, rows, k).write.mode("append").parquet(path)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return spark.read.schema(FOUND).parquet(path).distinct().withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def neighbours(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:

@@ -259,6 +259,16 @@ def test_neighbours_equal_brute_force(spark):
     assert hits >= 0.98 * 60
 
 
+def test_neighbours_in_many_blocks_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.standard_normal(8 if i % 3 else 5).tolist()) for i in range(400)]
+    vectors = spark.createDataFrame([*rows, rows[50], (401, []), (402, [1.0, None])], "vec_id long, embedding array<double>")
+    whole = neighbours.neighbours(vectors, every=10).collect()
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    assert sorted(neighbours.neighbours(vectors, every=10).collect()) == sorted(whole)
+    assert len(whole) == 40 * 5
+
+
 def test_line_rules_count_like_plain_code(spark, documents):
     line = "A line that all pages of this host have in them"
     rows = [(1000 + i, f"{line}\n{prose(random.Random(i), 60)}\n" + line * (i % 2), "en", "host", 0) for i in range(30)]
