@@ -47,7 +47,7 @@ def test_attribution_on_empty_topics_is_empty(spark, empty_dir):
 
 def test_behaviour_and_live_queries_on_empty_topics_are_empty(spark, empty_dir):
     queries = [
-        jobs.job_view_outcomes, jobs.job_daily_restatement, reports.trending_articles, reports.experiment_significance, reports.visit_funnel,
+        streams.window_join_stream, streams.history_join_stream, jobs.job_view_outcomes, jobs.job_daily_restatement, reports.trending_articles, reports.experiment_significance, reports.visit_funnel,
         reports.message_field_profile,
         jobs.job_unique_clicks, jobs.job_history_handover, reports.user_visits, reports.next_articles, reports.user_retention,
         reports.experiment_click_rates, reports.experiment_click_lift, streams.event_time_counts_live, streams.running_count_changelog_stream,

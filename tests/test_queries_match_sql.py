@@ -37,6 +37,8 @@ CASES = [
     (windows.running_count_changelog, sql.RUNNING_COUNT_CHANGELOG),
     (windows.window_join, sql.WINDOW_JOIN),
     (windows.history_join, sql.HISTORY_JOIN),
+    (streams.window_join_stream, sql.WINDOW_JOIN),
+    (streams.history_join_stream, sql.HISTORY_JOIN),
     (windows.action_mix_per_window, sql.ACTION_MIX_PER_HOUR),
     (reports.article_clicks_per_window, sql.ARTICLE_CLICKS_PER_HOUR),
     (reports.daily_user_clicks, sql.DAILY_USER_CLICKS),
