@@ -101,3 +101,17 @@ def test_assignments_of_ordinary_users_are_stored_once(spark, data_root):
         assert r["count"] == per_user[r.user_id] * (8 if r.user_id in busy else 1)
     assert dealt.where("user_id = '900000001'").select("salt").distinct().count() == 8
     assert dealt.join(copied, ["user_id", "salt"]).count() == clicks.join(assignments, "user_id").count()
+
+
+def test_users_whose_few_clicks_make_most_pairs_are_busy(spark):
+    from clickflow.operators.joins import busy_users, spread
+
+    # One click in 500 is of a user with a thousand assignments.
+    clicks = spark.range(5000).selectExpr("if(id % 500 = 0, '', cast(id as string)) as user_id", "0 as src_part", "id as seq")
+    assignments = spark.range(2000).selectExpr("if(id % 2 = 0, '', cast(id as string)) as user_id")
+    busy = [r.user_id for r in busy_users(clicks, assignments).collect()]
+    assert busy == [""]
+    dealt, copied = spread(clicks, assignments, busy, 8)
+    pairs = dealt.join(copied, ["user_id", "salt"])
+    assert pairs.count() == clicks.join(assignments, "user_id").count()
+    assert pairs.where("user_id = ''").select("salt").distinct().count() > 3
