@@ -1,5 +1,6 @@
 """Plan shape: no Python in the hot path, no cartesian products, pushdown to the scan."""
 
+import json
 import os
 
 from clickflow.plans import records, reports, windows
@@ -115,3 +116,15 @@ def test_users_whose_few_clicks_make_most_pairs_are_busy(spark):
     pairs = dealt.join(copied, ["user_id", "salt"])
     assert pairs.count() == clicks.join(assignments, "user_id").count()
     assert pairs.where("user_id = ''").select("salt").distinct().count() > 3
+
+
+def test_clicks_spelled_with_escapes_are_parsed(spark):
+    from clickflow.schemas import RAW_TOPIC
+    from clickflow.streaming.jobs import click_stream
+
+    # Made-up messages: the action's name is written as it is, in escapes, and in escapes within a JSON text.
+    plain = '{"event": "AppClick", "properties": {"userId": "u", "article_id": "a"}}'
+    escaped = plain.replace("AppClick", "\\u0041ppClick")
+    contents = [plain, escaped, json.dumps(escaped), plain.replace("AppClick", "AppView")]
+    rows = [(f'{{"project": "newsearn", "content": {content}}}', 0, i, None) for i, content in enumerate(contents)]
+    assert {r.seq for r in click_stream(spark.createDataFrame(rows, RAW_TOPIC)).collect()} == {0, 1, 2}
