@@ -16,6 +16,9 @@ from clickflow.operators.parsing import parse_actions
 from clickflow.plans import expected_sql as sql
 from clickflow.plans import streams
 from clickflow.schemas import RAW_TOPIC
+from clickflow.sources import topics
+from clickflow.streaming.runner import SHUFFLE_PARTITIONS, Trigger, run, start
+from clickflow.streaming.sources import TopicStream
 from clickflow.streaming.stateful import event_time_counts_live, running_count_changes
 from tests.support import duckdb_rows, spark_rows
 
@@ -160,3 +163,18 @@ def test_live_changelog_folds_to_the_running_counts(spark, data_root, scale):
     assert spark_rows(got.select("user_id", "folded_cnt", "running_cnt")) == duckdb_rows(sql.RUNNING_COUNTS_TWICE, base)
     assert got.where("adds <> retracts + 1 or adds > running_cnt").isEmpty()
     assert not got.where("retracts > 0").isEmpty()
+
+
+def test_partitions_grow_with_the_backlog(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.01")
+    size = os.path.getsize(os.path.join(base, "action_log.parquet"))
+    monkeypatch.setattr(topics, "PARTITION_BYTES", size // 20)
+    seen = []
+
+    def handler(df, batch_id):
+        shuffled = df.groupBy("seq").count()
+        seen.append((df.rdd.getNumPartitions(), int(shuffled.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
+
+    stream = TopicStream(topics.ACTION_TOPIC, base_dir=base).open(spark)
+    run(start(stream, tempfile.mkdtemp(prefix="sized-"), Trigger.backlog(), handler=handler), Trigger.backlog())
+    assert seen and all(20 <= parts <= 21 and shuffles == parts for parts, shuffles in seen)
