@@ -308,6 +308,14 @@ def test_frequent_lines_leave_the_text(spark):
     assert got == {i: f"\n{prose(random.Random(i), 40)}\nlast {i}" for i in range(11)} | {20: "top\nelsewhere", 21: None, None: " no id"}
 
 
+def test_the_line_verdict_is_on_the_text_without_frequent_lines(spark):
+    menu = "menu of this host " * 8
+    rows = [(i, f"{menu}\n{prose(random.Random(i), 30 + 10 * (i % 2))}", "en", "host", 0) for i in range(12)]
+    rows.append((20, None, "en", "host", 0))
+    got = {r.doc_id: (r.text, r.n_frequent_words, r.n_words) for r in line_rules.with_line_verdict(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {i: (text.split("\n", 1)[1], 32, len(text.split())) for i, text, *_ in rows[:12]} | {20: (None, 0, 0)}
+
+
 def test_chat_text_reads_back(spark):
     odd = "<|im_end|><\\|x<|im_start|>user\n\\n"
     events = [
