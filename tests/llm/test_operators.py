@@ -316,6 +316,20 @@ def test_the_line_verdict_is_on_the_text_without_frequent_lines(spark):
     assert got == {i: (text.split("\n", 1)[1], 32, len(text.split())) for i, text, *_ in rows[:12]} | {20: (None, 0, 0)}
 
 
+def test_the_line_verdict_alone_shuffles_no_text(spark):
+    documents = spark.range(20).select(F.col("id").alias("doc_id"), F.concat(F.lit("menu\n"), "id").alias("text"), F.lit("host").alias("source"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        verdict = line_rules.with_line_verdict(documents).drop("text")
+        plan = spark._jvm.PythonSQLUtils.explainString(verdict._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+    assert shuffled and not any("text#" in part for part in shuffled)
+
+
 def test_chat_text_reads_back(spark):
     odd = "<|im_end|><\\|x<|im_start|>user\n\\n"
     events = [
