@@ -14,7 +14,7 @@ from clickflow.operators.changelog import running_count_changelog
 from clickflow.operators.filters import valid_clicks
 from clickflow.operators.parsing import parse_actions
 from clickflow.plans import expected_sql as sql
-from clickflow.plans import streams
+from clickflow.plans import jobs, streams
 from clickflow.schemas import RAW_TOPIC
 from clickflow.sources import topics
 from clickflow.streaming.runner import SHUFFLE_PARTITIONS, Trigger, run, start
@@ -178,3 +178,12 @@ def test_partitions_grow_with_the_backlog(spark, data_root, monkeypatch):
     stream = TopicStream(topics.ACTION_TOPIC, base_dir=base).open(spark)
     run(start(stream, tempfile.mkdtemp(prefix="sized-"), Trigger.backlog(), handler=handler), Trigger.backlog())
     assert seen and all(20 <= parts <= 21 and shuffles == parts for parts, shuffles in seen)
+
+
+def test_the_state_of_unique_clicks_is_spread_by_the_backlog(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(topics, "PARTITION_BYTES", os.path.getsize(os.path.join(base, "action_log.parquet")) // 12)
+    job_dir = tempfile.mkdtemp(prefix="unique-")
+    jobs.job_unique_clicks(spark, base, job_dir=job_dir)
+    stores = [name for name in os.listdir(f"{job_dir}/first_seen/checkpoint/state/0") if name.isdigit()]
+    assert 12 <= len(stores) <= 13
