@@ -187,3 +187,20 @@ def test_the_state_of_unique_clicks_is_spread_by_the_backlog(spark, data_root, m
     jobs.job_unique_clicks(spark, base, job_dir=job_dir)
     stores = [name for name in os.listdir(f"{job_dir}/first_seen/checkpoint/state/0") if name.isdigit()]
     assert 12 <= len(stores) <= 13
+
+
+def test_the_changelog_function_is_called_per_bucket_of_users(spark):
+    """Its calls, one for each state entry, are bounded however many users click."""
+    feed, out = FileFeed(spark), tempfile.mkdtemp(prefix="buckets-")
+    users = spark.range(300).select(F.concat(F.lit("u"), F.col("id") % 100).alias("user_id"), F.timestamp_millis(F.col("id") + 7000).alias("arrival_ts"))
+    source = f"{feed.dir}/users"
+    query = None
+    for expected in (3, 6):
+        users.write.mode("append").parquet(source)
+        changes = running_count_changes(spark.readStream.schema(users.schema).parquet(source), buckets=5)
+        query = changes.writeStream.option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).format("parquet").start(f"{out}/table")
+        query.awaitTermination()
+        adds = spark.read.parquet(f"{out}/table").where("is_add").groupBy("user_id").agg(F.max("cnt").alias("cnt"))
+        assert [tuple(r) for r in adds.groupBy("cnt").count().collect()] == [(expected, 100)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+    assert [r[0] for r in spark.read.parquet(f"{out}/table").where("not is_add").select("cnt").distinct().collect()] == [3]
