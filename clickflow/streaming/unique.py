@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from clickflow.functions.clock import local_date
 from clickflow.operators import filters, parsing
-from clickflow.operators.event_time import bad_time_rejects, fill_event_time, partition_progress, with_own_time
+from clickflow.operators.event_time import bad_time_rejects, fill_event_time, partition_progress, text_of_rejects, with_own_time
 from clickflow.operators.timeline import message_digest
 from clickflow.schemas import RAW_COLUMNS
 from clickflow.sinks.batches import BatchTable
@@ -50,14 +50,17 @@ class DeliveredClicks:
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         before = self.progress.left_by(batch_id - 1).persist()
-        stamped = fill_event_time(with_own_time(parsing.annotate_actions(widen(self.spark, df))), initial=before).persist()
+        parsed = with_own_time(parsing.annotate_actions(widen(self.spark, df))).withColumn("digest", F.when(filters.is_valid_click(), message_digest()))
+        # The fill reads the parsed rows twice.
+        timed = text_of_rejects(parsed).drop("project", "content_ok", "time_text").persist()
+        stamped = fill_event_time(timed, initial=before).persist()
         rejects = stamped.where(F.col("reject_reason").isNotNull())
         bad_times = bad_time_rejects(stamped.where(F.col("reject_reason").isNull()))
         self.rejects.write(batch_id, rejects.select(*RAW_COLUMNS, "reject_reason").unionByName(bad_times))
         clicks = filters.valid_clicks(parsing.accepted_actions(stamped))
-        self.clicks.write(batch_id, clicks.withColumn("digest", message_digest()))
+        self.clicks.write(batch_id, clicks)
         self.progress.write(batch_id, partition_progress(stamped, 1, before).withColumn("reached_ms", F.lit(None).cast("long")))
-        for d in (stamped, before):
+        for d in (stamped, timed, before):
             d.unpersist()
 
     def stream(self) -> DataFrame:
