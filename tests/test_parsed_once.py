@@ -1,18 +1,26 @@
 """Messages are parsed once on their way to an event time."""
 
-import os
+import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.operators.event_time import stamp_event_time
 from clickflow.schemas import RAW_TOPIC
 from clickflow.streaming.jobs import ClickCountJob, JobDirs
 from clickflow.streaming.unique import DeliveredClicks
 
 
+def message(n):
+    """A made-up click; every seventh has no readable time."""
+    content = {"event": "AppClick", "time": "soon" if n % 7 == 0 else 1000 * n, "properties": {"userId": f"u{n % 5}", "article_id": "x"}}
+    return json.dumps({"project": "newsearn", "content": content}), n % 2, n, dt.datetime(2024, 1, 1, 0, 0, n, tzinfo=dt.timezone.utc)
+
+
 @pytest.fixture
-def topic(spark, data_root):
+def topic(spark):
     """The topic and how often a text of it was read."""
     reads = spark.sparkContext.accumulator(0)
 
@@ -20,10 +28,15 @@ def topic(spark, data_root):
         reads.add(1)
         return value
 
-    raw = spark.read.schema(RAW_TOPIC).parquet(os.path.join(data_root, "sf0.001", "action_log.parquet"))
+    raw = spark.createDataFrame([message(n) for n in range(60)], RAW_TOPIC)
     return raw.repartition(4).withColumn("value", F.udf(text, "string")("value")), reads
 
 
+def test_stamping_reads_each_text_once(topic):
+    raw, reads = topic
+    assert stamp_event_time(raw, "user_id").count() == reads.value
+
+
 @pytest.mark.parametrize("job", [lambda spark, dirs: ClickCountJob(spark, dirs, None, console=False), DeliveredClicks], ids=["counts", "unique"])
 def test_a_micro_batch_reads_each_text_once(spark, topic, job):
     raw, reads = topic
