@@ -161,15 +161,16 @@ class ClickCountJob:
     def handle(self, df: DataFrame, batch_id: int) -> None:
         df = widen(self.spark, df)
         before = self.progress.left_by(batch_id - 1).persist()
-        # The fill reads the parsed rows twice; the stamped rows feed rejects, waiting rows and progress.
         parsed = with_own_time(parsing.annotate_actions(df)).withColumn("counted", is_counted())
         timed = text_of_rejects(parsed).drop("project", "content_ok", "time_text", "article_id", "action").persist()
-        stamped = fill_event_time(timed, initial=before).persist()
-        rejects = stamped.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
-        self.rejects.write(batch_id, rejects.unionByName(bad_time_rejects(stamped.where(F.col("reject_reason").isNull()))))
-
-        progress = partition_progress(stamped, self.batch_ms, before.drop("reached_ms")).persist()
+        # This pass parses the messages and keeps them.  It has to be a single scan: where two read
+        # rows at once that aren't kept yet, on different executors, both parse them.
+        progress = partition_progress(timed, self.batch_ms, before.drop("reached_ms")).persist()
         read = progress.agg(F.count(F.lit(1)).alias("partitions"), F.min("read_batch").alias("through")).first()
+        rejects = timed.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
+        self.rejects.write(batch_id, rejects.unionByName(bad_time_rejects(timed.where(F.col("reject_reason").isNull()))))
+
+        stamped = fill_event_time(timed, initial=before)
         all_read = read["partitions"] >= max(self.source_partitions, 1)
         released = (arrival_batch(self.batch_ms) < F.lit(read["through"])) if all_read else F.lit(False)
         rows = self.waiting.left_by(batch_id - 1).unionByName(stamped.select(*WAITING.names)).persist()
@@ -183,7 +184,7 @@ class ClickCountJob:
             self.stop.check(self.spark, batch_id)
         reached_now = ready.agg(F.greatest(F.max("event_ms"), F.lit(reached).cast("long"))).first()[0]
         self.progress.write(batch_id, progress.withColumn("reached_ms", F.lit(reached_now).cast("long")))
-        for d in (counts, rows, progress, stamped, timed, before):
+        for d in (counts, rows, progress, timed, before):
             d.unpersist()
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.event_time import stamp_event_time
 from clickflow.schemas import RAW_TOPIC
+from clickflow.streaming import jobs
 from clickflow.streaming.jobs import ClickCountJob, JobDirs
 from clickflow.streaming.unique import DeliveredClicks
 
@@ -42,3 +43,33 @@ def test_a_micro_batch_reads_each_text_once(spark, topic, job):
     raw, reads = topic
     job(spark, JobDirs(tempfile.mkdtemp(prefix="once-"))).handle(raw, 0)
     assert raw.count() == reads.value
+
+
+@pytest.mark.parametrize("module,job", [(jobs, lambda spark, dirs: ClickCountJob(spark, dirs, None, console=False))], ids=["counts"])
+def test_messages_are_parsed_before_the_fill_scans_them_twice(spark, topic, monkeypatch, module, job):
+    """Executors that run both scans at once on rows not kept yet would parse them twice."""
+    raw, reads = topic
+    fill, parsed = module.fill_event_time, []
+    monkeypatch.setattr(module, "fill_event_time", lambda *args, **named: parsed.append(reads.value) or fill(*args, **named))
+    job(spark, JobDirs(tempfile.mkdtemp(prefix="once-"))).handle(raw, 0)
+    assert parsed == [raw.count()]
+
+
+def odd_topic(spark):
+    """Made-up messages: without text, unreadable, without a user, with a bad time, and a click that is delivered twice."""
+    click = '{"project": "newsearn", "content": {"event": "AppClick", "time": %s, "properties": {%s"article_id": "x"}}}'
+    texts = [None, "{AppClick", '{"project": "newsearn"}', click % ('"soon"', '"userId": "u", '), click % (5000, ""), click % (6000, '"userId": "", '), *[click % (7000, '"userId": "u", ')] * 2]
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(text, 0, min(n, 6), at) for n, text in enumerate(texts)], RAW_TOPIC), texts
+
+
+def reject_rows(job):
+    return sorted((row.seq, row.value, row.reject_reason) for row in job.rejects.read().collect())
+
+
+def test_counts_and_rejects_of_odd_messages(spark):
+    raw, texts = odd_topic(spark)
+    job = ClickCountJob(spark, JobDirs(tempfile.mkdtemp(prefix="odd-")), None, console=False)
+    job.handle(raw, 0)
+    assert reject_rows(job) == [(0, None, "malformed_json"), (1, texts[1], "malformed_json"), (2, texts[2], "missing_content"), (3, texts[3], "bad_time")]
+    assert {(row.userid, row.cnt) for row in job.result().collect()} == {("", 1), ("u", 2)}
