@@ -51,16 +51,16 @@ class DeliveredClicks:
     def handle(self, df: DataFrame, batch_id: int) -> None:
         before = self.progress.left_by(batch_id - 1).persist()
         parsed = with_own_time(parsing.annotate_actions(widen(self.spark, df))).withColumn("digest", F.when(filters.is_valid_click(), message_digest()))
-        # The fill reads the parsed rows twice.
         timed = text_of_rejects(parsed).drop("project", "content_ok", "time_text").persist()
-        stamped = fill_event_time(timed, initial=before).persist()
-        rejects = stamped.where(F.col("reject_reason").isNotNull())
-        bad_times = bad_time_rejects(stamped.where(F.col("reject_reason").isNull()))
+        # This pass parses the messages and keeps them.  It has to be a single scan: where two read
+        # rows at once that aren't kept yet, on different executors, both parse them.
+        self.progress.write(batch_id, partition_progress(timed, 1, before).withColumn("reached_ms", F.lit(None).cast("long")))
+        rejects = timed.where(F.col("reject_reason").isNotNull())
+        bad_times = bad_time_rejects(timed.where(F.col("reject_reason").isNull()))
         self.rejects.write(batch_id, rejects.select(*RAW_COLUMNS, "reject_reason").unionByName(bad_times))
-        clicks = filters.valid_clicks(parsing.accepted_actions(stamped))
+        clicks = filters.valid_clicks(parsing.accepted_actions(fill_event_time(timed, initial=before)))
         self.clicks.write(batch_id, clicks)
-        self.progress.write(batch_id, partition_progress(stamped, 1, before).withColumn("reached_ms", F.lit(None).cast("long")))
-        for d in (stamped, timed, before):
+        for d in (timed, before):
             d.unpersist()
 
     def stream(self) -> DataFrame:

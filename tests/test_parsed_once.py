@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.event_time import stamp_event_time
 from clickflow.schemas import RAW_TOPIC
-from clickflow.streaming import jobs
+from clickflow.streaming import jobs, unique
 from clickflow.streaming.jobs import ClickCountJob, JobDirs
 from clickflow.streaming.unique import DeliveredClicks
 
@@ -45,7 +45,10 @@ def test_a_micro_batch_reads_each_text_once(spark, topic, job):
     assert raw.count() == reads.value
 
 
-@pytest.mark.parametrize("module,job", [(jobs, lambda spark, dirs: ClickCountJob(spark, dirs, None, console=False))], ids=["counts"])
+STAMPING = [(jobs, lambda spark, dirs: ClickCountJob(spark, dirs, None, console=False)), (unique, DeliveredClicks)]
+
+
+@pytest.mark.parametrize("module,job", STAMPING, ids=["counts", "unique"])
 def test_messages_are_parsed_before_the_fill_scans_them_twice(spark, topic, monkeypatch, module, job):
     """Executors that run both scans at once on rows not kept yet would parse them twice."""
     raw, reads = topic
@@ -67,9 +70,24 @@ def reject_rows(job):
     return sorted((row.seq, row.value, row.reject_reason) for row in job.rejects.read().collect())
 
 
+def untimely(texts):
+    """Rejects of a job that gives messages an event time."""
+    return [(0, None, "malformed_json"), (1, texts[1], "malformed_json"), (2, texts[2], "missing_content"), (3, texts[3], "bad_time")]
+
+
 def test_counts_and_rejects_of_odd_messages(spark):
     raw, texts = odd_topic(spark)
     job = ClickCountJob(spark, JobDirs(tempfile.mkdtemp(prefix="odd-")), None, console=False)
     job.handle(raw, 0)
-    assert reject_rows(job) == [(0, None, "malformed_json"), (1, texts[1], "malformed_json"), (2, texts[2], "missing_content"), (3, texts[3], "bad_time")]
+    assert reject_rows(job) == untimely(texts)
     assert {(row.userid, row.cnt) for row in job.result().collect()} == {("", 1), ("u", 2)}
+
+
+def test_deliveries_and_rejects_of_odd_messages(spark):
+    raw, texts = odd_topic(spark)
+    job = DeliveredClicks(spark, JobDirs(tempfile.mkdtemp(prefix="odd-")))
+    job.handle(raw, 0)
+    assert reject_rows(job) == untimely(texts)
+    delivered = sorted((row.seq, row.user_id, row.event_ms) for row in job.clicks.read().drop("digest").collect() if row.event_ms is not None)
+    assert delivered == [(5, "", 6000), (6, "u", 7000), (6, "u", 7000)]
+    assert [row.seq for row in job.clicks.read().where("event_ms is null").collect()] == [3]
