@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.event_time import stamp_event_time
 from clickflow.schemas import RAW_TOPIC
 from clickflow.streaming import jobs, unique
-from clickflow.streaming.jobs import ClickCountJob, JobDirs
+from clickflow.streaming.jobs import ClickCountJob, JobDirs, LastActionJob
 from clickflow.streaming.unique import DeliveredClicks
 
 
@@ -91,3 +91,21 @@ def test_deliveries_and_rejects_of_odd_messages(spark):
     delivered = sorted((row.seq, row.user_id, row.event_ms) for row in job.clicks.read().drop("digest").collect() if row.event_ms is not None)
     assert delivered == [(5, "", 6000), (6, "u", 7000), (6, "u", 7000)]
     assert [row.seq for row in job.clicks.read().where("event_ms is null").collect()] == [3]
+
+
+def test_one_scan_finds_all_rejects_of_last_actions(spark, topic, monkeypatch):
+    """It is the first on the parsed rows; two at once, on different executors, would both parse the messages."""
+    raw, _ = topic
+    job, scans = LastActionJob(spark, JobDirs(tempfile.mkdtemp(prefix="once-")), None, console=False), []
+    monkeypatch.setattr(job.rejects, "write", lambda _, rows: scans.append(rows._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation")))
+    job.handle(raw, 0)
+    assert scans == [1]
+
+
+def test_cells_and_rejects_of_odd_messages(spark):
+    raw, texts = odd_topic(spark)
+    job = LastActionJob(spark, JobDirs(tempfile.mkdtemp(prefix="odd-")), None, console=False)
+    job.handle(raw, 0)
+    # Messages that don't hold the word AppClick are not looked at.
+    assert reject_rows(job) == [(1, texts[1], "malformed_json"), (4, texts[4], "null_key"), (5, texts[5], "null_key")]
+    assert [tuple(row) for row in job.result().collect()] == [("u", "app", "action", "UserAction{userId='u', articleId='x', action='AppClick'}")]
