job_click_pv: work out the largest event time of arrival batches once

Symptom: counting clicks scanned the cached rows with event times four times, and shuffled the largest event time of every arrival batch twice.
Evidence: with 1.42M messages on 3 executors of 2 cores, two stages each wrote the same 14.3 MB. Spark doesn't reuse a shuffle over cached rows, and the watermark reads this table in two places.
Fix: the job works out the table first and keeps it while it handles the micro-batch. The largest event time of all comes from it too, which needed a scan of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1208 -> 1030 s, shuffle 0.94 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 5.03 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 4502 -> 3949 s, shuffle 5.08 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 52.77 -> 29.02 GB, longest task 54 -> 54 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1215 -> 1023 s, shuffle 0.94 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.03 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -145,16 +145,18 @@ def partition_progress(stamped: DataFrame, batch_ms: int, before: DataFrame) ->
     )
 
 
-def batch_watermark_base(
-    stamped: DataFrame, batch_ms: int, batch_block: int = DEFAULT_BATCH_BLOCK, reached_ms: int | None = None
-) -> DataFrame:
+def batch_maxima(stamped: DataFrame, batch_ms: int) -> DataFrame:
+    """Per arrival batch: ``_batch`` and ``_bmax``, the largest event time among its rows (null if none)."""
+    return stamped.groupBy(arrival_batch(batch_ms).alias("_batch")).agg(F.max("event_ms").alias("_bmax"))
+
+
+def batch_watermark_base(per_batch: DataFrame, batch_block: int = DEFAULT_BATCH_BLOCK, reached_ms: int | None = None) -> DataFrame:
     """Per arrival batch: ``_batch`` and ``wm_base``, the largest event time of earlier batches.
 
-    ``reached_ms`` is the largest event time before the first of them, if any.
+    ``per_batch`` is what ``batch_maxima`` gives, and is read twice.  ``reached_ms`` is the
+    largest event time before the first of them, if any.
     ``wm_base`` is null for a batch with nothing before it.
     """
-    # Every arrival batch, with the largest event time among its rows (null if none).
-    per_batch = stamped.groupBy(arrival_batch(batch_ms).alias("_batch")).agg(F.max("event_ms").alias("_bmax"))
     per_batch = per_batch.withColumn("_bblk", F.floor(F.col("_batch") / F.lit(batch_block)).cast("long"))
     blocks = per_batch.groupBy("_bblk").agg(F.max("_bmax").alias("_blkmax"))
     # The block table has one row per block of batches (time span / block

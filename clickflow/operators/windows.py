@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import floor_ms, from_ms
-from clickflow.operators.event_time import arrival_batch, batch_watermark_base, stamp_event_time
+from clickflow.operators.event_time import arrival_batch, batch_maxima, batch_watermark_base, stamp_event_time
 from clickflow.operators.filters import DEFAULT_RAW_TERMS, contains_all
 from clickflow.schemas import RAW_COLUMNS
 
@@ -40,16 +40,21 @@ def counted_clicks(stamped: DataFrame) -> DataFrame:
 
 
 def with_lateness(
-    stamped: DataFrame, window_ms: int = WINDOW_MS, batch_ms: int = BATCH_MS, reached_ms: int | None = None
+    stamped: DataFrame,
+    window_ms: int = WINDOW_MS,
+    batch_ms: int = BATCH_MS,
+    reached_ms: int | None = None,
+    per_batch: DataFrame | None = None,
 ) -> DataFrame:
     """Counted rows with ``window_start_ms``, ``_batch`` and ``slack_ms``.
 
     ``slack_ms`` is the batch's undelayed watermark minus the row's window end;
     the row is late under delay ``d`` exactly when ``slack_ms >= d``.  It is
     null when no earlier batch exists.  ``reached_ms`` is the largest event time of
-    rows that were handled before.
+    rows that were handled before, and ``per_batch`` the ``batch_maxima`` of ``stamped``,
+    where the caller has them.
     """
-    base = batch_watermark_base(stamped, batch_ms, reached_ms=reached_ms)
+    base = batch_watermark_base(batch_maxima(stamped, batch_ms) if per_batch is None else per_batch, reached_ms=reached_ms)
     rows = counted_clicks(stamped).withColumn("window_start_ms", floor_ms(F.col("event_ms"), window_ms))
     rows = rows.withColumn("_batch", arrival_batch(batch_ms))
     joined = rows.join(base, "_batch", "left")

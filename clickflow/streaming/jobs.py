@@ -22,7 +22,16 @@ from clickflow.functions.conversions import STORE_TYPES
 from clickflow.functions.records import action_stat_text, changelog_text, join_result_text, user_action_text
 from clickflow.operators import filters, parsing
 from clickflow.operators.conform import TargetColumn, conform, key_columns, split_keyed_inserts
-from clickflow.operators.event_time import arrival_batch, bad_time_rejects, checkpointed, fill_event_time, partition_progress, text_of_rejects, with_own_time
+from clickflow.operators.event_time import (
+    arrival_batch,
+    bad_time_rejects,
+    batch_maxima,
+    checkpointed,
+    fill_event_time,
+    partition_progress,
+    text_of_rejects,
+    with_own_time,
+)
 from clickflow.operators.joins import JOIN_COLUMNS
 from clickflow.operators.windows import is_counted, is_late, with_lateness
 from clickflow.schemas import RAW_COLUMNS, RAW_TOPIC
@@ -150,9 +159,9 @@ class ClickCountJob:
         base = None if initial is None else initial.select("userid", "cnt", F.lit(None).cast("long").alias("window_ms"))
         self.store.initialize(base)
 
-    def _counts(self, rows: DataFrame, reached_ms: int | None) -> DataFrame:
+    def _counts(self, rows: DataFrame, reached_ms: int | None, per_batch: DataFrame | None = None) -> DataFrame:
         """Clicks per user and window of rows in arrival order, after those that reached ``reached_ms``."""
-        kept = with_lateness(rows, self.window_ms, self.batch_ms, reached_ms).where(~is_late(self.delay_ms))
+        kept = with_lateness(rows, self.window_ms, self.batch_ms, reached_ms, per_batch).where(~is_late(self.delay_ms))
         return kept.groupBy(F.col("window_start_ms").alias("window_ms"), "user_id").agg(F.count(F.lit(1)).alias("cnt"))
 
     def _print(self, counts: DataFrame) -> None:
@@ -177,14 +186,16 @@ class ClickCountJob:
         self.waiting.write(batch_id, rows.where(~released))
         ready = rows.where(released)
         reached = before.agg(F.max("reached_ms")).first()[0]
-        counts = self._counts(ready, reached).persist()
+        # The watermark reads the largest event time of each arrival batch twice, so they are kept.
+        per_batch = batch_maxima(ready, self.batch_ms).persist()
+        reached_now = per_batch.agg(F.greatest(F.max("_bmax"), F.lit(reached).cast("long"))).first()[0]
+        counts = self._counts(ready, reached, per_batch).persist()
         self._print(counts)
         self.store.write(batch_id, newest_window_per_user(counts))
         if self.stop:
             self.stop.check(self.spark, batch_id)
-        reached_now = ready.agg(F.greatest(F.max("event_ms"), F.lit(reached).cast("long"))).first()[0]
         self.progress.write(batch_id, progress.withColumn("reached_ms", F.lit(reached_now).cast("long")))
-        for d in (counts, rows, progress, timed, before):
+        for d in (counts, per_batch, rows, progress, timed, before):
             d.unpersist()
 
     def result(self) -> DataFrame:

@@ -109,3 +109,19 @@ def test_cells_and_rejects_of_odd_messages(spark):
     # Messages that don't hold the word AppClick are not looked at.
     assert reject_rows(job) == [(1, texts[1], "malformed_json"), (4, texts[4], "null_key"), (5, texts[5], "null_key")]
     assert [tuple(row) for row in job.result().collect()] == [("u", "app", "action", "UserAction{userId='u', articleId='x', action='AppClick'}")]
+
+
+def test_counting_scans_the_stamped_rows_once(spark, topic, monkeypatch):
+    """The largest event time of each arrival batch is worked out before, and not again for both of its uses."""
+    job, scanned = ClickCountJob(spark, JobDirs(tempfile.mkdtemp(prefix="once-")), None, console=False), []
+    count = job._counts
+
+    def counted(*args):
+        counts = count(*args)
+        leaves = counts._jdf.queryExecution().withCachedData().collectLeaves()
+        scanned.append(sum("event_ms" in leaves.apply(n).output().toString() for n in range(leaves.size())))
+        return counts
+
+    monkeypatch.setattr(job, "_counts", counted)
+    job.handle(topic[0], 0)
+    assert scanned == [1]
